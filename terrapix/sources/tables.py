@@ -79,3 +79,67 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read an input table with its declared schema (no inference)."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def _arrow_types_for(dtype: T.DataType) -> tuple[str, ...]:
+    """Arrow type names a Parquet column may have to be read as ``dtype`` unchanged."""
+    if isinstance(dtype, T.IntegerType):
+        return ("int32",)
+    if isinstance(dtype, T.LongType):
+        return ("int64",)
+    if isinstance(dtype, T.DoubleType):
+        return ("double",)
+    if isinstance(dtype, T.StringType):
+        return ("string", "large_string")
+    if isinstance(dtype, T.DateType):
+        return ("date32[day]",)
+    if isinstance(dtype, T.TimestampType):
+        return ("timestamp[us, tz=UTC]", "timestamp[ms, tz=UTC]", "timestamp[ns, tz=UTC]",
+                "timestamp[us, tz=+00:00]")
+    if isinstance(dtype, T.BinaryType):
+        return ("binary", "large_binary")
+    return ()
+
+
+def schema_mismatches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Files under ``path`` whose footer schema differs from ``schema``: (path, problem).
+
+    Footers are read on the executors, one task per group of files, so the
+    check scales with the number of files and never reads row data.
+    """
+    expected = {f.name: (f.dataType.simpleString(), _arrow_types_for(f.dataType)) for f in schema.fields}
+
+    def check(batches):
+        import pandas as pd
+        import pyarrow.parquet as pq
+        from pyarrow import fs as pafs
+
+        for pdf in batches:
+            out = []
+            for p in pdf["path"]:
+                filesystem, local = pafs.FileSystem.from_uri(p)
+                with filesystem.open_input_file(local) as fh:
+                    found = pq.read_schema(fh)
+                names = set(found.names)
+                for name, (spark_type, arrow_types) in expected.items():
+                    if name not in names:
+                        out.append((p, f"missing column {name}"))
+                    elif arrow_types and str(found.field(name).type) not in arrow_types:
+                        out.append((p, f"column {name} is {found.field(name).type}, declared {spark_type}"))
+                for name in names - set(expected):
+                    out.append((p, f"undeclared column {name}"))
+            yield pd.DataFrame(out, columns=["path", "problem"])
+
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+             .option("recursiveFileLookup", "true").load(path).select("path"))
+    return files.mapInPandas(check, "path string, problem string")
+
+
+def verified_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a table with its declared schema after checking every file's footer against it."""
+    path = table_path(root, name)
+    bad = schema_mismatches(spark, path, SCHEMAS[name]).limit(5).collect()
+    if bad:
+        detail = "; ".join(f"{r['path']}: {r['problem']}" for r in bad)
+        raise ValueError(f"{name}: files do not match the declared schema: {detail}")
+    return read_table(spark, root, name)
