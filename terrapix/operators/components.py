@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrapix.session import checkpoint_root
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Cut lineage between rounds with a reliable checkpoint in the session's checkpoint folder."""
@@ -40,6 +42,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 
     Nodes without edges are not in the output; callers add them as their own roots.
     """
+    checkpoint_root(edges.sparkSession)
     e = _cut(edges.select(F.col("u").cast("long"), F.col("v").cast("long")).where(F.col("u") != F.col("v")).distinct())
     for _ in range(max_rounds):
         e = _cut(_small_star(_large_star(e)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrapix.session import checkpoint_root
+
 from terrapix.operators.components import connected_components
 from terrapix.plans.grid import densified_composite
 from terrapix.plans.maps import DEFAULT_RUN_DATE, land_cover_map
@@ -37,6 +39,7 @@ def water_body_components(spark: SparkSession, root: str, run_date=DEFAULT_RUN_D
 
 def gap_filled_composite(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE, rounds: int = 10) -> DataFrame:
     """Fill never-observed composite cells from their edge neighbours in the same tile, round by round."""
+    checkpoint_root(spark)
     cells = densified_composite(spark, root, run_date).select("tile_id", "y", "x", *BANDS)
     cells = cells.withColumn("filled_round", F.when(F.col("B5").isNotNull(), F.lit(0)))
     cells = cells.checkpoint(eager=True)
