@@ -117,3 +117,30 @@ def area_probability_summary(spark: SparkSession, root: str, run_date=DEFAULT_RU
     n0, n1, n2 = F.col("_n0"), F.col("_n1"), F.col("_n2")
     dominant = F.when((n0 >= n1) & (n0 >= n2), 0).when(n1 >= n2, 1).otherwise(2).cast("bigint")
     return agg.select("area_id", "pixels", "bare_mean", "veg_mean", "water_mean", dominant.alias("dominant"))
+
+
+# Plain-SQL statements of the membership jobs (even-odd rule as an edge-crossing count).
+
+REGION_CLIP_SQL = """
+WITH v AS (SELECT area_id, ring, unnest(range(1, len(ring) + 1)) AS i FROM areas
+           WHERE ring IS NOT NULL AND len(list_distinct(ring)) >= 3),
+e AS (SELECT area_id, ring[i].lon AS a_lon, ring[i].lat AS a_lat,
+             ring[(i % len(ring)) + 1].lon AS b_lon, ring[(i % len(ring)) + 1].lat AS b_lat FROM v),
+p AS (SELECT DISTINCT obs_id, y, x, 31.25 + (x + 0.5) / 4096 AS lon, -17.5 - (y + 0.5) / 4096 AS lat FROM scene_pixels)
+SELECT area_id, obs_id, y, x FROM p JOIN e
+  ON ((a_lat > lat) <> (b_lat > lat)) AND lon < a_lon + (b_lon - a_lon) * (lat - a_lat) / (b_lat - a_lat)
+GROUP BY area_id, obs_id, y, x HAVING count(*) % 2 = 1"""
+"""Deliveries inside each area, stated in plain SQL."""
+
+AREA_MEMBERSHIP_SQL = """
+WITH v AS (SELECT area_id, ring, unnest(range(1, len(ring) + 1)) AS i FROM areas
+           WHERE ring IS NOT NULL AND len(list_distinct(ring)) >= 3),
+e AS (SELECT area_id, ring[i].lon AS a_lon, ring[i].lat AS a_lat,
+             ring[(i % len(ring)) + 1].lon AS b_lon, ring[(i % len(ring)) + 1].lat AS b_lat FROM v),
+px AS (SELECT tile_id, tile_row * height + r AS y, tile_col * width + c AS x,
+              origin_lon + (c + 0.5) * cell_deg AS lon, origin_lat - (r + 0.5) * cell_deg AS lat
+       FROM (SELECT *, unnest(range(0, height)) AS r FROM tiles) t, LATERAL (SELECT unnest(range(0, t.width)) AS c))
+SELECT area_id, tile_id, y, x, lon, lat FROM px JOIN e
+  ON ((a_lat > lat) <> (b_lat > lat)) AND lon < a_lon + (b_lon - a_lon) * (lat - a_lat) / (b_lat - a_lat)
+GROUP BY area_id, tile_id, y, x, lon, lat HAVING count(*) % 2 = 1"""
+"""Tile pixels inside each area, stated in plain SQL."""
