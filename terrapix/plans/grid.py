@@ -31,12 +31,20 @@ def grid_densify(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> D
 
 
 def composite_patches(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE, pw: int = TABLE_PATCH[0],
-                      ph: int = TABLE_PATCH[1], edge: str = "pad") -> DataFrame:
-    """tile_id, patch_index and one double array per band of pw x ph elements (NULL where empty)."""
+                      ph: int = TABLE_PATCH[1], edge: str = "pad", export: bool = False) -> DataFrame:
+    """tile_id, patch_index and one array per band of pw x ph elements.
+
+    Arrays hold doubles with NULL where a cell is empty, or with ``export``
+    the float32 values written to export files, 0 where a cell is empty.
+    """
     composite = comp.median_composite(read_table(spark, root, "scene_pixels"), run_date).select("y", "x", *BANDS)
     cells = G.patch_cells(read_table(spark, root, "tiles"), pw, ph, edge)
     joined = cells.join(composite, ["y", "x"], "left")
-    return G.pack(joined, [(b, F.col(b)) for b in BANDS], ["tile_id", "patch_index"])
+    if export:
+        values = [(b, F.coalesce(F.col(b).cast("float"), F.lit(0.0).cast("float"))) for b in BANDS]
+    else:
+        values = [(b, F.col(b)) for b in BANDS]
+    return G.pack(joined, values, ["tile_id", "patch_index"])
 
 
 def patch_tile(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE, pw: int = TABLE_PATCH[0],

@@ -49,12 +49,12 @@ def export_run(spark: SparkSession, root: str, out_root: str, run_date=DEFAULT_R
     budget = GP.enforce_pixel_budget(GP.pixel_budgets(tiles.select("tile_id", F.lit(r).alias("run_date")), tiles, limit))
     budget.collect()  # one row per run date; raises before any file is written
     per_file = max(1, cap // (4 * len(BANDS) * pw * ph))
-    patches = GP.composite_patches(spark, root, r, pw, ph, "pad")
+    patches = GP.composite_patches(spark, root, r, pw, ph, "pad", export=True)
     shard = F.floor(F.col("patch_index") / per_file).cast("bigint")
     folder = F.concat_ws("/", F.lit(out_root.rstrip("/")), F.col("tile_id"), F.lit(r.isoformat()), F.lit("download"))
     out = patches.select(
         F.lit(r).alias("run_date"), "tile_id", "patch_index", F.format_string("%05d", shard).alias("shard_key"),
-        *[F.transform(b, lambda v: F.coalesce(v, F.lit(0.0)).cast("float")).alias(b) for b in BANDS],
+        *BANDS,
         F.concat(folder, F.lit("/image_"), F.format_string("%05d", shard), F.lit(".tfrecord.gz")).alias("path"))
     stored = materialize(out, f"{out_root.rstrip('/')}/_tables/export-{r.isoformat()}")
     encoded = P.encode_band_patches(stored.select("path", "patch_index", *BANDS), ["path", "patch_index"])
