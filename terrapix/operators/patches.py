@@ -186,3 +186,41 @@ def explode_patches(patches: DataFrame, keys: list[str]) -> DataFrame:
     z = F.arrays_zip(*[F.col(b).alias(b) for b in BANDS])
     return (patches.select(*keys, F.posexplode(z).alias("pixel_index", "_px"))
             .select(*keys, "pixel_index", *[F.col(f"_px.{b}").alias(b) for b in BANDS]))
+
+
+def _scatter_export_patch(keys: list[str], size: int):
+    def scatter(table):
+        import numpy as np
+        import pyarrow as pa
+
+        from terrapix.functions.records import encode_example
+
+        idx = table.column("i").to_numpy()
+        real = idx >= 0  # rows with i = -1 only make sure every patch has a group
+        arrays, feats = [], []
+        for b in BANDS:
+            dense = np.zeros(size, dtype=np.float32)
+            vals = table.column(b).fill_null(0.0).to_numpy().astype(np.float32)
+            dense[idx[real]] = vals[real]
+            arrays.append(pa.array([dense], type=pa.list_(pa.float32())))
+            feats.append((b, "float", dense))
+        cols = [table.column(k).slice(0, 1).combine_chunks() for k in keys]
+        payload = pa.array([encode_example(feats)], type=pa.binary())
+        return pa.Table.from_arrays(cols + arrays + [payload], names=keys + BANDS + ["payload"])
+    return scatter
+
+
+def export_patches(cells: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """Dense float32 band arrays (0 where a cell is empty) and their serialized record, per patch.
+
+    ``cells`` holds one row per filled cell with its index ``i`` and B2..B7,
+    plus a row with ``i`` = -1 for every patch so that empty patches exist.
+    Each group is one patch, so it is bounded by the patch size; cells are
+    scattered into place with NumPy instead of sorting structs.
+    """
+    ship_package(cells.sparkSession)
+    src = cells.select(*keys, F.col("i").cast("int").alias("i"), *[F.col(b).cast("float").alias(b) for b in BANDS])
+    key_fields = [f for f in src.schema.fields if f.name in keys]
+    schema = T.StructType(key_fields + [T.StructField(b, T.ArrayType(T.FloatType())) for b in BANDS]
+                          + [T.StructField("payload", T.BinaryType())])
+    return src.groupBy(*keys).applyInArrow(_scatter_export_patch(keys, size), schema)

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from terrapix.functions import keys
 from terrapix.functions.model import LinearModel, load_model
 from terrapix.functions.pixels import as_date
+from terrapix.operators import grid as G
 from terrapix.operators import patches as P
+from terrapix.operators.composite import median_composite
 from terrapix.plans import grid as GP
 from terrapix.plans.bucket import ASSET_PREFIX
 from terrapix.plans.maps import DEFAULT_RUN_DATE
@@ -49,23 +51,29 @@ def export_run(spark: SparkSession, root: str, out_root: str, run_date=DEFAULT_R
     budget = GP.enforce_pixel_budget(GP.pixel_budgets(tiles.select("tile_id", F.lit(r).alias("run_date")), tiles, limit))
     budget.collect()  # one row per run date; raises before any file is written
     per_file = max(1, cap // (4 * len(BANDS) * pw * ph))
-    patches = GP.composite_patches(spark, root, r, pw, ph, "pad", export=True)
+    composite = median_composite(read_table(spark, root, "scene_pixels"), r).select("y", "x", *BANDS)
+    cells = G.patch_cells(tiles, pw, ph, "pad")
+    # only observed cells travel to the packing step; empty cells are the zeros it starts from
+    filled = cells.join(composite, ["y", "x"]).select("tile_id", "patch_index", "i", *BANDS)
+    keys_of_patches = cells.select("tile_id", "patch_index").distinct()
+    markers = keys_of_patches.select("tile_id", "patch_index", F.lit(-1).alias("i"),
+                                     *[F.lit(None).cast("float").alias(b) for b in BANDS])
+    packed = P.export_patches(filled.unionByName(markers), ["tile_id", "patch_index"], pw * ph)
     shard = F.floor(F.col("patch_index") / per_file).cast("bigint")
     folder = F.concat_ws("/", F.lit(out_root.rstrip("/")), F.col("tile_id"), F.lit(r.isoformat()), F.lit("download"))
-    out = patches.select(
+    out = packed.select(
         F.lit(r).alias("run_date"), "tile_id", "patch_index", F.format_string("%05d", shard).alias("shard_key"),
-        *BANDS,
+        *BANDS, "payload",
         F.concat(folder, F.lit("/image_"), F.format_string("%05d", shard), F.lit(".tfrecord.gz")).alias("path"))
     stored = materialize(out, f"{out_root.rstrip('/')}/_tables/export-{r.isoformat()}")
-    encoded = P.encode_band_patches(stored.select("path", "patch_index", *BANDS), ["path", "patch_index"])
-    files = materialize(write_record_files(encoded, ["patch_index"], compress=True),
+    files = materialize(write_record_files(stored.select("path", "patch_index", "payload"), ["patch_index"], compress=True),
                         f"{out_root.rstrip('/')}/_tables/export-files-{r.isoformat()}")
     side = GP.sidecars(tiles, r, pw, ph)
     side = side.withColumn("path", F.concat_ws("/", F.lit(out_root.rstrip("/")), "tile_id", F.lit(r.isoformat()),
                                                F.lit("download"), F.lit(SIDECAR_NAME)))
     side = materialize(side, f"{out_root.rstrip('/')}/_tables/export-sidecars-{r.isoformat()}")
     write_named_files(side.select("path", F.col("sidecar_json").alias("content"))).collect()
-    return stored.drop("path"), files, side
+    return stored.drop("path", "payload"), files, side
 
 
 def export_composite_shards(spark: SparkSession, root: str, out_root: str | None = None, run_date=DEFAULT_RUN_DATE,
