@@ -42,17 +42,19 @@ def recurring_composite(pixels: DataFrame, run_dates: list[dt.date | str]) -> Da
     """Composites for several run dates in one job.
 
     Each delivery is replicated once per window that holds its acquisition
-    date (at most one per run date, a bounded fan-out), then reduced by
-    (run_date, y, x).  Deduplication runs once, before the replication.
+    date (at most one per run date, a bounded fan-out), reduced to the
+    current delivery per run date and scene pixel exactly as a single-date
+    composite does, then reduced by (run_date, y, x).  Rows stay
+    hash-partitioned by pixel throughout, so the job has one shuffle.
     """
     dates = sorted(as_date(d) for d in run_dates)
     windows = [(window_start(r), r) for r in dates]
     lo, hi = min(s for s, _ in windows), max(r for _, r in windows)
     span = pixels.where((F.col("acquired_on") >= F.lit(lo)) & (F.col("acquired_on") < F.lit(hi))).select(*_NEEDED)
-    current = current_deliveries(span)
     run = F.array(*[
         F.when((F.col("acquired_on") >= F.lit(s)) & (F.col("acquired_on") < F.lit(r)), F.lit(r))
         for s, r in windows
     ])
-    per_run = current.withColumn("run_date", F.explode(F.filter(run, lambda d: d.isNotNull())))
-    return composite_of(per_run, ["run_date", "y", "x"])
+    per_run = span.withColumn("run_date", F.explode(F.filter(run, lambda d: d.isNotNull())))
+    current = current_deliveries(per_run, extra_keys=("run_date",))
+    return composite_of(current, ["run_date", "y", "x"])

@@ -18,3 +18,12 @@ def test_median_composite_matches_sql(spark, sf):
     root = data_dir(sf)
     df = median_composite(read_table(spark, root, "scene_pixels"), "2024-01-01")
     assert_same(df, duck(root), MEDIAN_COMPOSITE_SQL)
+
+
+def test_yearly_and_recurring_match_sql(spark):
+    from terrapix.plans.maps import RECURRING_COMPOSITE_SQL, YEARLY_LAND_COVER_SQL, yearly_land_cover
+    from terrapix.plans.features import recurring_composite
+
+    root = data_dir("odd")
+    assert_same(recurring_composite(spark, root), duck(root), RECURRING_COMPOSITE_SQL)
+    assert_same(yearly_land_cover(spark, root), duck(root), YEARLY_LAND_COVER_SQL)
