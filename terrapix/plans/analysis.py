@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,10 @@ from terrapix.functions.model import load_model
 from terrapix.functions.pixels import as_date
 from terrapix.operators.classify import classify
 from terrapix.operators.composite import recurring_composite
-from terrapix.plans.maps import DEFAULT_RUN_DATE, YEARLY_RUN_DATES, land_cover_map, yearly_land_cover
+from terrapix.plans.maps import (
+    DEFAULT_RUN_DATE, LAND_COVER_MAP_SQL as _MAP_2024, YEARLY_LAND_COVER_SQL as _YEARLY, YEARLY_RUN_DATES,
+    _classified_sql, land_cover_map, recurring_composite_sql, yearly_land_cover,
+)
 from terrapix.sources.tables import CLASSES, PROB_COLUMNS, read_table
 
 LABEL_CODES = {"bare": 0, "bare soil": 0, "vegetation": 1, "veg": 1, "water": 2}
@@ -99,3 +104,51 @@ def accuracy_assessment(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DAT
     pts = labelled_pixels(read_table(spark, root, "label_points"))
     return pts.join(m, ["y", "x"]).groupBy("label_class", F.col("prediction").alias("predicted_class")).agg(
         F.count(F.lit(1)).alias("points"))
+
+
+# Plain-SQL statements with the default parameters.
+
+_MAPS_2023_2024 = _classified_sql(recurring_composite_sql([dt.date(2023, 1, 1), dt.date(2024, 1, 1)]), "run_date, y, x")
+
+LAND_COVER_CHANGE_SQL = f"""
+WITH m AS ({_MAPS_2023_2024}),
+a AS (SELECT * FROM m WHERE run_date = DATE '2023-01-01' AND prediction IS NOT NULL),
+b AS (SELECT * FROM m WHERE run_date = DATE '2024-01-01' AND prediction IS NOT NULL)
+SELECT a.y, a.x, a.prediction AS from_class, b.prediction AS to_class,
+       [a.bare_prob, a.veg_prob, a.water_prob][a.prediction + 1] AS from_prob,
+       [b.bare_prob, b.veg_prob, b.water_prob][b.prediction + 1] AS to_prob
+FROM a JOIN b ON a.y = b.y AND a.x = b.x WHERE a.prediction <> b.prediction"""
+"""Pixels that changed class between the 2023 and 2024 maps, stated in plain SQL."""
+
+CLASS_TRANSITION_MATRIX_SQL = f"""
+WITH m AS ({_YEARLY}),
+c AS (SELECT * FROM m WHERE prediction IS NOT NULL)
+SELECT a.run_date AS from_date, b.run_date AS to_date, a.prediction AS from_class, b.prediction AS to_class,
+       count(*) AS pixels
+FROM c a JOIN c b ON a.y = b.y AND a.x = b.x AND b.run_date = CAST(a.run_date + INTERVAL 1 YEAR AS DATE)
+GROUP BY ALL"""
+"""Class transitions between consecutive yearly maps, stated in plain SQL."""
+
+MAJORITY_FILTER_SQL = f"""
+WITH m AS (SELECT * FROM ({_MAP_2024}) WHERE prediction IS NOT NULL),
+n AS (SELECT a.y, a.x, a.prediction,
+             count(*) FILTER (WHERE b.prediction = 0) AS n0, count(*) FILTER (WHERE b.prediction = 1) AS n1,
+             count(*) FILTER (WHERE b.prediction = 2) AS n2
+      FROM m a JOIN m b ON b.y BETWEEN a.y - 1 AND a.y + 1 AND b.x BETWEEN a.x - 1 AND a.x + 1
+      GROUP BY a.y, a.x, a.prediction)
+SELECT y, x, prediction,
+       CAST(CASE WHEN [n0, n1, n2][prediction + 1] = greatest(n0, n1, n2) THEN prediction
+                 WHEN n0 = greatest(n0, n1, n2) THEN 0 WHEN n1 = greatest(n0, n1, n2) THEN 1 ELSE 2 END AS BIGINT) AS smoothed
+FROM n"""
+"""3 x 3 majority smoothing of the 2024 map, stated in plain SQL."""
+
+ACCURACY_ASSESSMENT_SQL = f"""
+WITH m AS (SELECT * FROM ({_MAP_2024}) WHERE prediction IS NOT NULL),
+l AS (SELECT point_id, lower(trim(strip_accents(label))) AS lab,
+             CAST(floor((lon - 31.25) * 4096) AS INT) AS x, CAST(floor((-17.5 - lat) * 4096) AS INT) AS y
+      FROM label_points),
+c AS (SELECT point_id, x, y, CASE lab WHEN 'bare' THEN 0 WHEN 'bare soil' THEN 0 WHEN 'vegetation' THEN 1
+                                      WHEN 'veg' THEN 1 WHEN 'water' THEN 2 END AS label_class FROM l)
+SELECT CAST(c.label_class AS BIGINT) AS label_class, m.prediction AS predicted_class, count(*) AS points
+FROM c JOIN m ON m.y = c.y AND m.x = c.x WHERE c.label_class IS NOT NULL GROUP BY ALL"""
+"""Confusion matrix of the 2024 map against ground points, stated in plain SQL."""

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapix.functions.geometry import DEFAULT_GRID, point_in_ring, pixels_in_areas, ring_bbox, ring_is_area
-from terrapix.plans.maps import DEFAULT_RUN_DATE, YEARLY_RUN_DATES, land_cover_map, yearly_land_cover
+from terrapix.plans.maps import (
+    DEFAULT_RUN_DATE, LAND_COVER_MAP_SQL as _MAP_2024, YEARLY_LAND_COVER_SQL as _YEARLY, YEARLY_RUN_DATES,
+    land_cover_map, yearly_land_cover,
+)
 from terrapix.plans.scenes import usable_ndvi_observations
 from terrapix.sources.tables import PROB_COLUMNS, read_table
 
@@ -144,3 +147,52 @@ SELECT area_id, tile_id, y, x, lon, lat FROM px JOIN e
   ON ((a_lat > lat) <> (b_lat > lat)) AND lon < a_lon + (b_lon - a_lon) * (lat - a_lat) / (b_lat - a_lat)
 GROUP BY area_id, tile_id, y, x, lon, lat HAVING count(*) % 2 = 1"""
 """Tile pixels inside each area, stated in plain SQL."""
+
+_EDGES = """(SELECT area_id, a_lon, a_lat, b_lon, b_lat FROM (
+   SELECT area_id, ring[i].lon AS a_lon, ring[i].lat AS a_lat,
+          ring[(i % len(ring)) + 1].lon AS b_lon, ring[(i % len(ring)) + 1].lat AS b_lat
+   FROM (SELECT area_id, ring, unnest(range(1, len(ring) + 1)) AS i FROM areas
+         WHERE ring IS NOT NULL AND len(list_distinct(ring)) >= 3)))"""
+
+
+def _inside_sql(points: str, cols: str) -> str:
+    """Rows of ``points`` (with lon, lat) inside each area by the even-odd rule, keeping ``cols``."""
+    return f"""(SELECT e.area_id, {cols} FROM {points} p JOIN {_EDGES} e
+  ON ((e.a_lat > p.lat) <> (e.b_lat > p.lat))
+     AND p.lon < e.a_lon + (e.b_lon - e.a_lon) * (p.lat - e.a_lat) / (e.b_lat - e.a_lat)
+  GROUP BY e.area_id, {cols} HAVING count(*) % 2 = 1)"""
+
+
+_MAP_POINTS = f"""(SELECT *, 31.25 + (x + 0.5) / 4096 AS lon, -17.5 - (y + 0.5) / 4096 AS lat
+   FROM ({_MAP_2024}) WHERE prediction IS NOT NULL)"""
+
+AREA_PROBABILITY_SUMMARY_SQL = f"""
+WITH i AS {_inside_sql(_MAP_POINTS, "p.y, p.x, p.prediction, p.bare_prob, p.veg_prob, p.water_prob")},
+a AS (SELECT area_id, count(*) AS pixels, avg(bare_prob) AS bare_mean, avg(veg_prob) AS veg_mean,
+             avg(water_prob) AS water_mean, count(*) FILTER (WHERE prediction = 0) AS n0,
+             count(*) FILTER (WHERE prediction = 1) AS n1, count(*) FILTER (WHERE prediction = 2) AS n2
+      FROM i GROUP BY area_id)
+SELECT area_id, pixels, bare_mean, veg_mean, water_mean,
+       CAST(CASE WHEN n0 >= n1 AND n0 >= n2 THEN 0 WHEN n1 >= n2 THEN 1 ELSE 2 END AS BIGINT) AS dominant
+FROM a"""
+"""Mean probabilities and dominant class per area in the 2024 map, stated in plain SQL."""
+
+_YEARLY_POINTS = f"""(SELECT *, 31.25 + (x + 0.5) / 4096 AS lon, -17.5 - (y + 0.5) / 4096 AS lat FROM ({_YEARLY}))"""
+
+AREA_CLASS_AREA_SQL = f"""
+SELECT area_id, run_date, prediction, count(*) AS pixels,
+       sum((111.31949 / 4096) * (111.31949 / 4096) * cos(radians(lat))) AS area_km2
+FROM {_inside_sql(_YEARLY_POINTS, "p.run_date, p.y, p.x, p.prediction, p.lat")}
+GROUP BY area_id, run_date, prediction"""
+"""Class areas per area of interest and yearly map, stated in plain SQL."""
+
+_NDVI_POINTS = """(SELECT scene_no, y, x, acquired_on, (B5 - B4) / (B5 + B4) AS ndvi,
+     31.25 + (x + 0.5) / 4096 AS lon, -17.5 - (y + 0.5) / 4096 AS lat
+   FROM (SELECT *, row_number() OVER (PARTITION BY scene_no, y, x ORDER BY ingested_at DESC, obs_id DESC) AS rn
+         FROM scene_pixels) WHERE rn = 1 AND pixel_qa & 41 = 0 AND B4 IS NOT NULL AND B5 IS NOT NULL AND B4 + B5 <> 0)"""
+
+MONTHLY_AREA_NDVI_SQL = f"""
+SELECT area_id, CAST(date_trunc('month', acquired_on) AS DATE) AS month, count(*) AS observations, avg(ndvi) AS mean_ndvi
+FROM {_inside_sql(_NDVI_POINTS, "p.scene_no, p.y, p.x, p.acquired_on, p.ndvi")}
+GROUP BY area_id, month"""
+"""Monthly mean vegetation index per area, stated in plain SQL."""

@@ -9,7 +9,7 @@ from terrapix.functions.pixels import as_date
 from terrapix.operators import composite as comp
 from terrapix.operators import grid as G
 from terrapix.operators.deliveries import current_deliveries
-from terrapix.plans.maps import DEFAULT_RUN_DATE, land_cover_map
+from terrapix.plans.maps import DEFAULT_RUN_DATE, MEDIAN_COMPOSITE_SQL as _COMP, land_cover_map
 from terrapix.sources.tables import BANDS, PROB_COLUMNS, read_table
 
 PIXEL_LIMIT = 1_000_000_000_000
@@ -152,3 +152,49 @@ def grid_resample(spark: SparkSession, root: str, factor: int = 3) -> DataFrame:
                           *[F.col(b) for b in BANDS], F.col("pixel_qa")))
     return (cur.groupBy("scene_no", ty.alias("ty"), tx.alias("tx")).agg(best.alias("_b"))
             .select("scene_no", "ty", "tx", "_b.src_y", "_b.src_x", *[f"_b.{b}" for b in BANDS], "_b.pixel_qa"))
+
+
+# Plain-SQL statements with the default parameters.
+
+_TILE_PIXELS = """(SELECT tile_id, CAST(tile_row * height + r AS INT) AS y, CAST(tile_col * width + c AS INT) AS x
+   FROM (SELECT *, unnest(range(0, height)) AS r FROM tiles) t, LATERAL (SELECT unnest(range(0, t.width)) AS c))"""
+
+GRID_DENSIFY_SQL = f"""
+WITH comp AS ({_COMP})
+SELECT px.tile_id, px.y, px.x, comp.clear_count IS NOT NULL AS observed,
+       comp.B2, comp.B3, comp.B4, comp.B5, comp.B6, comp.B7
+FROM {_TILE_PIXELS} px LEFT JOIN comp ON comp.y = px.y AND comp.x = px.x"""
+"""Every tile pixel with the 2024-01-01 composite, stated in plain SQL."""
+
+PATCH_GEOREFERENCE_SQL = """
+WITH r AS (SELECT e.run_id, e.affine, e.patch_width, e.patch_height, e.patches_per_row, e.total_patches,
+                  t.tile_row, t.tile_col, t.width, t.height
+           FROM export_runs e LEFT JOIN tiles t USING (tile_id)),
+k AS (SELECT *, unnest(range(0, total_patches)) AS patch_ordinal FROM r),
+p AS (SELECT *, unnest(range(0, patch_width * patch_height)) AS pixel_index FROM k),
+q AS (SELECT *, (patch_ordinal // patches_per_row) * patch_height + pixel_index // patch_width AS rr,
+                (patch_ordinal % patches_per_row) * patch_width + pixel_index % patch_width AS cc FROM p)
+SELECT run_id, patch_ordinal, CAST(pixel_index AS INT) AS pixel_index,
+       affine[3] + (cc + 0.5) * affine[1] AS lon, affine[6] + (rr + 0.5) * affine[5] AS lat,
+       coalesce(rr < height AND cc < width, false) AS inside,
+       CASE WHEN rr < height AND cc < width THEN CAST(tile_row * height + rr AS INT) END AS y,
+       CASE WHEN rr < height AND cc < width THEN CAST(tile_col * width + cc AS INT) END AS x
+FROM q"""
+"""Every patch ordinal and pixel index of every export run mapped to space, stated in plain SQL."""
+
+PIXEL_BUDGET_SQL = """
+SELECT e.run_date, count(*) AS tiles, sum(CAST(t.width AS BIGINT) * t.height) AS pixels,
+       sum(CAST(t.width AS BIGINT) * t.height) <= 1000000000000 AS within_limit
+FROM (SELECT DISTINCT run_date, tile_id FROM export_runs) e JOIN tiles t USING (tile_id)
+GROUP BY e.run_date"""
+"""Pixels per export run date against the limit, stated in plain SQL."""
+
+GRID_RESAMPLE_SQL = """
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY scene_no, y, x
+                              ORDER BY ingested_at DESC, obs_id DESC) AS rn FROM scene_pixels) WHERE rn = 1),
+c AS (SELECT scene_no, CAST(y // 3 AS INT) AS ty, CAST(x // 3 AS INT) AS tx, y, x, B2, B3, B4, B5, B6, B7, pixel_qa,
+             (y - (y // 3 * 3 + 1)) * (y - (y // 3 * 3 + 1)) + (x - (x // 3 * 3 + 1)) * (x - (x // 3 * 3 + 1)) AS d2
+      FROM cur)
+SELECT scene_no, ty, tx, y AS src_y, x AS src_x, B2, B3, B4, B5, B6, B7, pixel_qa
+FROM (SELECT *, row_number() OVER (PARTITION BY scene_no, ty, tx ORDER BY d2, y, x) AS rn FROM c) WHERE rn = 1"""
+"""Nearest-neighbour resampling by a factor of 3, stated in plain SQL."""

@@ -245,3 +245,45 @@ def predict_export_shards(spark: SparkSession, root: str, out_root: str | None =
     write_prediction_files(P.encode_predictions(stored), out_root).write.mode("overwrite").parquet(
         f"{out_root}/_tables/files")
     return stored
+
+
+# Plain-SQL statements with the default parameters.
+
+_SHARD_KEY_EXPR = "string_split(string_split(string_split(file, '_')[-1], '.')[1], '/')[-1]"
+_RUN_FOLDER_EXPR = ("CASE WHEN strpos(file, '/download/') > 0 THEN split_part(file, '/download/', 1) "
+                    "WHEN strpos(file, '/predict/') > 0 THEN split_part(file, '/predict/', 1) END")
+_KEYED = f"(SELECT file, end_offset, {_RUN_FOLDER_EXPR} AS run_folder, {_SHARD_KEY_EXPR} AS shard_key FROM patch_records)"
+
+SHARD_KEY_SQL = f"SELECT DISTINCT file, {_SHARD_KEY_EXPR} AS shard_key FROM patch_records"
+"""Shard key of every export file, stated in plain SQL."""
+
+RECORD_KEY_SQL = f"""
+SELECT file, end_offset, record_key, split_part(record_key, ',', 1) AS parsed_shard,
+       CAST(split_part(record_key, ',', 2) AS BIGINT) AS parsed_offset
+FROM (SELECT file, end_offset, {_SHARD_KEY_EXPR} || ',' || CAST(end_offset AS VARCHAR) AS record_key FROM patch_records)"""
+"""Text keys of every record and their parsed form, stated in plain SQL."""
+
+PATCH_ORDINAL_SQL = f"""
+SELECT file, end_offset, run_folder, shard_key,
+       row_number() OVER (PARTITION BY run_folder
+                          ORDER BY TRY_CAST(NULLIF(regexp_replace(shard_key, '[^0-9]', '', 'g'), '') AS HUGEINT) NULLS FIRST,
+                                   end_offset, file) - 1 AS ordinal
+FROM {_KEYED}"""
+"""Position of every record within its export run, stated in plain SQL."""
+
+SHARD_REGROUP_SQL = f"""
+SELECT run_folder, shard_key, count(*) AS records, list(end_offset ORDER BY end_offset) AS end_offsets
+FROM {_KEYED} GROUP BY run_folder, shard_key"""
+"""Records grouped by run folder and shard key, stated in plain SQL."""
+
+SHARD_KEY_COLLISIONS_SQL = f"""
+SELECT shard_key, count(DISTINCT run_folder) AS folders, count(DISTINCT file) AS files
+FROM {_KEYED} GROUP BY shard_key HAVING count(DISTINCT run_folder) >= 2"""
+"""Shard keys shared by several run folders, stated in plain SQL."""
+
+SHARD_ASSIGN_SQL = """
+SELECT run_id, k AS patch_ordinal,
+       k // greatest(1, 100000000 // (24 * patch_width * patch_height)) AS shard_no,
+       'image_' || printf('%05d', k // greatest(1, 100000000 // (24 * patch_width * patch_height))) || '.tfrecord.gz' AS file_name
+FROM (SELECT *, unnest(range(0, total_patches)) AS k FROM export_runs)"""
+"""File number of every patch under the default byte cap, stated in plain SQL."""
