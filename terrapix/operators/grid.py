@@ -91,3 +91,49 @@ def unpack(patches: DataFrame, keys: list[str], arrays: list[str]) -> DataFrame:
     z = F.arrays_zip(*[F.col(a).alias(a) for a in arrays])
     return patches.select(*keys, F.posexplode(z).alias("i", "_e")).select(
         *keys, "i", *[F.col(f"_e.{a}").alias(a) for a in arrays])
+
+
+MAX_TILE_SHAPES = 256
+"""Distinct tile sizes read to the driver when placing pixels in tiles; tile grids use very few."""
+
+
+def place_in_tiles(pixels: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Attach tile_id and local row r and column c to rows with global (y, x).
+
+    A pixel lies in tile (y div height, x div width).  For each distinct tile
+    size the candidate tile position is computed and the rows are equi-joined
+    with the (small) tile table, so no pixel grid is generated and no
+    pixel-sized table is shuffled for the join; pixels outside every tile
+    drop out.
+    """
+    shapes = tiles.select("width", "height").distinct().limit(MAX_TILE_SHAPES + 1).collect()
+    if len(shapes) > MAX_TILE_SHAPES:
+        raise ValueError("too many distinct tile sizes")
+    t = tiles.select("tile_id", "tile_row", "tile_col", "width", "height")
+    parts = []
+    for shape in shapes:
+        w, h = int(shape["width"]), int(shape["height"])
+        cand = pixels.withColumn("tile_row", F.floor(F.col("y") / h).cast("int")) \
+                     .withColumn("tile_col", F.floor(F.col("x") / w).cast("int"))
+        sized = t.where((F.col("width") == w) & (F.col("height") == h))
+        parts.append(cand.join(sized, ["tile_row", "tile_col"]).withColumn(
+            "r", F.col("y") - F.col("tile_row") * h).withColumn("c", F.col("x") - F.col("tile_col") * w))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def patch_position(pw: int, ph: int) -> tuple[Column, Column]:
+    """(patch_index, i) of a tile pixel at local (r, c) under the pad layout."""
+    ppr = _ceil_div(F.col("width"), pw)
+    patch = (F.floor(F.col("r") / ph) * ppr + F.floor(F.col("c") / pw)).cast("bigint")
+    i = (F.pmod(F.col("r"), F.lit(ph)) * pw + F.pmod(F.col("c"), F.lit(pw))).cast("int")
+    return patch, i
+
+
+def patch_keys(tiles: DataFrame, pw: int, ph: int) -> DataFrame:
+    """(tile_id, patch_index) of every padded patch."""
+    lay = patch_layout(tiles, pw, ph, "pad")
+    return lay.select("tile_id", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                      F.col("ppr").cast("bigint") * F.col("prows") - 1)).alias("patch_index"))

@@ -52,12 +52,13 @@ def export_run(spark: SparkSession, root: str, out_root: str, run_date=DEFAULT_R
     budget.collect()  # one row per run date; raises before any file is written
     per_file = max(1, cap // (4 * len(BANDS) * pw * ph))
     composite = median_composite(read_table(spark, root, "scene_pixels"), r).select("y", "x", *BANDS)
-    cells = G.patch_cells(tiles, pw, ph, "pad")
-    # only observed cells travel to the packing step; empty cells are the zeros it starts from
-    filled = cells.join(composite, ["y", "x"]).select("tile_id", "patch_index", "i", *BANDS)
-    keys_of_patches = cells.select("tile_id", "patch_index").distinct()
-    markers = keys_of_patches.select("tile_id", "patch_index", F.lit(-1).alias("i"),
-                                     *[F.lit(None).cast("float").alias(b) for b in BANDS])
+    # observed pixels are placed in their tile by a join with the small tile table; empty cells are
+    # the zeros the packing step starts from, so the full padded grid is never generated
+    placed = G.place_in_tiles(composite, tiles)
+    patch, idx = G.patch_position(pw, ph)
+    filled = placed.select("tile_id", patch.alias("patch_index"), idx.alias("i"), *BANDS)
+    markers = G.patch_keys(tiles, pw, ph).select("tile_id", "patch_index", F.lit(-1).alias("i"),
+                                                  *[F.lit(None).cast("float").alias(b) for b in BANDS])
     packed = P.export_patches(filled.unionByName(markers), ["tile_id", "patch_index"], pw * ph)
     shard = F.floor(F.col("patch_index") / per_file).cast("bigint")
     folder = F.concat_ws("/", F.lit(out_root.rstrip("/")), F.col("tile_id"), F.lit(r.isoformat()), F.lit("download"))
@@ -65,7 +66,7 @@ def export_run(spark: SparkSession, root: str, out_root: str, run_date=DEFAULT_R
         F.lit(r).alias("run_date"), "tile_id", "patch_index", F.format_string("%05d", shard).alias("shard_key"),
         *BANDS, "payload",
         F.concat(folder, F.lit("/image_"), F.format_string("%05d", shard), F.lit(".tfrecord.gz")).alias("path"))
-    stored = materialize(out, f"{out_root.rstrip('/')}/_tables/export-{r.isoformat()}")
+    stored = out.checkpoint(eager=True)
     files = materialize(write_record_files(stored.select("path", "patch_index", "payload"), ["patch_index"], compress=True),
                         f"{out_root.rstrip('/')}/_tables/export-files-{r.isoformat()}")
     side = GP.sidecars(tiles, r, pw, ph)
@@ -256,7 +257,7 @@ def land_cover_workflow(spark: SparkSession, root: str, out_root: str | None = N
         "affine", "patch_width", "patch_height", "patches_per_row", "total_patches",
         F.current_timestamp().alias("exported_at"))
     records = read_record_files(spark, out_root, "*.tfrecord.gz")
-    records = materialize(records, f"{out_root}/_tables/scanned-{r.isoformat()}")
+    records = records.checkpoint(eager=True)
     counts = records.withColumn("folder", keys.run_folder("file")).groupBy("folder").agg(F.count(F.lit(1)).alias("_n"))
     short = runs.join(counts, "folder", "left").where(F.coalesce("_n", F.lit(0)) != F.col("total_patches")) \
                 .select("folder").limit(20).collect()
@@ -264,7 +265,7 @@ def land_cover_workflow(spark: SparkSession, root: str, out_root: str | None = N
         raise RuntimeError("record count differs from the sidecar for runs: " + ", ".join(x["folder"] for x in short))
     rec = records_with_run_length(records, runs.withColumn("run_id", F.lit(None).cast("bigint")))
     preds, _ = predictions_of(rec, model, "n")
-    stored = materialize(preds, f"{out_root}/_tables/predictions-{r.isoformat()}")
+    stored = preds.checkpoint(eager=True)
     write_prediction_files(P.encode_predictions(stored), out_root).write.mode("overwrite").parquet(
         f"{out_root}/_tables/prediction-files-{r.isoformat()}")
     status = runs.withColumn("complete", F.lit(True))
