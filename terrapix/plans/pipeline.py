@@ -23,7 +23,7 @@ from terrapix.plans import grid as GP
 from terrapix.plans.bucket import ASSET_PREFIX
 from terrapix.plans.maps import DEFAULT_RUN_DATE
 from terrapix.plans.records import (
-    DEFAULT_FILE_CAP, materialize, predictions_of, records_with_run_length, run_completeness, with_ordinals,
+    DEFAULT_FILE_CAP, decode_once, materialize, predictions_of, records_with_run_length, run_completeness, with_ordinals,
     write_prediction_files,
 )
 from terrapix.session import scratch_folder
@@ -102,14 +102,16 @@ def patch_shard_write(spark: SparkSession, root: str, out_root: str | None = Non
 
 # ---- publish -------------------------------------------------------------------------------
 
-def complete_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
+def complete_runs(records: DataFrame, runs: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """Runs with a sidecar whose every ordinal below total_patches has a good record.
 
     Adds ``complete`` and ``reason`` (no_sidecar, incomplete or NULL).
+    ``decoded`` may hold the records already decoded with their run's length.
     """
-    rec = records_with_run_length(records.select("file", "end_offset", "payload"), runs)
-    decoded = P.decode_patches(rec, "n").select("file", "end_offset", "status")
-    ordered = with_ordinals(decoded)
+    if decoded is None:
+        rec = records_with_run_length(records.select("file", "end_offset", "payload"), runs)
+        decoded = P.decode_patches(rec, "n")
+    ordered = with_ordinals(decoded.select("file", "end_offset", "status"))
     good = ordered.where(F.col("status") == "ok").select(F.col("run_folder").alias("folder"), "ordinal")
     r = runs.select("folder", "total_patches")
     covered = good.join(r, "folder").where(F.col("ordinal") < F.col("total_patches")) \
@@ -173,9 +175,10 @@ def publish_table(rows: DataFrame, table: str) -> DataFrame:
 def publish(spark: SparkSession, records: DataFrame, runs: DataFrame, tiles: DataFrame, model: LinearModel,
             table: str, report: str) -> DataFrame:
     """Score, check and publish every complete run; skipped runs are written to ``report`` by name."""
-    status = materialize(complete_runs(records, runs), f"{report}/runs")
     rec = records_with_run_length(records.select("file", "end_offset", "payload"), runs)
-    preds, _ = predictions_of(rec, model, "n")
+    decoded = decode_once(rec, "n")
+    status = materialize(complete_runs(rec, runs, decoded), f"{report}/runs")
+    preds, _ = predictions_of(None, model, "n", decoded)
     rows = publishable_pixels(preds, status, tiles)
     return publish_table(rows, table)
 

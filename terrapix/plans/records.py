@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from terrapix.functions import keys
 from terrapix.functions.model import load_model
 from terrapix.operators import patches as P
-from terrapix.session import scratch_folder
+from terrapix.session import checkpoint_root, scratch_folder
 from terrapix.sources.recordfiles import write_record_files
 from terrapix.sources.tables import BANDS, read_table
 
@@ -175,18 +175,25 @@ def export_completeness(spark: SparkSession, root: str) -> DataFrame:
     return run_completeness(_records(spark, root), read_table(spark, root, "export_runs"))
 
 
-def predictions_of(records: DataFrame, model, n: int | str = DEFAULT_PATCH_LENGTH) -> tuple[DataFrame, DataFrame]:
+def predictions_of(records: DataFrame, model, n: int | str = DEFAULT_PATCH_LENGTH,
+                   decoded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(predictions, quarantine) for a table of patch records.
 
     Predictions carry file, end_offset, shard_key and the four pixel arrays.
-    Two files of one run folder with the same shard key are an error.
+    Pass ``decoded`` (from :func:`decode_once`) to reuse one decoding pass.
     """
-    decoded = P.decode_patches(records, n)
+    decoded = decoded if decoded is not None else P.decode_patches(records, n)
     scored = P.score_patches(P.good_patches(decoded), model, ["file", "end_offset"])
     scored = scored.withColumn("shard_key", keys.shard_key("file"))
     return (scored.select("file", "end_offset", "shard_key", *P.PREDICTION_ARRAYS), P.quarantined_records(decoded))
 
 
+def decode_once(records: DataFrame, n: int | str = DEFAULT_PATCH_LENGTH) -> DataFrame:
+    """Decode every record once and cut the lineage, for jobs that use the result several times."""
+    checkpoint_root(records.sparkSession)
+    return P.decode_patches(records, n).checkpoint(eager=True)
+
+
 def prediction_encode(spark: SparkSession, root: str, n: int = DEFAULT_PATCH_LENGTH, version: int | None = None) -> DataFrame:
     """Prediction patches serialized as Example records."""
     preds, _ = predictions_of(_records(spark, root), load_model(spark, root, version), n)
@@ -239,7 +246,8 @@ def predict_export_shards(spark: SparkSession, root: str, out_root: str | None =
     """
     out_root = out_root or scratch_folder(spark, "predict")
     model = load_model(spark, root, version)
-    preds, quarantine = predictions_of(_records(spark, root), model, n)
+    decoded = decode_once(_records(spark, root), n)
+    preds, quarantine = predictions_of(None, model, n, decoded)
     stored = materialize(preds, f"{out_root}/_tables/predictions")
     quarantine.write.mode("overwrite").parquet(f"{out_root}/_tables/quarantine")
     write_prediction_files(P.encode_predictions(stored), out_root).write.mode("overwrite").parquet(
