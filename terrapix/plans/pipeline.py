@@ -23,7 +23,7 @@ from terrapix.plans import grid as GP
 from terrapix.plans.bucket import ASSET_PREFIX
 from terrapix.plans.maps import DEFAULT_RUN_DATE
 from terrapix.plans.records import (
-    DEFAULT_FILE_CAP, decode_once, materialize, predictions_of, records_with_run_length, run_completeness, with_ordinals,
+    DEFAULT_FILE_CAP, check_shard_keys, decode_once, materialize, predictions_of, records_with_run_length, run_completeness, with_ordinals,
     write_prediction_files,
 )
 from terrapix.session import scratch_folder
@@ -269,6 +269,7 @@ def land_cover_workflow(spark: SparkSession, root: str, out_root: str | None = N
     rec = records_with_run_length(records, runs.withColumn("run_id", F.lit(None).cast("bigint")))
     preds, _ = predictions_of(rec, model, "n")
     stored = preds.checkpoint(eager=True)
+    check_shard_keys(stored)
     write_prediction_files(P.encode_predictions(stored), out_root).write.mode("overwrite").parquet(
         f"{out_root}/_tables/prediction-files-{r.isoformat()}")
     status = runs.withColumn("complete", F.lit(True))

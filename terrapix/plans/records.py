@@ -207,15 +207,19 @@ def prediction_file_rows(encoded: DataFrame, out_root: str) -> DataFrame:
                                             F.concat("shard_key", F.lit(".tfrecord")))))
 
 
+def check_shard_keys(records: DataFrame) -> None:
+    """Fail, naming both files, when two files of one run folder share a shard key."""
+    shard_groups(records.select("file", "end_offset")).where(F.col("records") < 0).limit(1).collect()
+
+
 def write_prediction_files(encoded: DataFrame, out_root: str) -> DataFrame:
     """Write one uncompressed record file per (run_folder, shard_key), records by numeric end_offset.
 
     Returns run_folder, shard_key, path, records and bytes per file written.
-    A folder holding two files with one shard key fails before anything is written.
+    Callers run :func:`check_shard_keys` on the records first, so that a
+    folder holding two files with one shard key fails before anything is written.
     """
     rows = prediction_file_rows(encoded, out_root)
-    clashes = shard_groups(encoded.select("file", "end_offset")).where(F.col("records") < 0)
-    clashes.limit(1).collect()  # evaluates the shard-key check; raises on a clash
     written = write_record_files(rows.select("path", "end_offset", "payload"), ["end_offset"], compress=False)
     names = rows.select("path", "run_folder", "shard_key").distinct()
     return written.join(names, "path").select("run_folder", "shard_key", "path", "records", "bytes")
@@ -225,7 +229,9 @@ def ordered_shard_write(spark: SparkSession, root: str, out_root: str | None = N
                         n: int = DEFAULT_PATCH_LENGTH, version: int | None = None) -> DataFrame:
     """Write prediction records to one file per input shard and report the files written."""
     out_root = out_root or scratch_folder(spark, "prediction-files")
-    encoded = prediction_encode(spark, root, n, version)
+    check_shard_keys(_records(spark, root))
+    checkpoint_root(spark)
+    encoded = prediction_encode(spark, root, n, version).checkpoint(eager=True)
     report = write_prediction_files(encoded, out_root)
     return materialize(report, f"{out_root}/_reports/files")
 
@@ -246,6 +252,7 @@ def predict_export_shards(spark: SparkSession, root: str, out_root: str | None =
     """
     out_root = out_root or scratch_folder(spark, "predict")
     model = load_model(spark, root, version)
+    check_shard_keys(_records(spark, root))
     decoded = decode_once(_records(spark, root), n)
     preds, quarantine = predictions_of(None, model, n, decoded)
     stored = materialize(preds, f"{out_root}/_tables/predictions")

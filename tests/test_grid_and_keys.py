@@ -72,3 +72,14 @@ def test_pixel_budget_fails_beyond_limit(spark):
     runs = read_table(spark, root, "export_runs").limit(1).withColumn("tile_id", F.lit("NOPE"))
     with pytest.raises(Exception, match="NOPE"):
         grid.pixel_budgets(runs, read_table(spark, root, "tiles")).collect()
+
+
+def test_shard_key_clash_names_both_files(spark):
+    from terrapix.plans.records import check_shard_keys
+
+    df = spark.createDataFrame(
+        [("run/a/download/image_00001.tfrecord.gz", 10), ("run/a/download/x_00001.tfrecord.gz", 20),
+         ("run/b/download/image_00001.tfrecord.gz", 10)], "file string, end_offset bigint")
+    with pytest.raises(Exception, match="x_00001"):
+        check_shard_keys(df)
+    check_shard_keys(df.where(~F.col("file").contains("x_")))
