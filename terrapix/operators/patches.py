@@ -106,12 +106,13 @@ def score_patches(patches: DataFrame, model: LinearModel, keep: list[str]) -> Da
         bands = [s[b] for b in BANDS]
         total = s["B5"] + s["B4"]
         nd = F.when(total != 0, ((s["B5"] - s["B4"]) / total).cast("float"))
-        es = [F.exp(z) for z in logits(model, bands + [nd])]
+        # no-data pixels (B4 + B5 = 0, including padding) skip the model entirely
+        es = [F.when(nd.isNotNull(), F.exp(z)) for z in logits(model, bands + [nd])]
         return F.struct(nd.isNotNull().alias("ok"), *[e.alias(f"e{i}") for i, e in enumerate(es)])
 
     def probs(t):
         total = t["e0"] + t["e1"] + t["e2"]
-        return F.struct(t["ok"].alias("ok"), *[(t[f"e{i}"] / total).alias(f"p{i}") for i in range(3)])
+        return F.struct(t["ok"].alias("ok"), *[F.when(t["ok"], t[f"e{i}"] / total).alias(f"p{i}") for i in range(3)])
 
     def klass(p):
         p0, p1, p2 = p["p0"], p["p1"], p["p2"]
