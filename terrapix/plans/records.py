@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrapix.functions import keys
-from terrapix.functions.model import load_model
+from terrapix.functions.model import LinearModel, load_model
 from terrapix.operators import patches as P
+from terrapix.operators.inference import score_patches_with_loader
 from terrapix.session import checkpoint_root, scratch_folder
 from terrapix.sources.recordfiles import write_record_files
 from terrapix.sources.tables import BANDS, read_table
@@ -180,10 +181,17 @@ def predictions_of(records: DataFrame, model, n: int | str = DEFAULT_PATCH_LENGT
     """(predictions, quarantine) for a table of patch records.
 
     Predictions carry file, end_offset, shard_key and the four pixel arrays.
-    Pass ``decoded`` (from :func:`decode_once`) to reuse one decoding pass.
+    ``model`` is a stored linear model version (scored in the JVM) or any
+    loader object with ``load()`` and ``cache_key()`` (scored per Arrow batch
+    in Python).  Pass ``decoded`` (from :func:`decode_once`) to reuse one
+    decoding pass.
     """
     decoded = decoded if decoded is not None else P.decode_patches(records, n)
-    scored = P.score_patches(P.good_patches(decoded), model, ["file", "end_offset"])
+    good = P.good_patches(decoded)
+    if isinstance(model, LinearModel):
+        scored = P.score_patches(good, model, ["file", "end_offset"])
+    else:
+        scored = score_patches_with_loader(good, model, ["file", "end_offset"])
     scored = scored.withColumn("shard_key", keys.shard_key("file"))
     return (scored.select("file", "end_offset", "shard_key", *P.PREDICTION_ARRAYS), P.quarantined_records(decoded))
 
@@ -243,15 +251,18 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def predict_export_shards(spark: SparkSession, root: str, out_root: str | None = None,
-                          n: int = DEFAULT_PATCH_LENGTH, version: int | None = None) -> DataFrame:
+                          n: int = DEFAULT_PATCH_LENGTH, version: int | None = None, model_loader=None) -> DataFrame:
     """Score every good record, write one prediction file per input file and quarantine bad records.
 
+    The model is the stored linear version ``version`` (default the highest)
+    unless ``model_loader`` supplies any other model (see ``operators.inference``).
+
     The predictions are stored once as a table; files and the returned rows
     both come from that table, so scoring runs once and a lost executor only
     repeats its own tasks.
     """
     out_root = out_root or scratch_folder(spark, "predict")
-    model = load_model(spark, root, version)
+    model = model_loader if model_loader is not None else load_model(spark, root, version)
     check_shard_keys(_records(spark, root))
     decoded = decode_once(_records(spark, root), n)
     preds, quarantine = predictions_of(None, model, n, decoded)

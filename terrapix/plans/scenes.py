@@ -74,9 +74,19 @@ def preprocess(df: DataFrame) -> DataFrame:
     return scale_bands(select_bands(masked, ["obs_id", "scene_no", "acquired_on", "y", "x"]))
 
 
+def map_scenes(pixels: DataFrame, fn=preprocess) -> DataFrame:
+    """Apply a per-delivery function to every scene's pixels.
+
+    ``fn`` maps a DataFrame of deliveries to a DataFrame with the same rows
+    (a row-wise function built from Column expressions), so it stays inside
+    compiled code; the default is the standard preparation.
+    """
+    return pixels.transform(fn)
+
+
 def scene_preprocess(spark: SparkSession, root: str) -> DataFrame:
     """The per-scene preparation applied to every delivery."""
-    return _distinct_deliveries(preprocess(read_table(spark, root, "scene_pixels")))
+    return _distinct_deliveries(map_scenes(read_table(spark, root, "scene_pixels")))
 
 
 def pixel_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -47,3 +47,24 @@ def test_patch_scoring_matches_numpy(spark):
         assert list(got["prediction"]) == pred
         for j, name in enumerate(["bare_prob", "veg_prob", "water_prob"]):
             np.testing.assert_allclose(np.array(got[name], dtype=np.float64), [p[j] for p in probs], rtol=1e-6)
+
+
+def test_loader_scoring_agrees_with_linear_scoring(spark, tmp_path):
+    from terrapix.operators.inference import NumpySoftmaxLoader, score_patches_with_loader
+
+    model = LinearModel(1, 1, tuple(FEATURES), tuple(CLASSES), WEIGHTS, BIAS)
+    path = NumpySoftmaxLoader.save(model, str(tmp_path / "m.npz"))
+    rng = np.random.default_rng(9)
+    rows = []
+    for k in range(3):
+        bands = {b: rng.uniform(0, 0.6, 16).astype(np.float32) for b in BANDS}
+        bands["B4"][:2] = 0.0
+        bands["B5"][:2] = 0.0
+        rows.append((f"f{k}", k, *[bands[b].tolist() for b in BANDS]))
+    schema = "file string, end_offset bigint, " + ", ".join(f"{b} array<float>" for b in BANDS)
+    df = spark.createDataFrame(rows, schema)
+    a = {r["file"]: r for r in score_patches(df, model, ["file", "end_offset"]).collect()}
+    b = {r["file"]: r for r in score_patches_with_loader(df, NumpySoftmaxLoader(path), ["file", "end_offset"]).collect()}
+    for f in a:
+        assert list(a[f]["prediction"]) == list(b[f]["prediction"])
+        np.testing.assert_allclose(np.array(a[f]["veg_prob"], dtype=float), np.array(b[f]["veg_prob"], dtype=float), rtol=1e-6)
