@@ -266,7 +266,9 @@ def predict_export_shards(spark: SparkSession, root: str, out_root: str | None =
     check_shard_keys(_records(spark, root))
     decoded = decode_once(_records(spark, root), n)
     preds, quarantine = predictions_of(None, model, n, decoded)
-    stored = materialize(preds, f"{out_root}/_tables/predictions")
+    # patch-sized rows are kept in a checkpoint (row format) for reuse; the Parquet copy is the job's output table
+    stored = preds.checkpoint(eager=True)
+    stored.write.mode("overwrite").parquet(f"{out_root}/_tables/predictions")
     quarantine.write.mode("overwrite").parquet(f"{out_root}/_tables/quarantine")
     write_prediction_files(P.encode_predictions(stored), out_root).write.mode("overwrite").parquet(
         f"{out_root}/_tables/files")

@@ -18,6 +18,14 @@ from terrapix.plans.maps import DEFAULT_RUN_DATE, YEARLY_RUN_DATES
 VALID_BAND_RANGE = (-2000, 16000)
 """Plausible stored band values; values outside it (other than fill) are quarantined."""
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def _midnight_utc_micros(d: dt.date) -> int:
+    """Microseconds since the epoch at 00:00 UTC of ``d``, independent of the session time zone."""
+    return (d - dt.date(1970, 1, 1)).days * MICROS_PER_DAY
+
+
 LATE_LAG_HOURS = 720.0
 """A scene whose first pixels arrive more than thirty days after acquisition is late."""
 
@@ -224,11 +232,11 @@ def late_scene_backfill(spark: SparkSession, root: str, run_dates=YEARLY_RUN_DAT
     scene_first = px.groupBy("scene_no").agg(F.min("ingested_at").alias("_scene_first"))
     runs = F.array(*[
         F.when((F.col("acquired_on") >= F.lit(window_start(r))) & (F.col("acquired_on") < F.lit(r))
-               & (F.col("ingested_at") >= F.lit(dt.datetime(r.year, r.month, r.day))), F.lit(r))
+               & (F.unix_micros("ingested_at") >= F.lit(_midnight_utc_micros(r))), F.lit(r))
         for r in dates])
     late = deliveries.withColumn("run_date", F.explode(F.filter(runs, lambda d: d.isNotNull())))
     late = late.join(scene_first, "scene_no")
-    whole_scene_late = F.col("_scene_first") >= F.to_timestamp(F.col("run_date"))
+    whole_scene_late = F.unix_micros("_scene_first") >= F.unix_date("run_date").cast("bigint") * F.lit(MICROS_PER_DAY)
     return late.groupBy("run_date", "tile_id").agg(
         F.count(F.lit(1)).alias("late_rows"),
         F.count_distinct(F.when(whole_scene_late, F.col("scene_no"))).alias("late_scenes"))
