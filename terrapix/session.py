@@ -7,6 +7,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+PATCH_ROWS_PER_BATCH = 256
+"""Rows per Arrow batch and per Parquet read batch.
+
+A full 256 x 256 patch row is about 1.5 MB, so Spark's defaults (10,000 and
+4,096 rows) would build multi-gigabyte batches; 256 rows keep them near
+400 MB.  Set the same two settings on cluster sessions that handle patches.
+"""
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "terrapix") -> SparkSession:
     """A local session with the settings the library expects (UTC, AQE, no UI)."""
     return (
@@ -22,6 +31,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", str(PATCH_ROWS_PER_BATCH))
+        .config("spark.sql.parquet.columnarReaderBatchSize", str(PATCH_ROWS_PER_BATCH))
         .getOrCreate()
     )
 
