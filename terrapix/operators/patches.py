@@ -225,3 +225,41 @@ def export_patches(cells: DataFrame, keys: list[str], size: int) -> DataFrame:
     schema = T.StructType(key_fields + [T.StructField(b, T.ArrayType(T.FloatType())) for b in BANDS]
                           + [T.StructField("payload", T.BinaryType())])
     return src.groupBy(*keys).applyInArrow(_scatter_export_patch(keys, size), schema)
+
+
+PREDICTION_SCHEMA = T.StructType(
+    [T.StructField("file", T.StringType()), T.StructField("end_offset", T.LongType()),
+     T.StructField("prediction", T.ArrayType(T.LongType()))]
+    + [T.StructField(n, T.ArrayType(T.FloatType())) for n in PREDICTION_ARRAYS[1:]])
+
+
+def _decode_prediction_batches(batches):
+    import numpy as np
+    import pyarrow as pa
+
+    from terrapix.functions.records import ExampleError, decode_example
+
+    for rb in batches:
+        out = {n: [] for n in PREDICTION_ARRAYS}
+        for payload, file in zip(rb.column("payload").to_pylist(), rb.column("file").to_pylist()):
+            try:
+                ex = decode_example(payload)
+                feats = [ex[f] for f in PREDICTION_FEATURES]
+            except (ExampleError, KeyError, UnicodeDecodeError) as err:
+                raise ValueError(f"{file}: not a prediction record ({err})") from err
+            kinds = [k for k, _ in feats]
+            if kinds != ["int64", "float", "float", "float"]:
+                raise ValueError(f"{file}: prediction record has feature kinds {kinds}")
+            out["prediction"].append(np.asarray(feats[0][1], dtype=np.int64))
+            for name, (_, vals) in zip(PREDICTION_ARRAYS[1:], feats[1:]):
+                out[name].append(np.asarray(vals, dtype=np.float32))
+        yield pa.RecordBatch.from_arrays(
+            [rb.column("file"), rb.column("end_offset"), pa.array(out["prediction"], pa.list_(pa.int64()))]
+            + [pa.array(out[n], pa.list_(pa.float32())) for n in PREDICTION_ARRAYS[1:]],
+            names=["file", "end_offset", *PREDICTION_ARRAYS])
+
+
+def decode_predictions(records: DataFrame) -> DataFrame:
+    """The four pixel arrays of every prediction record; a record of another shape fails the job, naming its file."""
+    ship_package(records.sparkSession)
+    return records.select("file", "end_offset", "payload").mapInArrow(_decode_prediction_batches, PREDICTION_SCHEMA)

@@ -196,3 +196,43 @@ SELECT area_id, CAST(date_trunc('month', acquired_on) AS DATE) AS month, count(*
 FROM {_inside_sql(_NDVI_POINTS, "p.scene_no, p.y, p.x, p.acquired_on, p.ndvi")}
 GROUP BY area_id, month"""
 """Monthly mean vegetation index per area, stated in plain SQL."""
+
+
+def area_change_summary(spark: SparkSession, root: str, run_dates=YEARLY_RUN_DATES) -> DataFrame:
+    """Per area and consecutive pair of yearly maps: pixels and square kilometres that changed class.
+
+    One row per (area_id, from_date, to_date, from_class, to_class) with
+    from_class different from to_class; pixels need a class in both maps.
+    """
+    from terrapix.functions.pixels import as_date
+
+    dates = sorted(as_date(d) for d in run_dates)
+    maps = yearly_land_cover(spark, root, dates).where(F.col("prediction").isNotNull()).select(
+        "run_date", "y", "x", "prediction")
+    roles = []
+    for a, b in zip(dates, dates[1:]):
+        roles.append(F.when(F.col("run_date") == F.lit(a), F.struct(F.lit(a).alias("f"), F.lit(b).alias("t"), F.lit(0).alias("role"))))
+        roles.append(F.when(F.col("run_date") == F.lit(b), F.struct(F.lit(a).alias("f"), F.lit(b).alias("t"), F.lit(1).alias("role"))))
+    e = maps.select("y", "x", "prediction", F.explode(F.filter(F.array(*roles), lambda s: s.isNotNull())).alias("r"))
+    pairs = e.groupBy(F.col("r.f").alias("from_date"), F.col("r.t").alias("to_date"), "y", "x").agg(
+        F.max(F.when(F.col("r.role") == 0, F.col("prediction"))).alias("from_class"),
+        F.max(F.when(F.col("r.role") == 1, F.col("prediction"))).alias("to_class"))
+    changed = pairs.where(F.col("from_class").isNotNull() & F.col("to_class").isNotNull()
+                          & (F.col("from_class") != F.col("to_class")))
+    inside = pixels_in_areas(changed, _areas(spark, root))
+    return inside.groupBy("area_id", "from_date", "to_date", "from_class", "to_class").agg(
+        F.count(F.lit(1)).alias("pixels"), F.sum(pixel_area_km2(F.col("lat"))).alias("area_km2"))
+
+
+_CHANGED_POINTS = f"""(SELECT a.run_date AS from_date, b.run_date AS to_date, a.y, a.x, a.prediction AS from_class,
+        b.prediction AS to_class, 31.25 + (a.x + 0.5) / 4096 AS lon, -17.5 - (a.y + 0.5) / 4096 AS lat
+   FROM ({_YEARLY}) a JOIN ({_YEARLY}) b
+     ON a.y = b.y AND a.x = b.x AND b.run_date = CAST(a.run_date + INTERVAL 1 YEAR AS DATE)
+   WHERE a.prediction IS NOT NULL AND b.prediction IS NOT NULL AND a.prediction <> b.prediction)"""
+
+AREA_CHANGE_SUMMARY_SQL = f"""
+SELECT area_id, from_date, to_date, from_class, to_class, count(*) AS pixels,
+       sum((111.31949 / 4096) * (111.31949 / 4096) * cos(radians(lat))) AS area_km2
+FROM {_inside_sql(_CHANGED_POINTS, "p.from_date, p.to_date, p.y, p.x, p.from_class, p.to_class, p.lat")}
+GROUP BY area_id, from_date, to_date, from_class, to_class"""
+"""Changed pixels and area per area of interest and consecutive yearly maps, stated in plain SQL."""

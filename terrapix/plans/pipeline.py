@@ -23,7 +23,7 @@ from terrapix.plans import grid as GP
 from terrapix.plans.bucket import ASSET_PREFIX
 from terrapix.plans.maps import DEFAULT_RUN_DATE
 from terrapix.plans.records import (
-    DEFAULT_FILE_CAP, check_shard_keys, decode_once, materialize, predictions_of, records_with_run_length, run_completeness, with_ordinals,
+    DEFAULT_FILE_CAP, check_shard_keys, decode_once, read_prediction_files, materialize, predictions_of, records_with_run_length, run_completeness, with_ordinals,
     write_prediction_files,
 )
 from terrapix.session import scratch_folder
@@ -272,7 +272,9 @@ def land_cover_workflow(spark: SparkSession, root: str, out_root: str | None = N
     check_shard_keys(stored)
     write_prediction_files(P.encode_predictions(stored), out_root).write.mode("overwrite").parquet(
         f"{out_root}/_tables/prediction-files-{r.isoformat()}")
+    # publication reads what the prediction stage wrote, as a separate service would
+    written = read_prediction_files(spark, out_root).withColumn("shard_key", keys.shard_key("file"))
     status = runs.withColumn("complete", F.lit(True))
-    rows = publishable_pixels(stored, status, read_table(spark, root, "tiles"))
+    rows = publishable_pixels(written, status, read_table(spark, root, "tiles"))
     published = publish_table(rows, f"{out_root}/published")
     return published.where(F.col("time_start") == F.lit(r)).drop("asset_id")

@@ -10,7 +10,7 @@ from terrapix.functions.model import LinearModel, load_model
 from terrapix.operators import patches as P
 from terrapix.operators.inference import score_patches_with_loader
 from terrapix.session import checkpoint_root, scratch_folder
-from terrapix.sources.recordfiles import write_record_files
+from terrapix.sources.recordfiles import read_record_files, write_record_files
 from terrapix.sources.tables import BANDS, read_table
 
 DEFAULT_PATCH_LENGTH = 128
@@ -315,3 +315,38 @@ SELECT run_id, k AS patch_ordinal,
        'image_' || printf('%05d', k // greatest(1, 100000000 // (24 * patch_width * patch_height))) || '.tfrecord.gz' AS file_name
 FROM (SELECT *, unnest(range(0, total_patches)) AS k FROM export_runs)"""
 """File number of every patch under the default byte cap, stated in plain SQL."""
+
+
+def read_prediction_files(spark: SparkSession, out_root: str) -> DataFrame:
+    """Prediction records scanned back from <run folder>/predict/*.tfrecord below ``out_root``.
+
+    ``file`` is relative to ``out_root``; records keep their order in the file.
+    """
+    scanned = read_record_files(spark, out_root.replace("file:", ""), "*.tfrecord", under="/predict/")
+    return P.decode_predictions(scanned)
+
+
+def prediction_file_check(spark: SparkSession, root: str, out_root: str | None = None,
+                          n: int = DEFAULT_PATCH_LENGTH) -> DataFrame:
+    """Write the prediction files of every export, scan them back and compare them with the predictions.
+
+    One row per prediction file: run_folder, shard_key, records read back,
+    records that equal the stored prediction at the same position, and ok
+    when every record matches and none is missing.
+    """
+    out_root = out_root or scratch_folder(spark, "prediction-check")
+    stored = predict_export_shards(spark, root, out_root, n)
+    expected = stored.withColumn("run_folder", keys.run_folder("file")).withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("run_folder", "shard_key").orderBy("end_offset")))
+    back = read_prediction_files(spark, out_root).withColumn("run_folder", keys.run_folder("file")) \
+        .withColumn("shard_key", keys.shard_key("file")) \
+        .withColumn("_pos", F.row_number().over(Window.partitionBy("run_folder", "shard_key").orderBy("end_offset")))
+    same = F.lit(True)
+    for a in P.PREDICTION_ARRAYS:
+        same = same & F.coalesce(F.col(f"e.{a}") == F.col(f"b.{a}"), F.lit(False))
+    j = expected.alias("e").join(back.alias("b"), ["run_folder", "shard_key", "_pos"], "full_outer")
+    per_file = j.groupBy("run_folder", "shard_key").agg(
+        F.count(F.col("b.file")).alias("records"), F.count_if(same).alias("matching"),
+        F.count(F.col("e.file")).alias("_expected"))
+    return per_file.select("run_folder", "shard_key", "records", "matching",
+                           ((F.col("matching") == F.col("records")) & (F.col("records") == F.col("_expected"))).alias("ok"))

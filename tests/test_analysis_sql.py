@@ -19,3 +19,15 @@ CASES = [
 def test_analyses_match_sql(spark, module, name, sql):
     root = data_dir("odd")
     assert_same(getattr(module, name)(spark, root), duck(root), sql)
+
+
+def test_area_change_summary_matches_sql(spark):
+    root = data_dir("sf0.01")
+    assert_same(areas.area_change_summary(spark, root), duck(root), areas.AREA_CHANGE_SUMMARY_SQL)
+
+
+def test_prediction_files_read_back_equal_predictions(spark):
+    from terrapix.plans.records import prediction_file_check
+
+    rows = prediction_file_check(spark, data_dir("odd")).collect()
+    assert rows and all(r["ok"] for r in rows)
