@@ -2,9 +2,10 @@
 
 A patch record's payload is an Example message with one float list per band.
 Decoding and encoding run in Arrow batches on the executors (one Python call
-per batch, NumPy inside); scoring runs in the JVM with array functions, so a
-patch never leaves its partition and no shuffle is needed between decoding
-and writing.
+per batch, NumPy inside), so a patch never leaves its partition and no
+shuffle is needed between decoding and writing.  Jobs score patches per
+Arrow batch with NumPy (``operators.inference``); ``score_patches`` states
+the same scoring with Spark's array functions and serves as a cross-check.
 """
 
 from __future__ import annotations
