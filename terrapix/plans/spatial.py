@@ -22,8 +22,10 @@ def _pixel_id(y, x):
 
 def water_body_components(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Water pixels grouped into edge-connected bodies, each named by its least (y, x)."""
+    checkpoint_root(spark)
     m = land_cover_map(spark, root, run_date).where(F.col("prediction") == WATER).select("y", "x")
-    w = m.withColumn("id", _pixel_id(F.col("y"), F.col("x")))
+    # the water pixels are used three times below; keep them once instead of recomputing the map
+    w = m.withColumn("id", _pixel_id(F.col("y"), F.col("x"))).checkpoint(eager=True)
     right = w.select(F.col("id").alias("u"), _pixel_id(F.col("y"), F.col("x") + 1).alias("v"))
     down = w.select(F.col("id").alias("u"), _pixel_id(F.col("y") + 1, F.col("x")).alias("v"))
     ids = w.select(F.col("id").alias("v"))
