@@ -77,12 +77,16 @@ def area_blocks(areas: DataFrame, grid: PixelGrid = DEFAULT_GRID, block: int = B
     """
     lo_lon, hi_lon, lo_lat, hi_lat = ring_bbox(F.col("ring"))
     valid = areas.where(ring_is_area(F.col("ring"))).select(
-        "area_id", "ring",
-        F.floor(grid.x_of(lo_lon) / block).alias("_bx0"), F.floor(grid.x_of(hi_lon) / block).alias("_bx1"),
-        F.floor(grid.y_of(hi_lat) / block).alias("_by0"), F.floor(grid.y_of(lo_lat) / block).alias("_by1"))
+        "area_id", "ring", lo_lon.alias("_lo_lon"), hi_lon.alias("_hi_lon"), lo_lat.alias("_lo_lat"),
+        hi_lat.alias("_hi_lat"))
+    valid = valid.select(
+        "*", F.floor(grid.x_of(F.col("_lo_lon")) / block).alias("_bx0"),
+        F.floor(grid.x_of(F.col("_hi_lon")) / block).alias("_bx1"),
+        F.floor(grid.y_of(F.col("_hi_lat")) / block).alias("_by0"),
+        F.floor(grid.y_of(F.col("_lo_lat")) / block).alias("_by1"))
     return (valid.withColumn("by", F.explode(F.sequence("_by0", "_by1")))
             .withColumn("bx", F.explode(F.sequence("_bx0", "_bx1")))
-            .select("area_id", "ring", "by", "bx"))
+            .select("area_id", "ring", "by", "bx", "_lo_lon", "_hi_lon", "_lo_lat", "_hi_lat"))
 
 
 def pixels_in_areas(points: DataFrame, areas: DataFrame, grid: PixelGrid = DEFAULT_GRID,
@@ -95,6 +99,8 @@ def pixels_in_areas(points: DataFrame, areas: DataFrame, grid: PixelGrid = DEFAU
     keyed = points.withColumn("by", F.floor(F.col("y") / block)).withColumn("bx", F.floor(F.col("x") / block))
     joined = keyed.join(blocks, ["by", "bx"])
     lon, lat = grid.lon(F.col("x")), grid.lat(F.col("y"))
+    in_box = F.col("lon").between(F.col("_lo_lon"), F.col("_hi_lon")) & F.col("lat").between(F.col("_lo_lat"), F.col("_hi_lat"))
+    # the bounding-box test is compiled code and discards most candidates before the edge fold
     return (joined.withColumn("lon", lon).withColumn("lat", lat)
-            .where(point_in_ring(F.col("lon"), F.col("lat"), F.col("ring")))
-            .drop("by", "bx", "ring"))
+            .where(in_box).where(point_in_ring(F.col("lon"), F.col("lat"), F.col("ring")))
+            .drop("by", "bx", "ring", "_lo_lon", "_hi_lon", "_lo_lat", "_hi_lat"))
