@@ -31,6 +31,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", str(PATCH_ROWS_PER_BATCH))
         .config("spark.sql.parquet.columnarReaderBatchSize", str(PATCH_ROWS_PER_BATCH))
         .getOrCreate()
