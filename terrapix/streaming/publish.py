@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from terrapix.functions import keys
 from terrapix.functions.model import LinearModel
 from terrapix.plans.pipeline import complete_runs, publish_table, publishable_pixels
-from terrapix.plans.records import predictions_of, records_with_run_length
+from terrapix.plans.records import decode_once, predictions_of, records_with_run_length
 from terrapix.sources.tables import SCHEMAS
 
 READY_STATE = T.StructType([
@@ -81,10 +81,11 @@ def start_incremental_publish(spark: SparkSession, listing_root: str, records: D
             return
         rec = records.withColumn("folder", keys.run_folder("file")).join(
             candidates.select("folder"), "folder", "left_semi").drop("folder")
-        status = complete_runs(rec, candidates)
+        decoded = decode_once(records_with_run_length(rec, candidates), "n")
+        status = complete_runs(rec, candidates, decoded)
         status.write.mode("overwrite").parquet(f"{out_root}/_state/runs/batch={batch_id}")
         status = s.read.parquet(f"{out_root}/_state/runs/batch={batch_id}")
-        preds, _ = predictions_of(records_with_run_length(rec, candidates), model, "n")
+        preds, _ = predictions_of(None, model, "n", decoded)
         publish_table(publishable_pixels(preds, status, tiles), f"{out_root}/published")
 
     writer = ready.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
