@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from terrapix.functions.records import decode_example, maybe_gunzip, split_records
+from terrapix.functions.records import decode_example, split_records
 from terrapix.operators.components import connected_components
 from terrapix.plans import maps, pipeline, records
 from terrapix.session import scratch_folder
