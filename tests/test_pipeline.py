@@ -111,3 +111,19 @@ def test_connected_components_match_search(spark, seed):
     want = _bfs_components(nodes, edges)
     for n in nodes:
         assert got.get(n, n) == want[n]
+
+
+def test_export_arrays_equal_tiled_composite(spark):
+    import numpy as np
+
+    from terrapix.plans import grid
+
+    root = data_dir("odd")
+    exported = {(r["tile_id"], r["patch_index"]): r for r in pipeline.export_composite_shards(
+        spark, root, out_root=scratch_folder(spark, "test-export-arrays"), pw=16, ph=8).collect()}
+    tiled = {(r["tile_id"], r["patch_index"]): r for r in grid.patch_tile(spark, root, pw=16, ph=8).collect()}
+    assert set(exported) == set(tiled)
+    for k, t in tiled.items():
+        for b in ["B2", "B5", "B7"]:
+            want = np.array([0.0 if v is None else v for v in t[b]], dtype=np.float32)
+            np.testing.assert_array_equal(np.array(exported[k][b], dtype=np.float32), want)
