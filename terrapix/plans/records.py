@@ -109,9 +109,18 @@ def shard_assign(spark: SparkSession, root: str, cap: int = DEFAULT_FILE_CAP) ->
     return shard_assignments(read_table(spark, root, "export_runs"), cap)
 
 
-def patch_decode(spark: SparkSession, root: str, n: int = DEFAULT_PATCH_LENGTH) -> DataFrame:
-    """The six float32 band arrays of every good record."""
-    return P.good_patches(P.decode_patches(_records(spark, root), n))
+def patch_decode(spark: SparkSession, root: str, n: int = DEFAULT_PATCH_LENGTH,
+                 quarantine_to: str | None = None) -> DataFrame:
+    """The six float32 band arrays of every good record.
+
+    With ``quarantine_to`` the records are decoded once and the bad ones are
+    written there as a table of file, end_offset and reason.
+    """
+    if quarantine_to is None:
+        return P.good_patches(P.decode_patches(_records(spark, root), n))
+    decoded = decode_once(_records(spark, root), n)
+    P.quarantined_records(decoded).write.mode("overwrite").parquet(quarantine_to)
+    return P.good_patches(decoded)
 
 
 def patch_quarantine(spark: SparkSession, root: str, n: int = DEFAULT_PATCH_LENGTH) -> DataFrame:

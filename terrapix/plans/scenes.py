@@ -143,10 +143,14 @@ def quarantine_reasons(pixels: DataFrame, tiles: DataFrame, catalog: DataFrame,
             .distinct())
 
 
-def pixel_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Deliveries that fail validation, one row per (obs_id, reason)."""
-    return quarantine_reasons(read_table(spark, root, "scene_pixels"), read_table(spark, root, "tiles"),
-                              read_table(spark, root, "scene_catalog"))
+def pixel_quarantine(spark: SparkSession, root: str, write_to: str | None = None) -> DataFrame:
+    """Deliveries that fail validation, one row per (obs_id, reason); written as a table to ``write_to`` if given."""
+    reasons = quarantine_reasons(read_table(spark, root, "scene_pixels"), read_table(spark, root, "tiles"),
+                                 read_table(spark, root, "scene_catalog"))
+    if write_to is None:
+        return reasons
+    reasons.write.mode("overwrite").parquet(write_to)
+    return spark.read.parquet(write_to)
 
 
 def scene_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
