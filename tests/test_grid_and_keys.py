@@ -83,3 +83,21 @@ def test_shard_key_clash_names_both_files(spark):
     with pytest.raises(Exception, match="x_00001"):
         check_shard_keys(df)
     check_shard_keys(df.where(~F.col("file").contains("x_")))
+
+
+def test_shard_assign_small_cap_gives_one_patch_per_file(spark):
+    runs = read_table(spark, data_dir("odd"), "export_runs")
+    rows = records.shard_assignments(runs, cap=10).collect()
+    assert rows and all(r["shard_no"] == r["patch_ordinal"] for r in rows)
+    assert all(r["file_name"] == f"image_{r['shard_no']:05d}.tfrecord.gz" for r in rows)
+    big = records.shard_assignments(runs, cap=3 * 24 * 128).collect()
+    assert all(r["shard_no"] == r["patch_ordinal"] // 3 for r in big)
+
+
+def test_scene_scan_date_range(spark):
+    from terrapix.plans import scenes
+
+    root = data_dir("odd")
+    a = scenes.scene_scan(spark, root, "2023-01-01", "2024-01-01").count()
+    b = scenes.trailing_date_filter(spark, root, "2024-01-01").count()
+    assert a == b > 0
