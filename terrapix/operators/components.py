@@ -37,21 +37,23 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node points at one root only and no root points at another node."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("v", F.lit(0), F.lit(1)))
+    per_node = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return per_node.where("up > 1 OR (up = 1 AND down = 1)").isEmpty()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node in ``edges`` (columns u, v of long ids); root is the smallest id.
 
     Nodes without edges are not in the output; callers add them as their own roots.
     """
     checkpoint_root(edges.sparkSession)
-    e = _cut(edges.select(F.col("u").cast("long"), F.col("v").cast("long")).where(F.col("u") != F.col("v")).distinct())
-    for _ in range(max_rounds):
+    u, v = F.col("u").cast("long"), F.col("v").cast("long")
+    e = _cut(edges.where(u != v).select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).distinct())
+    while not _all_stars(e):
         e = _cut(_small_star(_large_star(e)))
-        # converged when every edge points at a root: no parent is itself a child
-        children = e.select(F.col("u").alias("p"))
-        if e.select(F.col("v").alias("p")).join(children, "p", "left_semi").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    roots = e.select(F.col("u").alias("node"), F.col("v").alias("root"))
-    tops = e.select(F.col("v").alias("node")).distinct().withColumn("root", F.col("node"))
-    return roots.union(tops.join(roots.select("node"), "node", "left_anti"))
+    return e.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
+        e.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
