@@ -1,13 +1,13 @@
 """Removal of passages that repeat across documents.
 
 Documents are dealt into shards of a few megabytes.  Every 13-word window
-contains an anchor, the four-word phrase with its smallest hash, so documents
+contains an anchor, the six-word phrase with its smallest hash, so documents
 that share a window share its anchor.
 
 1. Anchors that occur in more than one document are confirmed from counts over
    the whole corpus and sent to the shards that hold them.
-2. Each shard compiles its anchors into an Aho-Corasick automaton over words
-   and streams its documents through it; windows around an occurrence are
+2. Each shard compiles its anchors into an Aho-Corasick automaton and
+   streams its documents through it; windows around an occurrence are
    candidates.
 3. Candidates are compared across shards; each shard learns in which document
    a window occurs first and removes the later occurrences.
@@ -17,18 +17,20 @@ A phrase travels once per shard, however many documents of the shard hold it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrapix.functions.shipping import ship_package
 from terrapix.llm.tables import read_text_table
 
 WINDOW_WORDS = 13
-ANCHOR_WORDS = 4
-SHARD_BYTES = 4 << 20
+ANCHOR_WORDS = 6
+WORD_LETTERS = 3
+"""Letters of 6 bits that stand for a word in the automata; few different letters keep their nodes small."""
 
-SEEN = "shard bigint, phrase bigint, low bigint, high bigint"
-"""A phrase of a shard with the smallest and largest ``doc_id`` that hold it there."""
+SHARD_BYTES = 4 << 20
+SEEN = "shard bigint, phrase bigint, low bigint, spread bigint"
+"""A phrase of a shard, the smallest ``doc_id`` that holds it there, and how far the largest lies above (mostly 0)."""
 
 
 def _shard(table):
@@ -60,7 +62,7 @@ def _seen(shard: int, phrases, doc_ids):
     distinct, first = np.unique(phrases, return_index=True)
     last = len(phrases) - 1 - np.unique(phrases[::-1], return_index=True)[1]
     return pa.table({"shard": pa.array(np.full(len(distinct), shard, np.int64)), "phrase": distinct.view(np.int64),
-                     "low": doc_ids[first], "high": doc_ids[last]})
+                     "low": doc_ids[first], "spread": doc_ids[last] - doc_ids[first]})
 
 
 def _anchors(key, documents):
@@ -88,16 +90,18 @@ def _candidates(key, documents, anchors):
     doc_ids, _, words, owners = _shard(documents)
     if len(words) < WINDOW_WORDS or not anchors.num_rows:
         return _seen(key[0].as_py(), np.empty(0, np.uint64), np.empty(0, np.int64))
-    letters = (words & np.uint64(0x7FFFFFFF)).astype(np.int64)
     short = phrase_hashes(words, ANCHOR_WORDS)
     order = np.argsort(short)
     wanted = anchors["phrase"].to_numpy().view(np.uint64)
     found = order[np.minimum(np.searchsorted(short, wanted, sorter=order), len(short) - 1)]
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-    for i in found.tolist():
-        automaton.add_word(tuple(letters[i:i + ANCHOR_WORDS].tolist()))
+    bits = np.arange(WORD_LETTERS, dtype=np.uint64) * np.uint64(6)
+    stream = (((words[:, None] >> bits) & np.uint64(63)).astype(np.uint8) + np.uint8(48)).tobytes().decode("ascii")
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for i in (WORD_LETTERS * found).tolist():
+        automaton.add_word(stream[i:i + WORD_LETTERS * ANCHOR_WORDS])
     automaton.make_automaton()
-    ends = np.fromiter((end for end, _ in automaton.iter(tuple(letters.tolist()))), np.int64)
+    ends = np.fromiter((end for end, _ in automaton.iter(stream)), np.int64) + 1
+    ends = ends[ends % WORD_LETTERS == 0] // WORD_LETTERS - 1  # an occurrence ends with a word
     windows, whole = _windows(words, owners)
     change = np.zeros(len(words) + WINDOW_WORDS + 1, np.int64)
     np.add.at(change, np.maximum(0, ends - WINDOW_WORDS + 1), 1)
@@ -151,14 +155,15 @@ def remove_repeated_phrases(docs: DataFrame, shard_bytes: int = SHARD_BYTES) ->
     dealt = docs.where("doc_id IS NOT NULL").select(
         F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"), "doc_id", "text")
 
-    def shared(seen: DataFrame) -> DataFrame:
-        """Rows of phrases that more than one document holds, with the first such document as ``low``."""
-        over_all = seen.groupBy("phrase").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
-        return seen.select("shard", "phrase", F.col("high").alias("last")).join(over_all.select("phrase", "low"), "phrase")
+    one_phrase = Window.partitionBy("phrase")  # a row per shard at most, however many documents hold the phrase
+
+    def across_shards(seen: DataFrame) -> DataFrame:
+        return seen.withColumns({"first": F.min("low").over(one_phrase), "last": F.max(F.col("low") + F.col("spread")).over(one_phrase)})
 
-    anchors = shared(dealt.groupBy("shard").applyInArrow(_anchors, SEEN)).select("shard", "phrase")
+    anchors = across_shards(dealt.groupBy("shard").applyInArrow(_anchors, SEEN)).where("first < last").select(
+        "shard", "phrase")
     candidates = dealt.groupBy("shard").cogroup(anchors.groupBy("shard")).applyInArrow(_candidates, SEEN)
-    repeats = shared(candidates).where("low < last").select("shard", "phrase", "low")
+    repeats = across_shards(candidates).where("first < low + spread").select("shard", "phrase", F.col("first").alias("low"))
     return dealt.groupBy("shard").cogroup(repeats.groupBy("shard")).applyInArrow(
         _remove_repeats, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
