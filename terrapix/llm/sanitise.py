@@ -190,8 +190,10 @@ def sanitise_documents(docs: DataFrame) -> DataFrame:
 
     clean = F.aggregate("_spans", start, cut, lambda done: F.concat(
         done["out"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.char_length("text"))))
-    joined = docs.join(spans, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
+    joined = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row")).withColumn("text", F.col("row.text")).join(
+        spans, (F.col("row.doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
+    changed = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)
+    return joined.select(F.col("row").withField("text", changed).alias("row")).select("row.*")
 
 
 def span_list(spans: Column) -> Column:

@@ -56,6 +56,8 @@ def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
         if not colon:
             raise ValueError("damaged header line")
         headers[name.lower()] = value.strip()
+    if not headers.get("warc-record-id") or not headers.get("warc-type"):
+        raise ValueError("a mandatory header is missing")
     size = headers.get("content-length", "")
     if not size.isdecimal():
         raise ValueError("no content length")
