@@ -44,7 +44,7 @@ def patch_layout(tiles: DataFrame, pw: int, ph: int, edge: str = "pad") -> DataF
         ppr, pcols = _ceil_div(F.col("width"), pw), _ceil_div(F.col("height"), ph)
     else:
         ppr, pcols = F.floor(F.col("width") / pw).cast("int"), F.floor(F.col("height") / ph).cast("int")
-    return tiles.select(*TILE_COLUMNS, ppr.alias("ppr"), pcols.alias("prows"))
+    return tiles.select(*TILE_COLUMNS, ppr.alias("ppr"), pcols.alias("prows")).where("ppr > 0 AND prows > 0")
 
 
 def patch_cells(tiles: DataFrame, pw: int, ph: int, edge: str = "pad") -> DataFrame:
@@ -93,35 +93,25 @@ def unpack(patches: DataFrame, keys: list[str], arrays: list[str]) -> DataFrame:
         *keys, "i", *[F.col(f"_e.{a}").alias(a) for a in arrays])
 
 
-MAX_TILE_SHAPES = 256
-"""Distinct tile sizes read to the driver when placing pixels in tiles; tile grids use very few."""
-
-
 def place_in_tiles(pixels: DataFrame, tiles: DataFrame) -> DataFrame:
     """Attach tile_id and local row r and column c to rows with global (y, x).
 
-    A pixel lies in tile (y div height, x div width).  For each distinct tile
-    size the candidate tile position is computed and the rows are equi-joined
-    with the (small) tile table, so no pixel grid is generated and no
-    pixel-sized table is shuffled for the join; pixels outside every tile
-    drop out.
+    A pixel lies in tile (y div height, x div width).  The position is computed
+    for each distinct tile size (tile grids use very few), and one equi-join
+    with the tile table keeps those that exist, so no pixel grid is generated;
+    pixels outside every tile drop out.
     """
-    shapes = tiles.select("width", "height").distinct().limit(MAX_TILE_SHAPES + 1).collect()
-    if len(shapes) > MAX_TILE_SHAPES:
-        raise ValueError("too many distinct tile sizes")
     t = tiles.select("tile_id", "tile_row", "tile_col", "width", "height")
-    parts = []
-    for shape in shapes:
-        w, h = int(shape["width"]), int(shape["height"])
-        cand = pixels.withColumn("tile_row", F.floor(F.col("y") / h).cast("int")) \
-                     .withColumn("tile_col", F.floor(F.col("x") / w).cast("int"))
-        sized = t.where((F.col("width") == w) & (F.col("height") == h))
-        parts.append(cand.join(sized, ["tile_row", "tile_col"]).withColumn(
-            "r", F.col("y") - F.col("tile_row") * h).withColumn("c", F.col("x") - F.col("tile_col") * w))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    sizes = [F.struct(F.lit(s["width"]).alias("width"), F.lit(s["height"]).alias("height"))
+             for s in tiles.select("width", "height").distinct().collect()]
+    if not sizes:
+        sizes = [F.struct(F.lit(1).alias("width"), F.lit(1).alias("height"))]
+    sized = pixels.withColumn("_size", F.explode(F.array(*sizes))).select(
+        *pixels.columns, F.col("_size.width").alias("width"), F.col("_size.height").alias("height"))
+    placed = sized.withColumns({"tile_row": F.floor(F.col("y") / F.col("height")).cast("int"),
+                                "tile_col": F.floor(F.col("x") / F.col("width")).cast("int")})
+    return placed.join(t, ["tile_row", "tile_col", "width", "height"]).withColumns({
+        "r": F.col("y") - F.col("tile_row") * F.col("height"), "c": F.col("x") - F.col("tile_col") * F.col("width")})
 
 
 def patch_position(pw: int, ph: int) -> tuple[Column, Column]:

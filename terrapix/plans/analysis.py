@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from terrapix.functions.geometry import DEFAULT_GRID
 from terrapix.functions.model import load_model
-from terrapix.functions.pixels import as_date
+from terrapix.functions.pixels import as_date, usable_flag
+from terrapix.operators.catalog import current_catalog
 from terrapix.operators.classify import classify
 from terrapix.operators.composite import recurring_composite
+from terrapix.operators.deliveries import current_deliveries
 from terrapix.plans.maps import (
     DEFAULT_RUN_DATE, LAND_COVER_MAP_SQL as _MAP_2024, YEARLY_LAND_COVER_SQL as _YEARLY, YEARLY_RUN_DATES,
     _classified_sql, land_cover_map, recurring_composite_sql, yearly_land_cover,
 )
-from terrapix.sources.tables import CLASSES, PROB_COLUMNS, read_table
+from terrapix.sources.tables import BANDS, CLASSES, PROB_COLUMNS, read_table
 
 LABEL_CODES = {"bare": 0, "bare soil": 0, "vegetation": 1, "veg": 1, "water": 2}
 """Ground-truth label spellings and the class index each one means."""
@@ -152,3 +154,67 @@ c AS (SELECT point_id, x, y, CASE lab WHEN 'bare' THEN 0 WHEN 'bare soil' THEN 0
 SELECT CAST(c.label_class AS BIGINT) AS label_class, m.prediction AS predicted_class, count(*) AS points
 FROM c JOIN m ON m.y = c.y AND m.x = c.x WHERE c.label_class IS NOT NULL GROUP BY ALL"""
 """Confusion matrix of the 2024 map against ground points, stated in plain SQL."""
+
+
+def map_overviews(spark: SparkSession, root: str, levels: int = 6) -> DataFrame:
+    """Coarser levels of every yearly map: a cell of level L covers 2^L x 2^L pixels.
+
+    The class of a cell is the most frequent one among its pixels (the lowest
+    on ties).  Pixels are summed into 2 x 2 cells first; all levels add those up.
+    """
+    maps = yearly_land_cover(spark, root)
+    classes = [F.count_if(F.col("prediction") == k).alias(f"n{k}") for k in range(len(PROB_COLUMNS))]
+    known = F.col("prediction").isNotNull()
+    small = maps.groupBy("run_date", F.shiftright("y", 1).alias("y"), F.shiftright("x", 1).alias("x")).agg(
+        F.count(F.lit(1)).alias("pixels"), *classes, *[F.sum(F.when(known, F.col(p))).alias(p) for p in PROB_COLUMNS])
+    level = F.explode(F.sequence(F.lit(1), F.lit(levels))).alias("level")
+    counts = [f"n{k}" for k in range(len(PROB_COLUMNS))]
+    cells = small.select("*", level).groupBy(
+        "run_date", "level", F.expr("shiftright(y, level - 1)").alias("cell_y"),
+        F.expr("shiftright(x, level - 1)").alias("cell_x")).agg(*[F.sum(c).alias(c) for c in ("pixels", *counts, *PROB_COLUMNS)])
+    classified = sum((F.col(c) for c in counts[1:]), F.col(counts[0]))
+    ranked = F.array(*counts)
+    return cells.withColumn("classified", classified).select(
+        "run_date", "level", "cell_y", "cell_x", "pixels", "classified",
+        F.when(F.col("classified") > 0, F.array_position(ranked, F.array_max(ranked)) - 1).alias("prediction"),
+        *[F.try_divide(F.col(p), F.col("classified")).alias(p) for p in PROB_COLUMNS])
+
+
+def sensor_agreement(spark: SparkSession, root: str, gap: int = 3) -> DataFrame:
+    """Per pair of sensors and band: how their reflectance compares where both saw a pixel within ``gap`` days.
+
+    Observations meet through time steps of ``gap`` days, so a long series is
+    never paired with itself as a whole.
+    """
+    sensors = current_catalog(read_table(spark, root, "scene_catalog")).select("scene_no", "sensor")
+    seen = current_deliveries(read_table(spark, root, "scene_pixels"), by_pixel=False).where(usable_flag("pixel_qa")).join(
+        sensors, "scene_no")
+    step = F.floor(F.unix_date("acquired_on") / max(gap, 1))
+    a = seen.select("y", "x", step.alias("step"), F.col("acquired_on").alias("on_a"), F.col("sensor").alias("sensor_a"),
+                    *[F.col(b).cast("double").alias(f"a_{b}") for b in BANDS])
+    b = seen.select("y", "x", F.explode(F.array(step - 1, step, step + 1)).alias("step"), F.col("acquired_on").alias("on_b"),
+                    F.col("sensor").alias("sensor_b"), *[F.col(b).cast("double").alias(f"b_{b}") for b in BANDS])
+    pairs = a.join(b, ["y", "x", "step"]).where(
+        (F.col("sensor_a") < F.col("sensor_b")) & (F.abs(F.date_diff("on_a", "on_b")) <= gap))
+    values = F.explode(F.array(*[F.struct(F.lit(b).alias("band"), F.col(f"a_{b}").alias("a"), F.col(f"b_{b}").alias("b"))
+                                 for b in BANDS])).alias("v")
+    return pairs.select("sensor_a", "sensor_b", values).where("v.a IS NOT NULL AND v.b IS NOT NULL").groupBy(
+        "sensor_a", "sensor_b", F.col("v.band").alias("band")).agg(
+        F.count(F.lit(1)).alias("pairs"), (F.avg(F.col("v.b") - F.col("v.a")) / 1e4).alias("mean_difference"),
+        F.regr_slope("v.b", "v.a").alias("slope"), (F.regr_intercept("v.b", "v.a") / 1e4).alias("intercept"))
+
+
+SENSOR_AGREEMENT_SQL = """
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY scene_no, y, x
+                                   ORDER BY ingested_at DESC, obs_id DESC) AS rn FROM scene_pixels) WHERE rn = 1 AND pixel_qa & 41 = 0),
+cat AS (SELECT scene_no, arg_max(sensor, (processing_version, processed_at)) AS sensor FROM scene_catalog GROUP BY scene_no),
+seen AS (SELECT y, x, acquired_on, sensor, unnest([
+           {'band': 'B2', 'v': B2}, {'band': 'B3', 'v': B3}, {'band': 'B4', 'v': B4},
+           {'band': 'B5', 'v': B5}, {'band': 'B6', 'v': B6}, {'band': 'B7', 'v': B7}]) AS o FROM cur JOIN cat USING (scene_no))
+SELECT a.sensor AS sensor_a, b.sensor AS sensor_b, a.o.band AS band, count(*) AS pairs,
+       avg(b.o.v - a.o.v) / 1e4 AS mean_difference, regr_slope(b.o.v, a.o.v) AS slope,
+       regr_intercept(b.o.v, a.o.v) / 1e4 AS intercept
+FROM seen a JOIN seen b ON a.y = b.y AND a.x = b.x AND a.sensor < b.sensor AND a.o.band = b.o.band
+                       AND abs(a.acquired_on - b.acquired_on) <= 3
+WHERE a.o.v IS NOT NULL AND b.o.v IS NOT NULL GROUP BY ALL"""
+"""Agreement of sensors within three days, stated in plain SQL."""

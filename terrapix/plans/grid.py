@@ -96,8 +96,9 @@ def enforce_pixel_budget(budgets: DataFrame) -> DataFrame:
 
 
 def pixel_budget(spark: SparkSession, root: str, limit: int = PIXEL_LIMIT) -> DataFrame:
-    """Per export run date: tiles, pixels and whether the raster stays within the pixel limit."""
-    return pixel_budgets(read_table(spark, root, "export_runs"), read_table(spark, root, "tiles"), limit)
+    """Per export run date: tiles and pixels of the raster; fails when one exceeds the pixel limit."""
+    return enforce_pixel_budget(
+        pixel_budgets(read_table(spark, root, "export_runs"), read_table(spark, root, "tiles"), limit))
 
 
 def georeference(runs: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def georeference(runs: DataFrame, tiles: DataFrame) -> DataFrame:
     t = tiles.select("tile_id", "tile_row", "tile_col", "width", "height")
     r = runs.select("run_id", "tile_id", "affine", "patch_width", "patch_height", "patches_per_row", "total_patches") \
             .join(t, "tile_id", "left")
-    k = r.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("total_patches") - 1)).alias("patch_ordinal"))
+    k = r.where("total_patches > 0").select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("total_patches") - 1)).alias("patch_ordinal"))
     k = k.repartition("run_id", "patch_ordinal")
     px = k.select("*", F.explode(F.sequence(F.lit(0), F.col("patch_width") * F.col("patch_height") - 1)).alias("pixel_index"))
     row = (F.floor(F.col("patch_ordinal") / F.col("patches_per_row")) * F.col("patch_height")

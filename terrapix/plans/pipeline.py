@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,23 @@ PUBLISHED_COLUMNS = ["asset_id", "time_start", "tile_id", "y", "x", "lon", "lat"
 
 # ---- export --------------------------------------------------------------------------------
 
+def _refuse_leftovers(spark: SparkSession, out_root: str, run_date, sidecars: DataFrame, per_file: int) -> None:
+    """Stop before an export that would leave record files of an earlier one beside its own."""
+    try:
+        found = spark.read.format("binaryFile").option("pathGlobFilter", "image_*.tfrecord.gz").option(
+            "recursiveFileLookup", "true").load(out_root).select("path")
+    except AnalysisException:  # a new folder
+        return
+    run = f"/([^/]+)/{run_date.isoformat()}/download/image_([0-9]+)"
+    old = found.where(F.col("path").rlike(run)).select(
+        "path", F.regexp_extract("path", run, 1).alias("tile_id"), F.regexp_extract("path", run, 2).cast("long").alias("no"))
+    left = old.join(sidecars, "tile_id", "left").where(
+        F.col("total_patches").isNull() | (F.col("no") * per_file >= F.col("total_patches"))).orderBy("path").first()
+    if left:
+        raise ValueError(f"an earlier export left files that this one would not replace, such as {left['path']}; "
+                         "export to a fresh folder")
+
+
 def export_run(spark: SparkSession, root: str, out_root: str, run_date=DEFAULT_RUN_DATE,
                pw: int = GP.EXPORT_PATCH[0], ph: int = GP.EXPORT_PATCH[1], cap: int = DEFAULT_FILE_CAP,
                limit: int = GP.PIXEL_LIMIT) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -52,6 +70,7 @@ def export_run(spark: SparkSession, root: str, out_root: str, run_date=DEFAULT_R
     budget = GP.enforce_pixel_budget(GP.pixel_budgets(tiles.select("tile_id", F.lit(r).alias("run_date")), tiles, limit))
     budget.collect()  # one row per run date; raises before any file is written
     per_file = max(1, cap // (4 * len(BANDS) * pw * ph))
+    _refuse_leftovers(spark, out_root.rstrip("/"), r, GP.sidecars(tiles, r, pw, ph), per_file)
     composite = median_composite(read_table(spark, root, "scene_pixels"), r).select("y", "x", *BANDS)
     # observed pixels are placed in their tile by a join with the small tile table; empty cells are
     # the zeros the packing step starts from, so the full padded grid is never generated
@@ -121,7 +140,19 @@ def complete_runs(records: DataFrame, runs: DataFrame, decoded: DataFrame | None
     has_sidecar = F.col("sidecar_path").isNotNull()
     complete = has_sidecar & (F.coalesce("_good", F.lit(0)) == F.col("total_patches"))
     reason = F.when(~has_sidecar, "no_sidecar").when(~complete, "incomplete")
-    return out.withColumn("complete", complete).withColumn("reason", reason).drop("_good")
+    return out.withColumns({"complete": complete, "reason": reason, "good_patches": F.coalesce("_good", F.lit(0))}).drop("_good")
+
+
+def run_publication_report(spark: SparkSession, root: str) -> DataFrame:
+    """What publication does with each export run: published, superseded by which run, or skipped and why."""
+    runs = complete_runs(read_table(spark, root, "patch_records"), read_table(spark, root, "export_runs"))
+    winner = runs.where("complete").groupBy("tile_id", "run_date").agg(
+        F.max(F.struct("exported_at", "run_id"))["run_id"].alias("_winner"))
+    won = F.col("run_id") == F.col("_winner")
+    return runs.join(winner, ["tile_id", "run_date"], "left").select(
+        "run_id", "tile_id", "run_date", "folder", "total_patches", "good_patches",
+        F.when(~F.col("complete"), F.col("reason")).when(won, "published").otherwise("superseded").alias("status"),
+        F.when(F.col("complete") & ~won, F.col("_winner")).alias("superseded_by"))
 
 
 def asset_name(tile_id, folder) -> F.Column:
@@ -170,7 +201,7 @@ def publish_table(rows: DataFrame, table: str) -> DataFrame:
     """Write published rows partitioned by time_start (and tile), replacing only partitions written."""
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("time_start", "tile_id").parquet(table))
-    return rows.sparkSession.read.parquet(table).select(*PUBLISHED_COLUMNS)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table).select(*PUBLISHED_COLUMNS)
 
 
 def publish(spark: SparkSession, records: DataFrame, runs: DataFrame, tiles: DataFrame, model: LinearModel,
@@ -207,8 +238,7 @@ def publish_raster(spark: SparkSession, root: str, out_root: str | None = None,
     table = f"{out_root}/published"
     publish(spark, records, runs, tiles, model, table, f"{out_root}/_reports/all")
     again = runs.where(F.col("run_date") == F.lit(as_date(republish)))
-    return publish(spark, records, again, tiles, model, table, f"{out_root}/_reports/again").sparkSession.read \
-        .parquet(table).select(*PUBLISHED_COLUMNS)
+    return publish(spark, records, again, tiles, model, table, f"{out_root}/_reports/again")
 
 
 def export_patch_pixels(spark: SparkSession, root: str) -> DataFrame:
@@ -260,21 +290,21 @@ def land_cover_workflow(spark: SparkSession, root: str, out_root: str | None = N
         F.concat_ws("/", "tile_id", F.lit(r.isoformat()), F.lit("download"), F.lit(SIDECAR_NAME)).alias("sidecar_path"),
         "affine", "patch_width", "patch_height", "patches_per_row", "total_patches",
         F.current_timestamp().alias("exported_at"))
-    records = read_record_files(spark, out_root, "*.tfrecord.gz")
+    records = read_record_files(spark, out_root, "*.tfrecord.gz", under=f"/{r.isoformat()}/download/")
     records = records.checkpoint(eager=True)
     counts = records.withColumn("folder", keys.run_folder("file")).groupBy("folder").agg(F.count(F.lit(1)).alias("_n"))
     short = runs.join(counts, "folder", "left").where(F.coalesce("_n", F.lit(0)) != F.col("total_patches")) \
-                .select("folder").limit(20).collect()
+                .select("folder").collect()
     if short:
         raise RuntimeError("record count differs from the sidecar for runs: " + ", ".join(x["folder"] for x in short))
     rec = records_with_run_length(records, runs.withColumn("run_id", F.lit(None).cast("bigint")))
-    preds, _ = predictions_of(rec, model, "n")
+    preds, _ = predictions_of(rec, model, "n", zero_is_missing=True)
     stored = preds.checkpoint(eager=True)
     check_shard_keys(stored)
     write_prediction_files(P.encode_predictions(stored), out_root).write.mode("overwrite").parquet(
         f"{out_root}/_tables/prediction-files-{r.isoformat()}")
     # publication reads what the prediction stage wrote, as a separate service would
-    written = read_prediction_files(spark, out_root).withColumn("shard_key", keys.shard_key("file"))
+    written = read_prediction_files(spark, out_root, f"/{r.isoformat()}/predict/").withColumn("shard_key", keys.shard_key("file"))
     status = runs.withColumn("complete", F.lit(True))
     rows = publishable_pixels(written, status, read_table(spark, root, "tiles"))
     published = publish_table(rows, f"{out_root}/published")

@@ -39,13 +39,13 @@ def record_key(spark: SparkSession, root: str) -> DataFrame:
 def with_ordinals(records: DataFrame) -> DataFrame:
     """Add run_folder, shard_key and ordinal: the record's position within its export run.
 
-    Records are ordered by shard number, then end_offset.  Positions are the
+    Records are ordered by shard number, then end_offset; keys without digits come first.  Positions are the
     count of records in earlier shards of the run (a running sum over one row
     per shard) plus the rank within the shard, so no task ever has to hold a
     whole run, however large.
     """
     rec = records.withColumn("run_folder", keys.run_folder("file")).withColumn("shard_key", keys.shard_key("file")) \
-                 .withColumn("_shard_no", keys.shard_number("shard_key"))
+                 .withColumn("_shard_no", F.coalesce(keys.shard_number("shard_key"), F.lit(-1)))
     per_shard = rec.groupBy("run_folder", "_shard_no").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("run_folder").orderBy(F.col("_shard_no").asc_nulls_first()) \
                    .rowsBetween(Window.unboundedPreceding, -1)
@@ -97,7 +97,7 @@ def shard_assignments(runs: DataFrame, cap: int = DEFAULT_FILE_CAP) -> DataFrame
     """Every patch ordinal of every run with its file number under the byte cap."""
     record_bytes = F.lit(4 * len(BANDS)) * F.col("patch_width").cast("bigint") * F.col("patch_height")
     per_file = F.greatest(F.lit(1).cast("bigint"), F.floor(F.lit(cap) / record_bytes).cast("bigint"))
-    k = runs.select("run_id", per_file.alias("_m"),
+    k = runs.where("total_patches > 0").select("run_id", per_file.alias("_m"),
                     F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("total_patches") - 1)).alias("patch_ordinal"))
     shard = F.floor(F.col("patch_ordinal") / F.col("_m")).cast("bigint")
     return k.select("run_id", "patch_ordinal", shard.alias("shard_no"),
@@ -113,11 +113,10 @@ def patch_decode(spark: SparkSession, root: str, n: int = DEFAULT_PATCH_LENGTH,
                  quarantine_to: str | None = None) -> DataFrame:
     """The six float32 band arrays of every good record.
 
-    With ``quarantine_to`` the records are decoded once and the bad ones are
-    written there as a table of file, end_offset and reason.
+    The records are decoded once; the bad ones are written to ``quarantine_to``
+    (default a fresh folder) as a table of file, end_offset and reason.
     """
-    if quarantine_to is None:
-        return P.good_patches(P.decode_patches(_records(spark, root), n))
+    quarantine_to = quarantine_to or scratch_folder(spark, "record-quarantine")
     decoded = decode_once(_records(spark, root), n)
     P.quarantined_records(decoded).write.mode("overwrite").parquet(quarantine_to)
     return P.good_patches(decoded)
@@ -186,7 +185,7 @@ def export_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predictions_of(records: DataFrame, model, n: int | str = DEFAULT_PATCH_LENGTH,
-                   decoded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                   decoded: DataFrame | None = None, zero_is_missing: bool = False) -> tuple[DataFrame, DataFrame]:
     """(predictions, quarantine) for a table of patch records.
 
     Predictions carry file, end_offset, shard_key and the four pixel arrays.
@@ -199,7 +198,7 @@ def predictions_of(records: DataFrame, model, n: int | str = DEFAULT_PATCH_LENGT
     # whole-patch arrays are scored with NumPy per Arrow batch: measured about five times faster than
     # evaluating the same arithmetic element by element with Spark's array functions
     loader = LinearModelLoader(model) if isinstance(model, LinearModel) else model
-    scored = score_patches_with_loader(good, loader, ["file", "end_offset"])
+    scored = score_patches_with_loader(good, loader, ["file", "end_offset"], zero_is_missing)
     scored = scored.withColumn("shard_key", keys.shard_key("file"))
     return (scored.select("file", "end_offset", "shard_key", *P.PREDICTION_ARRAYS), P.quarantined_records(decoded))
 
@@ -237,8 +236,9 @@ def write_prediction_files(encoded: DataFrame, out_root: str) -> DataFrame:
     """
     rows = prediction_file_rows(encoded, out_root)
     written = write_record_files(rows.select("path", "end_offset", "payload"), ["end_offset"], compress=False)
-    names = rows.select("path", "run_folder", "shard_key").distinct()
-    return written.join(names, "path").select("run_folder", "shard_key", "path", "records", "bytes")
+    inside = F.substring(F.col("path"), len(out_root.rstrip("/")) + 2, 1 << 20)
+    return written.select(F.substring_index(inside, "/predict/", 1).alias("run_folder"),
+                          F.regexp_extract("path", r"/([^/]*)\.tfrecord$", 1).alias("shard_key"), "path", "records", "bytes")
 
 
 def ordered_shard_write(spark: SparkSession, root: str, out_root: str | None = None,
@@ -249,7 +249,7 @@ def ordered_shard_write(spark: SparkSession, root: str, out_root: str | None = N
     checkpoint_root(spark)
     encoded = prediction_encode(spark, root, n, version).checkpoint(eager=True)
     report = write_prediction_files(encoded, out_root)
-    return materialize(report, f"{out_root}/_reports/files")
+    return report.checkpoint(eager=True)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -325,12 +325,12 @@ FROM (SELECT *, unnest(range(0, total_patches)) AS k FROM export_runs)"""
 """File number of every patch under the default byte cap, stated in plain SQL."""
 
 
-def read_prediction_files(spark: SparkSession, out_root: str) -> DataFrame:
+def read_prediction_files(spark: SparkSession, out_root: str, under: str = "/predict/") -> DataFrame:
     """Prediction records scanned back from <run folder>/predict/*.tfrecord below ``out_root``.
 
     ``file`` is relative to ``out_root``; records keep their order in the file.
     """
-    scanned = read_record_files(spark, out_root.replace("file:", ""), "*.tfrecord", under="/predict/")
+    scanned = read_record_files(spark, out_root.replace("file:", ""), "*.tfrecord", under=under)
     return P.decode_predictions(scanned)
 
 

@@ -12,6 +12,7 @@ from terrapix.functions.pixels import (
 )
 from terrapix.operators.catalog import current_catalog
 from terrapix.operators.deliveries import current_deliveries
+from terrapix.session import scratch_folder
 from terrapix.sources.tables import BANDS, read_table, verified_scan
 from terrapix.plans.maps import DEFAULT_RUN_DATE, YEARLY_RUN_DATES
 
@@ -144,18 +145,29 @@ def quarantine_reasons(pixels: DataFrame, tiles: DataFrame, catalog: DataFrame,
 
 
 def pixel_quarantine(spark: SparkSession, root: str, write_to: str | None = None) -> DataFrame:
-    """Deliveries that fail validation, one row per (obs_id, reason); written as a table to ``write_to`` if given."""
+    """Deliveries that fail validation, one row per (obs_id, reason), kept as a table at ``write_to`` (default a fresh folder)."""
     reasons = quarantine_reasons(read_table(spark, root, "scene_pixels"), read_table(spark, root, "tiles"),
                                  read_table(spark, root, "scene_catalog"))
-    if write_to is None:
-        return reasons
+    write_to = write_to or scratch_folder(spark, "pixel-quarantine")
     reasons.write.mode("overwrite").parquet(write_to)
     return spark.read.parquet(write_to)
 
 
-def scene_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The current catalog: one row per scene at its latest processing version."""
-    return current_catalog(read_table(spark, root, "scene_catalog"))
+def merge_catalog(spark: SparkSession, deliveries: DataFrame, table: str) -> DataFrame:
+    """Add catalog deliveries to the history below ``table`` and rewrite the current catalog beside it.
+
+    A delivery seen before changes nothing, so a merge can be repeated.
+    """
+    deliveries.distinct().write.mode("append").parquet(f"{table}/deliveries")
+    history = spark.read.schema(deliveries.schema).parquet(f"{table}/deliveries")
+    current = current_catalog(history)
+    current.write.mode("overwrite").parquet(f"{table}/current")
+    return spark.read.schema(current.schema).parquet(f"{table}/current")
+
+
+def scene_catalog_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the delivered catalog rows into the current catalog: one row per scene at its latest version."""
+    return merge_catalog(spark, read_table(spark, root, "scene_catalog"), table or scratch_folder(spark, "scene-catalog"))
 
 
 def scene_cloud_filter(spark: SparkSession, root: str, threshold: float = 40.0) -> DataFrame:

@@ -95,7 +95,7 @@ def _arrow_types_for(dtype: T.DataType) -> tuple[str, ...]:
         return ("date32[day]",)
     if isinstance(dtype, T.TimestampType):
         return ("timestamp[us, tz=UTC]", "timestamp[ms, tz=UTC]", "timestamp[ns, tz=UTC]",
-                "timestamp[us, tz=+00:00]")
+                "timestamp[us, tz=+00:00]", "timestamp[ns]")  # the last is Spark's own default encoding
     if isinstance(dtype, T.BinaryType):
         return ("binary", "large_binary")
     return ()
@@ -122,6 +122,8 @@ def schema_mismatches(spark: SparkSession, path: str, schema: T.StructType) -> D
                     found = pq.read_schema(fh)
                 names = set(found.names)
                 for name, (spark_type, arrow_types) in expected.items():
+                    if f"/{name}=" in p:  # a partition column lives in the path
+                        continue
                     if name not in names:
                         out.append((p, f"missing column {name}"))
                     elif arrow_types and str(found.field(name).type) not in arrow_types:
@@ -138,7 +140,7 @@ def schema_mismatches(spark: SparkSession, path: str, schema: T.StructType) -> D
 def verified_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a table with its declared schema after checking every file's footer against it."""
     path = table_path(root, name)
-    bad = schema_mismatches(spark, path, SCHEMAS[name]).limit(5).collect()
+    bad = schema_mismatches(spark, path, SCHEMAS[name]).collect()
     if bad:
         detail = "; ".join(f"{r['path']}: {r['problem']}" for r in bad)
         raise ValueError(f"{name}: files do not match the declared schema: {detail}")

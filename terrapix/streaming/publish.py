@@ -20,6 +20,7 @@ from terrapix.functions.model import LinearModel
 from terrapix.plans.pipeline import complete_runs, publish_table, publishable_pixels
 from terrapix.plans.records import decode_once, predictions_of, records_with_run_length
 from terrapix.sources.tables import SCHEMAS
+from terrapix.streaming.predict import ALL_FILES
 
 READY_STATE = T.StructType([
     T.StructField("exports", T.ArrayType(T.StringType())), T.StructField("predicts", T.ArrayType(T.StringType())),
@@ -64,7 +65,7 @@ def start_incremental_publish(spark: SparkSession, listing_root: str, records: D
                               tiles: DataFrame, model: LinearModel, out_root: str, checkpoint: str,
                               available_now: bool = True):
     """Start the stream over listing files below ``listing_root``; returns the StreamingQuery."""
-    objects = spark.readStream.schema(SCHEMAS["storage_objects"]).parquet(listing_root)
+    objects = spark.readStream.schema(SCHEMAS["storage_objects"]).option("maxFileAge", ALL_FILES).parquet(listing_root)
     ready = object_kinds(objects).groupBy("folder").applyInPandasWithState(
         _track_ready, T.StructType([T.StructField("folder", T.StringType())]), READY_STATE, "append",
         GroupStateTimeout.NoTimeout)

@@ -67,8 +67,8 @@ def test_pixel_budget_fails_beyond_limit(spark):
     root = data_dir("sf0.001")
     ok = grid.pixel_budget(spark, root).collect()
     assert all(r["within_limit"] for r in ok)
-    tiny = grid.pixel_budget(spark, root, limit=10).collect()
-    assert not any(r["within_limit"] for r in tiny)
+    with pytest.raises(Exception, match="exceeds the pixel limit"):
+        grid.pixel_budget(spark, root, limit=10).collect()
     runs = read_table(spark, root, "export_runs").limit(1).withColumn("tile_id", F.lit("NOPE"))
     with pytest.raises(Exception, match="NOPE"):
         grid.pixel_budgets(runs, read_table(spark, root, "tiles")).collect()

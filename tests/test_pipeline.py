@@ -107,7 +107,9 @@ def test_connected_components_match_search(spark, seed):
     nodes = list(range(200))
     edges = [(rnd.randrange(200), rnd.randrange(200)) for _ in range(150)] + [(i, i + 1) for i in range(50, 90)]
     df = spark.createDataFrame(edges, "u long, v long")
-    got = {r["node"]: r["root"] for r in connected_components(df).collect()}
+    rows = connected_components(df).collect()
+    got = {r["node"]: r["root"] for r in rows}
+    assert len(got) == len(rows)
     want = _bfs_components(nodes, edges)
     for n in nodes:
         assert got.get(n, n) == want[n]
