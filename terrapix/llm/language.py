@@ -22,6 +22,9 @@ SEGMENTS_AT_ONCE = 2048
 SAMPLE_TEXTS = 2000
 """Labelled texts that the network is fitted on, spread evenly over the table by a hash of their ids."""
 
+PASSAGE_CHARACTERS = 2048
+"""What the network is fitted on of each of them; texts are scored whole."""
+
 TRAIN_BYTES = 48
 TRAIN_STEPS = 160
 TRAIN_BATCH = 384
@@ -174,10 +177,13 @@ class ByteNetwork:
 
 def train_network(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ByteNetwork | None:
     """Fit a network on at most ``sample_texts`` rows of (doc_id, text, lang); None without labelled texts."""
-    usable = labelled.where("text <> '' AND lang IS NOT NULL")
-    passage = F.substring("text", 1, 1 << 12)
-    rows = usable.select(F.xxhash64("doc_id").alias("h"), passage.alias("text"), "lang").orderBy("h", "lang", "text").limit(
-        sample_texts).collect()
+    labelled = labelled.where("lang IS NOT NULL")
+    share = 2 * sample_texts / max(1, labelled.count())
+    spread = F.xxhash64("doc_id")
+    chosen = labelled if share >= 1 else labelled.where(spread < int((share - 0.5) * 2 ** 64))
+    rows = chosen.where("text <> ''").select(
+        spread.alias("h"), F.substring("text", 1, PASSAGE_CHARACTERS).alias("text"), "lang").orderBy(
+        "h", "lang", "text").limit(sample_texts).collect()
     languages = sorted({r.lang for r in rows})
     if not languages:
         return None

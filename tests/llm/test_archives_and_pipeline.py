@@ -34,7 +34,7 @@ def test_reader_goes_on_after_damage():
         records = [warc.format_record(i, None, b"page %d" % i * 50, hashlib.sha256(b"page %d" % i * 50).hexdigest(), None)
                    for i in range(3)]
         parts = [gzip.compress(r) if packed else r for r in records]
-        for middle in (parts[1][:len(parts[1]) // 2], parts[1][:-20] + b"\x00" * 20, parts[1][:60] + b"#" + parts[1][61:]):
+        for middle in (parts[1][:len(parts[1]) // 2], parts[1][:-20] + b"\x00" * 20, parts[1][:-40] + b"#" + parts[1][-39:]):
             found = list(warc.salvage_records(parts[0] + middle + parts[2]))
             assert [r["page_id"] for _, _, _, r in found if r] in ([0, 2], [0, 1, 2])
             gaps = [(at, size) for at, size, problem, _ in found if problem]
