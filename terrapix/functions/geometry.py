@@ -70,15 +70,14 @@ def ring_bbox(ring: Column) -> list[Column]:
 
 
 def area_blocks(areas: DataFrame, grid: PixelGrid = DEFAULT_GRID, block: int = BLOCK) -> DataFrame:
-    """One row per (area, pixel block) its bounding box touches: area_id, ring, by, bx.
+    """One row per (area, pixel block) that the area's bounding box touches: area_id, by, bx and the box.
 
     Points are paired with areas by an equi-join on the block, then tested
     exactly; this replaces a cross join of points and areas.
     """
     lo_lon, hi_lon, lo_lat, hi_lat = ring_bbox(F.col("ring"))
     valid = areas.where(ring_is_area(F.col("ring"))).select(
-        "area_id", "ring", lo_lon.alias("_lo_lon"), hi_lon.alias("_hi_lon"), lo_lat.alias("_lo_lat"),
-        hi_lat.alias("_hi_lat"))
+        "area_id", lo_lon.alias("_lo_lon"), hi_lon.alias("_hi_lon"), lo_lat.alias("_lo_lat"), hi_lat.alias("_hi_lat"))
     valid = valid.select(
         "*", F.floor(grid.x_of(F.col("_lo_lon")) / block).alias("_bx0"),
         F.floor(grid.x_of(F.col("_hi_lon")) / block).alias("_bx1"),
@@ -86,21 +85,33 @@ def area_blocks(areas: DataFrame, grid: PixelGrid = DEFAULT_GRID, block: int = B
         F.floor(grid.y_of(F.col("_lo_lat")) / block).alias("_by1"))
     return (valid.withColumn("by", F.explode(F.sequence("_by0", "_by1")))
             .withColumn("bx", F.explode(F.sequence("_bx0", "_bx1")))
-            .select("area_id", "ring", "by", "bx", "_lo_lon", "_hi_lon", "_lo_lat", "_hi_lat"))
+            .select("area_id", "by", "bx", "_lo_lon", "_hi_lon", "_lo_lat", "_hi_lat"))
+
+
+def _with_block(points: DataFrame, block: int) -> DataFrame:
+    return points.withColumn("by", F.floor(F.col("y") / block)).withColumn("bx", F.floor(F.col("x") / block))
+
+
+def pixels_near_areas(points: DataFrame, areas: DataFrame, grid: PixelGrid = DEFAULT_GRID,
+                      block: int = BLOCK) -> DataFrame:
+    """Rows of ``points`` (with y, x) in pixel blocks that some area touches.
+
+    Whole pixels stay or go, so this may run before any reduction by pixel.
+    """
+    wanted = area_blocks(areas, grid, block).select("by", "bx").distinct()
+    return _with_block(points, block).join(wanted, ["by", "bx"], "left_semi").select(*points.columns)
 
 
 def pixels_in_areas(points: DataFrame, areas: DataFrame, grid: PixelGrid = DEFAULT_GRID,
                     block: int = BLOCK) -> DataFrame:
     """Rows of ``points`` (with y, x) paired with every area whose ring holds the pixel centre.
 
-    Adds ``area_id``, ``lon`` and ``lat`` (the pixel centre).
+    Adds ``area_id``, ``lon`` and ``lat`` (the pixel centre).  The compiled
+    bounding-box test discards most candidates before rings are joined.
     """
-    blocks = area_blocks(areas, grid, block)
-    keyed = points.withColumn("by", F.floor(F.col("y") / block)).withColumn("bx", F.floor(F.col("x") / block))
-    joined = keyed.join(blocks, ["by", "bx"])
-    lon, lat = grid.lon(F.col("x")), grid.lat(F.col("y"))
+    joined = _with_block(points, block).join(area_blocks(areas, grid, block), ["by", "bx"])
+    joined = joined.withColumn("lon", grid.lon(F.col("x"))).withColumn("lat", grid.lat(F.col("y")))
     in_box = F.col("lon").between(F.col("_lo_lon"), F.col("_hi_lon")) & F.col("lat").between(F.col("_lo_lat"), F.col("_hi_lat"))
-    # the bounding-box test is compiled code and discards most candidates before the edge fold
-    return (joined.withColumn("lon", lon).withColumn("lat", lat)
-            .where(in_box).where(point_in_ring(F.col("lon"), F.col("lat"), F.col("ring")))
-            .drop("by", "bx", "ring", "_lo_lon", "_hi_lon", "_lo_lat", "_hi_lat"))
+    boxed = joined.where(in_box).drop("by", "bx", "_lo_lon", "_hi_lon", "_lo_lat", "_hi_lat")
+    return (boxed.join(areas.select("area_id", F.col("ring").alias("_ring")), "area_id")
+            .where(point_in_ring(F.col("lon"), F.col("lat"), F.col("_ring"))).drop("_ring"))

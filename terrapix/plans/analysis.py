@@ -73,9 +73,12 @@ def majority_filter(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -
     m = land_cover_map(spark, root, run_date).where(F.col("prediction").isNotNull()).select("y", "x", "prediction")
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
     votes = m.select(F.explode(offsets).alias("o"), "y", "x", "prediction").select(
-        (F.col("y") + F.col("o.dy")).alias("y"), (F.col("x") + F.col("o.dx")).alias("x"), "prediction")
-    counts = votes.groupBy("y", "x").agg(*[F.count_if(F.col("prediction") == k).alias(f"n{k}") for k in range(len(CLASSES))])
-    j = m.join(counts, ["y", "x"])
+        (F.col("y") + F.col("o.dy")).alias("y"), (F.col("x") + F.col("o.dx")).alias("x"), F.col("prediction").alias("vote"),
+        F.when((F.col("o.dy") == 0) & (F.col("o.dx") == 0), F.col("prediction")).alias("own"))
+    # a pixel's vote for itself carries its class, so the map is built only once
+    j = votes.groupBy("y", "x").agg(
+        F.max("own").alias("prediction"),
+        *[F.count_if(F.col("vote") == k).alias(f"n{k}") for k in range(len(CLASSES))]).where("prediction IS NOT NULL")
     n = [F.col(f"n{k}") for k in range(len(CLASSES))]
     top = F.greatest(*n)
     own = F.element_at(F.array(*n), (F.col("prediction") + 1).cast("int"))

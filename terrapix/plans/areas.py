@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrapix.functions.geometry import DEFAULT_GRID, point_in_ring, pixels_in_areas, ring_bbox, ring_is_area
+from terrapix.functions.geometry import DEFAULT_GRID, point_in_ring, pixels_in_areas, pixels_near_areas, ring_bbox, ring_is_area
 from terrapix.plans.maps import (
     DEFAULT_RUN_DATE, LAND_COVER_MAP_SQL as _MAP_2024, YEARLY_LAND_COVER_SQL as _YEARLY, YEARLY_RUN_DATES,
     land_cover_map, yearly_land_cover,
@@ -45,9 +45,9 @@ def area_tile_pixels(tiles: DataFrame, areas: DataFrame) -> DataFrame:
     t_lo_lat, t_hi_lat = F.col("origin_lat") - F.col("height") * F.col("cell_deg"), F.col("origin_lat")
     bx, by = _blocks(t_lo_lon, t_hi_lon, t_lo_lat, t_hi_lat)
     tile_blocks = t.select("tile_id", bx.alias("gx")).join(t.select("tile_id", by.alias("gy")), "tile_id")
-    a = areas.where(ring_is_area(F.col("ring"))).select("area_id", "ring")
+    a = areas.where(ring_is_area(F.col("ring")))
     lo_lon, hi_lon, lo_lat, hi_lat = ring_bbox(F.col("ring"))
-    a = a.select("area_id", "ring", lo_lon.alias("a_lo_lon"), hi_lon.alias("a_hi_lon"),
+    a = a.select("area_id", lo_lon.alias("a_lo_lon"), hi_lon.alias("a_hi_lon"),
                  lo_lat.alias("a_lo_lat"), hi_lat.alias("a_hi_lat"))
     abx, aby = _blocks(F.col("a_lo_lon"), F.col("a_hi_lon"), F.col("a_lo_lat"), F.col("a_hi_lat"))
     area_blocks = a.select("area_id", abx.alias("gx")).join(a.select("area_id", aby.alias("gy")), "area_id")
@@ -58,15 +58,19 @@ def area_tile_pixels(tiles: DataFrame, areas: DataFrame) -> DataFrame:
     c1 = F.least(F.col("width") - 1, F.floor((F.col("a_hi_lon") - F.col("origin_lon")) / cell).cast("int"))
     r0 = F.greatest(F.lit(0), F.floor((F.col("origin_lat") - F.col("a_hi_lat")) / cell).cast("int"))
     r1 = F.least(F.col("height") - 1, F.floor((F.col("origin_lat") - F.col("a_lo_lat")) / cell).cast("int"))
-    cand = cand.where((c0 <= c1) & (r0 <= r1)).withColumn("_r", F.explode(F.sequence(r0, r1))) \
-               .withColumn("_c", F.explode(F.sequence(c0, c1)))
+    # pairs are few, so their rows are spread over all tasks before the pixels are generated
+    rows = cand.where((c0 <= c1) & (r0 <= r1)).withColumn("_r", F.explode(F.sequence(r0, r1)))
+    rows = rows.repartition("area_id", "tile_id", "_r")
+    cand = rows.withColumn("_c", F.explode(F.sequence(c0, c1)))
     lon = F.col("origin_lon") + (F.col("_c") + 0.5) * cell
     lat = F.col("origin_lat") - (F.col("_r") + 0.5) * cell
-    px = cand.select("area_id", "tile_id", "ring",
+    px = cand.select("area_id", "tile_id",
                      (F.col("tile_row") * F.col("height") + F.col("_r")).alias("y"),
                      (F.col("tile_col") * F.col("width") + F.col("_c")).alias("x"),
                      lon.alias("lon"), lat.alias("lat"))
-    return px.where(point_in_ring(F.col("lon"), F.col("lat"), F.col("ring"))).drop("ring")
+    px = px.join(areas.select("area_id", "ring"), "area_id")
+    return px.where(point_in_ring(F.col("lon"), F.col("lat"), F.col("ring"))).drop("ring").select(
+        "area_id", "tile_id", "y", "x", "lon", "lat")
 
 
 def area_membership(spark: SparkSession, root: str) -> DataFrame:
@@ -80,16 +84,18 @@ def _areas(spark, root):
 
 def monthly_area_ndvi(spark: SparkSession, root: str) -> DataFrame:
     """Mean vegetation index per area and calendar month over usable observations inside it."""
-    obs = usable_ndvi_observations(read_table(spark, root, "scene_pixels"))
-    inside = pixels_in_areas(obs, _areas(spark, root))
+    areas = _areas(spark, root)
+    obs = usable_ndvi_observations(pixels_near_areas(read_table(spark, root, "scene_pixels"), areas))
+    inside = pixels_in_areas(obs, areas)
     return inside.groupBy("area_id", F.trunc("acquired_on", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("observations"), F.avg("ndvi").alias("mean_ndvi"))
 
 
 def approx_area_ndvi_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of the vegetation index inside each area, from a mergeable sketch."""
-    obs = usable_ndvi_observations(read_table(spark, root, "scene_pixels"))
-    inside = pixels_in_areas(obs, _areas(spark, root))
+    areas = _areas(spark, root)
+    obs = usable_ndvi_observations(pixels_near_areas(read_table(spark, root, "scene_pixels"), areas))
+    inside = pixels_in_areas(obs, areas)
     q = F.percentile_approx("ndvi", [0.25, 0.5, 0.75], accuracy)
     return inside.groupBy("area_id").agg(F.count(F.lit(1)).alias("observations"), q.alias("_q")).select(
         "area_id", "observations", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
@@ -103,16 +109,18 @@ def pixel_area_km2(lat) -> F.Column:
 
 def area_class_area(spark: SparkSession, root: str, run_dates=YEARLY_RUN_DATES) -> DataFrame:
     """Pixels and square kilometres of each class inside each area, for every yearly map."""
-    maps = yearly_land_cover(spark, root, run_dates).select("run_date", "y", "x", "prediction")
-    inside = pixels_in_areas(maps, _areas(spark, root))
+    areas = _areas(spark, root)
+    maps = yearly_land_cover(spark, root, run_dates, areas=areas).select("run_date", "y", "x", "prediction")
+    inside = pixels_in_areas(maps, areas)
     return inside.groupBy("area_id", "run_date", "prediction").agg(
         F.count(F.lit(1)).alias("pixels"), F.sum(pixel_area_km2(F.col("lat"))).alias("area_km2"))
 
 
 def area_probability_summary(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Mean class probabilities and the most frequent class of each area in one map."""
-    m = land_cover_map(spark, root, run_date).where(F.col("prediction").isNotNull())
-    inside = pixels_in_areas(m, _areas(spark, root))
+    areas = _areas(spark, root)
+    m = land_cover_map(spark, root, run_date, areas=areas).where(F.col("prediction").isNotNull())
+    inside = pixels_in_areas(m, areas)
     counts = [F.count_if(F.col("prediction") == k).alias(f"_n{k}") for k in range(3)]
     agg = inside.groupBy("area_id").agg(
         F.count(F.lit(1)).alias("pixels"),
@@ -207,7 +215,8 @@ def area_change_summary(spark: SparkSession, root: str, run_dates=YEARLY_RUN_DAT
     from terrapix.functions.pixels import as_date
 
     dates = sorted(as_date(d) for d in run_dates)
-    maps = yearly_land_cover(spark, root, dates).where(F.col("prediction").isNotNull()).select(
+    areas = _areas(spark, root)
+    maps = yearly_land_cover(spark, root, dates, areas=areas).where(F.col("prediction").isNotNull()).select(
         "run_date", "y", "x", "prediction")
     roles = []
     for a, b in zip(dates, dates[1:]):
@@ -219,7 +228,7 @@ def area_change_summary(spark: SparkSession, root: str, run_dates=YEARLY_RUN_DAT
         F.max(F.when(F.col("r.role") == 1, F.col("prediction"))).alias("to_class"))
     changed = pairs.where(F.col("from_class").isNotNull() & F.col("to_class").isNotNull()
                           & (F.col("from_class") != F.col("to_class")))
-    inside = pixels_in_areas(changed, _areas(spark, root))
+    inside = pixels_in_areas(changed, areas)
     return inside.groupBy("area_id", "from_date", "to_date", "from_class", "to_class").agg(
         F.count(F.lit(1)).alias("pixels"), F.sum(pixel_area_km2(F.col("lat"))).alias("area_km2"))
 

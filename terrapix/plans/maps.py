@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terrapix.functions.geometry import pixels_near_areas
 from terrapix.functions.model import load_model
 from terrapix.operators.classify import classify
 from terrapix.operators.composite import median_composite, recurring_composite
@@ -16,17 +17,27 @@ YEARLY_RUN_DATES = [dt.date(y, 1, 1) for y in range(2022, 2026)]
 """The scheduled service runs every 1 January; these are the run dates the tables cover."""
 
 
-def land_cover_map(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE, version: int | None = None) -> DataFrame:
-    """y, x, prediction and the three class probabilities for the year before ``run_date``."""
+def _deliveries(spark: SparkSession, root: str, areas: DataFrame | None) -> DataFrame:
+    pixels = read_table(spark, root, "scene_pixels")
+    return pixels if areas is None else pixels_near_areas(pixels, areas)
+
+
+def land_cover_map(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE, version: int | None = None,
+                   areas: DataFrame | None = None) -> DataFrame:
+    """y, x, prediction and the three class probabilities for the year before ``run_date``.
+
+    With ``areas`` only pixels around them are composited and classified.
+    """
     model = load_model(spark, root, version)
-    composite = median_composite(read_table(spark, root, "scene_pixels"), run_date)
+    composite = median_composite(_deliveries(spark, root, areas), run_date)
     return classify(composite, model, ["y", "x"])
 
 
-def yearly_land_cover(spark: SparkSession, root: str, run_dates=YEARLY_RUN_DATES, version: int | None = None) -> DataFrame:
-    """One land-cover map per run date, all from one pass over the deliveries."""
+def yearly_land_cover(spark: SparkSession, root: str, run_dates=YEARLY_RUN_DATES, version: int | None = None,
+                      areas: DataFrame | None = None) -> DataFrame:
+    """One land-cover map per run date, all from one pass over the deliveries (those around ``areas``, if given)."""
     model = load_model(spark, root, version)
-    composites = recurring_composite(read_table(spark, root, "scene_pixels"), run_dates)
+    composites = recurring_composite(_deliveries(spark, root, areas), run_dates)
     return classify(composites, model, ["run_date", "y", "x"])
 
 
