@@ -234,33 +234,47 @@ PREDICTION_SCHEMA = T.StructType(
     + [T.StructField(n, T.ArrayType(T.FloatType())) for n in PREDICTION_ARRAYS[1:]])
 
 
-def _decode_prediction_batches(batches):
-    import numpy as np
-    import pyarrow as pa
+def _decode_prediction_batches(strict: bool):
+    def arrays_of(payload, file):
+        import numpy as np
 
-    from terrapix.functions.records import ExampleError, decode_example
+        from terrapix.functions.records import ExampleError, decode_example
 
-    for rb in batches:
-        out = {n: [] for n in PREDICTION_ARRAYS}
-        for payload, file in zip(rb.column("payload").to_pylist(), rb.column("file").to_pylist()):
-            try:
-                ex = decode_example(payload)
-                feats = [ex[f] for f in PREDICTION_FEATURES]
-            except (ExampleError, KeyError, UnicodeDecodeError) as err:
-                raise ValueError(f"{file}: not a prediction record ({err})") from err
-            kinds = [k for k, _ in feats]
-            if kinds != ["int64", "float", "float", "float"]:
-                raise ValueError(f"{file}: prediction record has feature kinds {kinds}")
-            out["prediction"].append(np.asarray(feats[0][1], dtype=np.int64))
-            for name, (_, vals) in zip(PREDICTION_ARRAYS[1:], feats[1:]):
-                out[name].append(np.asarray(vals, dtype=np.float32))
-        yield pa.RecordBatch.from_arrays(
-            [rb.column("file"), rb.column("end_offset"), pa.array(out["prediction"], pa.list_(pa.int64()))]
-            + [pa.array(out[n], pa.list_(pa.float32())) for n in PREDICTION_ARRAYS[1:]],
-            names=["file", "end_offset", *PREDICTION_ARRAYS])
-
-
-def decode_predictions(records: DataFrame) -> DataFrame:
-    """The four pixel arrays of every prediction record; a record of another shape fails the job, naming its file."""
+        try:
+            ex = decode_example(payload)
+            feats = [ex[f] for f in PREDICTION_FEATURES]
+        except (ExampleError, KeyError, UnicodeDecodeError) as err:
+            raise ValueError(f"{file}: not a prediction record ({err})") from err
+        kinds = [k for k, _ in feats]
+        if kinds != ["int64", "float", "float", "float"]:
+            raise ValueError(f"{file}: prediction record has feature kinds {kinds}")
+        return [np.asarray(v, dtype=np.int64 if i == 0 else np.float32) for i, (_, v) in enumerate(feats)]
+
+    def decode(batches):
+        import pyarrow as pa
+
+        types = [pa.list_(pa.int64())] + [pa.list_(pa.float32())] * 3
+        for rb in batches:
+            rows = []
+            for payload, file in zip(rb.column("payload").to_pylist(), rb.column("file").to_pylist()):
+                try:
+                    rows.append(arrays_of(payload, file))
+                except ValueError:
+                    if strict:
+                        raise
+                    rows.append([None] * 4)
+            yield pa.RecordBatch.from_arrays(
+                [rb.column("file"), rb.column("end_offset")]
+                + [pa.array([r[k] for r in rows], t) for k, t in enumerate(types)],
+                names=["file", "end_offset", *PREDICTION_ARRAYS])
+    return decode
+
+
+def decode_predictions(records: DataFrame, strict: bool = True) -> DataFrame:
+    """The four pixel arrays of every prediction record.
+
+    A record of another shape fails the job, naming its file; without
+    ``strict`` its arrays are NULL instead.
+    """
     ship_package(records.sparkSession)
-    return records.select("file", "end_offset", "payload").mapInArrow(_decode_prediction_batches, PREDICTION_SCHEMA)
+    return records.select("file", "end_offset", "payload").mapInArrow(_decode_prediction_batches(strict), PREDICTION_SCHEMA)

@@ -11,7 +11,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapix.functions import keys
@@ -37,7 +37,7 @@ PUBLISHED_COLUMNS = ["asset_id", "time_start", "tile_id", "y", "x", "lon", "lat"
 
 # ---- export --------------------------------------------------------------------------------
 
-def _refuse_leftovers(spark: SparkSession, out_root: str, run_date, sidecars: DataFrame, per_file: int) -> None:
+def refuse_leftovers(spark: SparkSession, out_root: str, run_date, sidecars: DataFrame, per_file: int) -> None:
     """Stop before an export that would leave record files of an earlier one beside its own."""
     try:
         found = spark.read.format("binaryFile").option("pathGlobFilter", "image_*.tfrecord.gz").option(
@@ -54,6 +54,27 @@ def _refuse_leftovers(spark: SparkSession, out_root: str, run_date, sidecars: Da
                          "export to a fresh folder")
 
 
+def write_export(packed: DataFrame, sidecars: DataFrame, out_root: str, run_date, per_file: int, unit: str,
+                 name: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write packed patches and their sidecars below <out_root>/<name>/<run date>/download.
+
+    There is one run per value of the column ``unit``, in the folder ``name``.
+    Returns (patches, files, sidecars); sidecars follow once all record files are complete.
+    """
+    out_root, day = out_root.rstrip("/"), run_date.isoformat()
+    folder = F.concat_ws("/", F.lit(out_root), name, F.lit(day), F.lit("download"))
+    shard = F.format_string("%05d", F.floor(F.col("patch_index") / per_file).cast("bigint"))
+    stored = packed.select(
+        F.lit(run_date).alias("run_date"), unit, "patch_index", shard.alias("shard_key"), *BANDS, "payload",
+        F.concat(folder, F.lit("/image_"), shard, F.lit(".tfrecord.gz")).alias("path")).checkpoint(eager=True)
+    files = materialize(write_record_files(stored.select("path", "patch_index", "payload"), ["patch_index"], compress=True),
+                        f"{out_root}/_tables/export-files-{day}")
+    side = materialize(sidecars.withColumn("path", F.concat_ws("/", folder, F.lit(SIDECAR_NAME))),
+                       f"{out_root}/_tables/export-sidecars-{day}")
+    write_named_files(side.select("path", F.col("sidecar_json").alias("content"))).collect()
+    return stored.drop("path", "payload"), files, side
+
+
 def export_run(spark: SparkSession, root: str, out_root: str, run_date=DEFAULT_RUN_DATE,
                pw: int = GP.EXPORT_PATCH[0], ph: int = GP.EXPORT_PATCH[1], cap: int = DEFAULT_FILE_CAP,
                limit: int = GP.PIXEL_LIMIT) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -70,7 +91,7 @@ def export_run(spark: SparkSession, root: str, out_root: str, run_date=DEFAULT_R
     budget = GP.enforce_pixel_budget(GP.pixel_budgets(tiles.select("tile_id", F.lit(r).alias("run_date")), tiles, limit))
     budget.collect()  # one row per run date; raises before any file is written
     per_file = max(1, cap // (4 * len(BANDS) * pw * ph))
-    _refuse_leftovers(spark, out_root.rstrip("/"), r, GP.sidecars(tiles, r, pw, ph), per_file)
+    refuse_leftovers(spark, out_root.rstrip("/"), r, GP.sidecars(tiles, r, pw, ph), per_file)
     composite = median_composite(read_table(spark, root, "scene_pixels"), r).select("y", "x", *BANDS)
     # observed pixels are placed in their tile by a join with the small tile table; empty cells are
     # the zeros the packing step starts from, so the full padded grid is never generated
@@ -80,21 +101,7 @@ def export_run(spark: SparkSession, root: str, out_root: str, run_date=DEFAULT_R
     markers = G.patch_keys(tiles, pw, ph).select("tile_id", "patch_index", F.lit(-1).alias("i"),
                                                   *[F.lit(None).cast("float").alias(b) for b in BANDS])
     packed = P.export_patches(filled.unionByName(markers), ["tile_id", "patch_index"], pw * ph)
-    shard = F.floor(F.col("patch_index") / per_file).cast("bigint")
-    folder = F.concat_ws("/", F.lit(out_root.rstrip("/")), F.col("tile_id"), F.lit(r.isoformat()), F.lit("download"))
-    out = packed.select(
-        F.lit(r).alias("run_date"), "tile_id", "patch_index", F.format_string("%05d", shard).alias("shard_key"),
-        *BANDS, "payload",
-        F.concat(folder, F.lit("/image_"), F.format_string("%05d", shard), F.lit(".tfrecord.gz")).alias("path"))
-    stored = out.checkpoint(eager=True)
-    files = materialize(write_record_files(stored.select("path", "patch_index", "payload"), ["patch_index"], compress=True),
-                        f"{out_root.rstrip('/')}/_tables/export-files-{r.isoformat()}")
-    side = GP.sidecars(tiles, r, pw, ph)
-    side = side.withColumn("path", F.concat_ws("/", F.lit(out_root.rstrip("/")), "tile_id", F.lit(r.isoformat()),
-                                               F.lit("download"), F.lit(SIDECAR_NAME)))
-    side = materialize(side, f"{out_root.rstrip('/')}/_tables/export-sidecars-{r.isoformat()}")
-    write_named_files(side.select("path", F.col("sidecar_json").alias("content"))).collect()
-    return stored.drop("path", "payload"), files, side
+    return write_export(packed, GP.sidecars(tiles, r, pw, ph), out_root, r, per_file, "tile_id", F.col("tile_id"))
 
 
 def export_composite_shards(spark: SparkSession, root: str, out_root: str | None = None, run_date=DEFAULT_RUN_DATE,
@@ -160,6 +167,37 @@ def asset_name(tile_id, folder) -> F.Column:
     return F.concat(F.lit(ASSET_PREFIX), tile_id, F.lit("_"), F.substring_index(folder, "/", -1))
 
 
+def pixels_of_patches(patches: DataFrame, keep: list[str], arrays: list[str]) -> DataFrame:
+    """One row per patch pixel inside its tile: ``keep``, y, x, lon, lat and ``v``, a struct of ``arrays``' values.
+
+    ``patches`` carry their ordinal, the sidecar's grid description, and the position and size of their tile.
+    """
+    px = patches.select(*keep, "affine", "patch_width", "patches_per_row", "patch_height", "tile_row", "tile_col", "width",
+                        "height", "ordinal", F.posexplode(F.arrays_zip(*[F.col(a).alias(a) for a in arrays])).alias("_i", "v"))
+    row = (F.floor(F.col("ordinal") / F.col("patches_per_row")) * F.col("patch_height")
+           + F.floor(F.col("_i") / F.col("patch_width"))).cast("int")
+    col = (F.pmod(F.col("ordinal"), F.col("patches_per_row").cast("bigint")) * F.col("patch_width")
+           + F.pmod(F.col("_i"), F.col("patch_width"))).cast("int")
+    px = px.withColumn("_r", row).withColumn("_c", col).where((F.col("_r") < F.col("height")) & (F.col("_c") < F.col("width")))
+    return px.select(
+        *keep, (F.col("tile_row") * F.col("height") + F.col("_r")).alias("y"),
+        (F.col("tile_col") * F.col("width") + F.col("_c")).alias("x"),
+        (F.col("affine")[2] + (F.col("_c") + 0.5) * F.col("affine")[0]).alias("lon"),
+        (F.col("affine")[5] + (F.col("_r") + 0.5) * F.col("affine")[4]).alias("lat"), "v")
+
+
+def stored_prediction(v: str = "v") -> list[Column]:
+    """The class and probabilities of a prediction struct, with -1 and NaN as NULL."""
+    probs = [F.when(~F.isnan(f"{v}.{a}"), F.col(f"{v}.{a}")).alias(a) for a in P.PREDICTION_ARRAYS[1:]]
+    return [F.when(F.col(f"{v}.prediction") >= 0, F.col(f"{v}.prediction")).alias("prediction"), *probs]
+
+
+def chosen_runs(runs: DataFrame) -> DataFrame:
+    """The latest complete export of each tile-date: tile_id, run_date and folder."""
+    return runs.where("complete").groupBy("tile_id", "run_date").agg(
+        F.max(F.struct("exported_at", "folder")).alias("_w")).select("tile_id", "run_date", F.col("_w.folder").alias("folder"))
+
+
 def publishable_pixels(predictions: DataFrame, runs: DataFrame, tiles: DataFrame) -> DataFrame:
     """Georeferenced pixel rows of the chosen run per (tile_id, run_date).
 
@@ -167,50 +205,33 @@ def publishable_pixels(predictions: DataFrame, runs: DataFrame, tiles: DataFrame
     the sidecar fields and ``complete``.  The latest complete export of each
     tile-date wins.
     """
-    chosen = runs.where("complete").groupBy("tile_id", "run_date").agg(
-        F.max(F.struct("exported_at", "folder")).alias("_w")).select("tile_id", "run_date", F.col("_w.folder").alias("folder"))
-    r = runs.join(chosen, ["tile_id", "run_date", "folder"]).select(
+    r = runs.join(chosen_runs(runs), ["tile_id", "run_date", "folder"]).select(
         "folder", "tile_id", "run_date", "affine", "patch_width", "patch_height", "patches_per_row", "total_patches")
     t = tiles.select("tile_id", "tile_row", "tile_col", "width", "height")
     pred = with_ordinals(predictions).withColumnRenamed("run_folder", "folder")
     # the run table has one row per published image, a bounded size; AQE broadcasts it when small
     j = pred.join(r, "folder").where(F.col("ordinal") < F.col("total_patches")).join(t, "tile_id")
-    z = F.arrays_zip(*[F.col(a).alias(a) for a in P.PREDICTION_ARRAYS])
-    px = j.select("folder", "tile_id", "run_date", "affine", "patch_width", "patch_height", "patches_per_row",
-                  "tile_row", "tile_col", "width", "height", "ordinal", F.posexplode(z).alias("i", "_v"))
-    row = (F.floor(F.col("ordinal") / F.col("patches_per_row")) * F.col("patch_height")
-           + F.floor(F.col("i") / F.col("patch_width"))).cast("int")
-    col = (F.pmod(F.col("ordinal"), F.col("patches_per_row").cast("bigint")) * F.col("patch_width")
-           + F.pmod(F.col("i"), F.col("patch_width"))).cast("int")
-    px = px.withColumn("_r", row).withColumn("_c", col).where((F.col("_r") < F.col("height")) & (F.col("_c") < F.col("width")))
-
-    def clean(c):
-        return F.when(~F.isnan(c), c)
+    px = pixels_of_patches(j, ["folder", "tile_id", "run_date"], P.PREDICTION_ARRAYS)
+    return px.select(asset_name(F.col("tile_id"), F.col("folder")).alias("asset_id"), F.col("run_date").alias("time_start"),
+                     "tile_id", "y", "x", "lon", "lat", *stored_prediction())
 
-    return px.select(
-        asset_name(F.col("tile_id"), F.col("folder")).alias("asset_id"), F.col("run_date").alias("time_start"), "tile_id",
-        (F.col("tile_row") * F.col("height") + F.col("_r")).alias("y"),
-        (F.col("tile_col") * F.col("width") + F.col("_c")).alias("x"),
-        (F.col("affine")[2] + (F.col("_c") + 0.5) * F.col("affine")[0]).alias("lon"),
-        (F.col("affine")[5] + (F.col("_r") + 0.5) * F.col("affine")[4]).alias("lat"),
-        F.when(F.col("_v.prediction") >= 0, F.col("_v.prediction")).alias("prediction"),
-        *[clean(F.col(f"_v.{a}")).alias(a) for a in P.PREDICTION_ARRAYS[1:]])
 
-
-def publish_table(rows: DataFrame, table: str) -> DataFrame:
-    """Write published rows partitioned by time_start (and tile), replacing only partitions written."""
+def publish_table(rows: DataFrame, table: str, unit: str = "tile_id") -> DataFrame:
+    """Write published rows partitioned by time_start and ``unit``, replacing only partitions written."""
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("time_start", "tile_id").parquet(table))
-    return rows.sparkSession.read.schema(rows.schema).parquet(table).select(*PUBLISHED_COLUMNS)
+     .partitionBy("time_start", unit).parquet(table))
+    return rows.sparkSession.read.schema(rows.schema).parquet(table).select(*rows.columns)
 
 
 def publish(spark: SparkSession, records: DataFrame, runs: DataFrame, tiles: DataFrame, model: LinearModel,
             table: str, report: str) -> DataFrame:
     """Score, check and publish every complete run; skipped runs are written to ``report`` by name."""
-    rec = records_with_run_length(records.select("file", "end_offset", "payload"), runs)
+    of_runs = records.join(runs.select(F.col("folder").alias("_f")), keys.run_folder("file") == F.col("_f"), "left_semi")
+    rec = records_with_run_length(of_runs.select("file", "end_offset", "payload"), runs)
     decoded = decode_once(rec, "n")
     status = materialize(complete_runs(rec, runs, decoded), f"{report}/runs")
-    preds, _ = predictions_of(None, model, "n", decoded)
+    wanted = chosen_runs(status).select(F.col("folder").alias("_f"))
+    preds, _ = predictions_of(None, model, "n", decoded.join(wanted, keys.run_folder("file") == F.col("_f"), "left_semi"))
     rows = publishable_pixels(preds, status, tiles)
     return publish_table(rows, table)
 
@@ -251,24 +272,11 @@ def export_patch_pixels(spark: SparkSession, root: str) -> DataFrame:
     good = P.good_patches(P.decode_patches(rec, "n"))
     ordered = with_ordinals(good).withColumnRenamed("run_folder", "folder").join(r, "folder")
     t = read_table(spark, root, "tiles").select("tile_id", "tile_row", "tile_col", "width", "height")
-    z = F.arrays_zip(*[F.col(b).alias(b) for b in BANDS])
-    px = ordered.join(t, "tile_id").select("run_id", "run_date", "affine", "patch_width", "patch_height",
-                                           "patches_per_row", "tile_row", "tile_col", "width", "height", "ordinal",
-                                           F.posexplode(z).alias("i", "_v"))
-    row = (F.floor(F.col("ordinal") / F.col("patches_per_row")) * F.col("patch_height")
-           + F.floor(F.col("i") / F.col("patch_width"))).cast("int")
-    col = (F.pmod(F.col("ordinal"), F.col("patches_per_row").cast("bigint")) * F.col("patch_width")
-           + F.pmod(F.col("i"), F.col("patch_width"))).cast("int")
-    px = px.withColumn("_r", row).withColumn("_c", col).where((F.col("_r") < F.col("height")) & (F.col("_c") < F.col("width")))
+    px = pixels_of_patches(ordered.join(t, "tile_id"), ["run_id", "run_date"], BANDS)
     zero = F.lit(True)
     for b in BANDS:
-        zero = zero & (F.col(f"_v.{b}") == 0)
-    return px.select(
-        "run_id", "run_date", (F.col("tile_row") * F.col("height") + F.col("_r")).alias("y"),
-        (F.col("tile_col") * F.col("width") + F.col("_c")).alias("x"),
-        (F.col("affine")[2] + (F.col("_c") + 0.5) * F.col("affine")[0]).alias("lon"),
-        (F.col("affine")[5] + (F.col("_r") + 0.5) * F.col("affine")[4]).alias("lat"),
-        *[F.when(~zero, F.col(f"_v.{b}")).alias(b) for b in BANDS])
+        zero = zero & (F.col(f"v.{b}") == 0)
+    return px.select("run_id", "run_date", "y", "x", "lon", "lat", *[F.when(~zero, F.col(f"v.{b}")).alias(b) for b in BANDS])
 
 
 # ---- workflow ------------------------------------------------------------------------------

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrapix.functions import keys
@@ -36,16 +36,17 @@ def record_key(spark: SparkSession, root: str) -> DataFrame:
     return rec.select("file", "end_offset", "record_key", shard.alias("parsed_shard"), offset.alias("parsed_offset"))
 
 
-def with_ordinals(records: DataFrame) -> DataFrame:
+def with_ordinals(records: DataFrame, number: Column | None = None) -> DataFrame:
     """Add run_folder, shard_key and ordinal: the record's position within its export run.
 
-    Records are ordered by shard number, then end_offset; keys without digits come first.  Positions are the
+    Records are ordered by ``number`` (by default the shard key's digits), then
+    end_offset; files without a number come first.  Positions are the
     count of records in earlier shards of the run (a running sum over one row
     per shard) plus the rank within the shard, so no task ever has to hold a
     whole run, however large.
     """
     rec = records.withColumn("run_folder", keys.run_folder("file")).withColumn("shard_key", keys.shard_key("file")) \
-                 .withColumn("_shard_no", F.coalesce(keys.shard_number("shard_key"), F.lit(-1)))
+                 .withColumn("_shard_no", F.coalesce(keys.shard_number("shard_key") if number is None else number, F.lit(-1)))
     per_shard = rec.groupBy("run_folder", "_shard_no").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("run_folder").orderBy(F.col("_shard_no").asc_nulls_first()) \
                    .rowsBetween(Window.unboundedPreceding, -1)

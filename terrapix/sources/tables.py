@@ -64,6 +64,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("feature_names", T.ArrayType(_S)), ("class_names", T.ArrayType(_S)),
         ("weights", T.ArrayType(T.ArrayType(_D))), ("bias", T.ArrayType(_D)),
     ),
+    "prediction_records": _schema(("file", _S), ("end_offset", _L), ("payload", T.BinaryType())),
+    "sidecar_files": _schema(("object_path", _S), ("content", _S)),
+    "network_layers": _schema(
+        ("layer_id", _L), ("model_name", _S), ("version", _I), ("layer_no", _I), ("activation", _S),
+        ("kernel", T.ArrayType(T.ArrayType(_D))), ("bias", T.ArrayType(_D)),
+    ),
     "label_points": _schema(
         ("point_id", _L), ("lon", _D), ("lat", _D), ("observed_on", _DATE),
         ("label", _S), ("source", _S), ("confidence", _D),
