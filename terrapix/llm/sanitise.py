@@ -142,10 +142,10 @@ def disclosing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
         F.concat_ws(":", "e.kind", "e.value").alias("entity")).agg(F.countDistinct("doc_id").alias("with_entity"))
     per_term = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))).alias("term")
                            ).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    corpus = docs.agg(F.count(F.lit(1)).alias("texts"))
-    counted = together.join(per_entity, "entity").join(per_term, "term").join(corpus)
-    information = F.log(F.col("texts") * F.col("both") / (F.col("with_term") * F.col("with_entity")))
-    content = F.log(F.col("texts") / F.col("with_entity"))
+    texts = F.lit(float(docs.count()))
+    counted = together.join(per_entity, "entity").join(per_term, "term")
+    information = F.log(texts * F.col("both") / (F.col("with_term") * F.col("with_entity")))
+    content = F.log(texts / F.col("with_entity"))
     return counted.select("entity", "term", F.try_divide(information, content).alias("disclosure"))
 
 
