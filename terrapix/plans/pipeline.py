@@ -242,11 +242,14 @@ def skipped_runs(report: str, spark: SparkSession) -> DataFrame:
 
 
 def publish_predictions(spark: SparkSession, root: str, out_root: str | None = None,
-                        version: int | None = None) -> DataFrame:
-    """Publish every complete export run's predictions as dated, georeferenced pixel rows."""
+                        version: int | None = None, model_loader=None) -> DataFrame:
+    """Publish every complete export run's predictions as dated, georeferenced pixel rows.
+
+    ``model_loader`` replaces the stored model version by any other model (see ``operators.inference``).
+    """
     out_root = out_root or scratch_folder(spark, "publish")
     return publish(spark, read_table(spark, root, "patch_records"), read_table(spark, root, "export_runs"),
-                   read_table(spark, root, "tiles"), load_model(spark, root, version),
+                   read_table(spark, root, "tiles"), model_loader or load_model(spark, root, version),
                    f"{out_root}/published", f"{out_root}/_reports")
 
 
@@ -282,16 +285,20 @@ def export_patch_pixels(spark: SparkSession, root: str) -> DataFrame:
 # ---- workflow ------------------------------------------------------------------------------
 
 def land_cover_workflow(spark: SparkSession, root: str, out_root: str | None = None, run_date=DEFAULT_RUN_DATE,
-                        pw: int = GP.EXPORT_PATCH[0], ph: int = GP.EXPORT_PATCH[1], version: int | None = None) -> DataFrame:
+                        pw: int = GP.EXPORT_PATCH[0], ph: int = GP.EXPORT_PATCH[1], version: int | None = None,
+                        model_loader=None) -> DataFrame:
     """Export, predict and publish one run date end to end on the same folders.
 
+    The model is the stored version ``version`` (default the highest) unless
+    ``model_loader`` supplies any other (see ``operators.inference``).
+
     Each stage reads what the previous one wrote; a run whose record count
     does not match its sidecar is not published, and a failing stage stops
     the later ones with an error naming the run.
     """
     out_root = (out_root or scratch_folder(spark, "workflow")).rstrip("/")
     r = as_date(run_date)
-    model = load_model(spark, root, version)
+    model = model_loader or load_model(spark, root, version)
     _, _, side = export_run(spark, root, out_root, r, pw, ph)
     runs = side.select(
         F.concat_ws("/", "tile_id", F.lit(r.isoformat())).alias("folder"), "tile_id", "run_date",

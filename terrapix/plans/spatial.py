@@ -39,31 +39,41 @@ def water_body_components(spark: SparkSession, root: str, run_date=DEFAULT_RUN_D
         F.pmod(F.col("root"), F.lit(1 << _X_BITS)).cast("int").alias("body_x"), "body_pixels")
 
 
+def _where_any(df: DataFrame, condition) -> DataFrame:
+    return df.where(F.exists(F.array(*[condition(b) for b in BANDS]), lambda v: v))
+
+
 def gap_filled_composite(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE, rounds: int = 10) -> DataFrame:
-    """Fill never-observed composite cells from their edge neighbours in the same tile, round by round."""
+    """Fill never-observed composite cells from their edge neighbours in the same tile, round by round.
+
+    A cell still empty had only empty neighbours the round before, so a round
+    looks at nothing but the open cells and what the previous round filled.
+    """
     checkpoint_root(spark)
-    cells = densified_composite(spark, root, run_date).select("tile_id", "y", "x", *BANDS)
-    cells = cells.withColumn("filled_round", F.when(F.col("B5").isNotNull(), F.lit(0)))
-    cells = cells.checkpoint(eager=True)
+    cell = ["tile_id", "y", "x"]
+    cells = densified_composite(spark, root, run_date).select(*cell, *BANDS).checkpoint(eager=True)
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                         for dy, dx in ((-1, 0), (1, 0), (0, -1), (0, 1))])
+    gaps = _where_any(cells, lambda b: F.col(b).isNull()).select(*cell, *[F.col(b).isNull().alias(f"no_{b}") for b in BANDS])
+    fresh, fills = cells, None
     for k in range(1, rounds + 1):
-        sources = cells.where(F.reduce(F.array(*[F.col(b).isNotNull() for b in BANDS]), F.lit(False),
-                                       lambda acc, v: acc | v))
-        spread = sources.select("tile_id", F.explode(offsets).alias("o"), "y", "x", *BANDS).select(
-            "tile_id", (F.col("y") + F.col("o.dy")).alias("y"), (F.col("x") + F.col("o.dx")).alias("x"), *BANDS)
-        means = spread.groupBy("tile_id", "y", "x").agg(*[F.avg(b).alias(f"_n{b}") for b in BANDS])
-        j = cells.join(means, ["tile_id", "y", "x"], "left")
-        fills = F.lit(False)
-        for b in BANDS:
-            fills = fills | (F.col(b).isNull() & F.col(f"_n{b}").isNotNull())
-        nxt = j.select("tile_id", "y", "x", *[F.coalesce(F.col(b), F.col(f"_n{b}")).alias(b) for b in BANDS],
-                       F.when(F.col("filled_round").isNull() & F.col("B5").isNull() & F.col("_nB5").isNotNull(),
-                              F.lit(k)).otherwise(F.col("filled_round")).alias("filled_round"),
-                       fills.alias("_filled"))
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.where("_filled").limit(1).count() > 0
-        cells = nxt.drop("_filled")
-        if not changed:
+        around = gaps.select("tile_id", F.col("y").alias("gap_y"), F.col("x").alias("gap_x"), F.explode(offsets).alias("o")).select(
+            "tile_id", "gap_y", "gap_x", (F.col("gap_y") + F.col("o.dy")).alias("y"), (F.col("gap_x") + F.col("o.dx")).alias("x"))
+        means = around.join(fresh, cell).groupBy("tile_id", F.col("gap_y").alias("y"), F.col("gap_x").alias("x")).agg(
+            *[F.avg(b).alias(b) for b in BANDS])
+        filled = gaps.join(means, cell).select(*cell, *[F.when(F.col(f"no_{b}"), F.col(b)).alias(b) for b in BANDS])
+        fresh = _where_any(filled, lambda b: F.col(b).isNotNull()).checkpoint(eager=True)
+        if fresh.isEmpty():
             break
-    return cells.select("tile_id", "y", "x", *BANDS, "filled_round")
+        numbered = fresh.withColumn("round", F.lit(k))
+        fills = numbered if fills is None else fills.union(numbered)
+        still = gaps.join(fresh, cell, "left").select(
+            *cell, *[(F.col(f"no_{b}") & F.col(b).isNull()).alias(f"no_{b}") for b in BANDS])
+        gaps = _where_any(still, lambda b: F.col(f"no_{b}")).checkpoint(eager=True)
+    start = F.when(F.col("B5").isNotNull(), F.lit(0))
+    if fills is None:
+        return cells.withColumn("filled_round", start)
+    found = fills.groupBy(*cell).agg(*[F.max(b).alias(f"new_{b}") for b in BANDS],
+                                     F.max(F.when(F.col("B5").isNotNull(), F.col("round"))).alias("round"))
+    return cells.join(found, cell, "left").select(
+        *cell, *[F.coalesce(b, f"new_{b}").alias(b) for b in BANDS], F.coalesce(start, "round").alias("filled_round"))
