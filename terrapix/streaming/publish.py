@@ -4,8 +4,9 @@ The bucket listing arrives as a stream of objects.  Per run folder, a
 stateful operator keeps the export shard keys, prediction file keys and
 whether a sidecar was seen; the first time every export file has its
 prediction file and a sidecar exists, the folder is emitted once.  Each
-micro-batch then publishes the tile-dates of the folders that became ready,
-choosing among all ready runs of a tile-date the complete one exported last.
+micro-batch then reads the run table afresh and publishes the tile-dates of
+ready folders not published yet, choosing among all ready runs of a tile-date
+the complete one exported last.  A folder counts as published only afterwards.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from terrapix.functions import keys
 from terrapix.functions.model import LinearModel
 from terrapix.plans.pipeline import complete_runs, publish_table, publishable_pixels
 from terrapix.plans.records import decode_once, predictions_of, records_with_run_length
-from terrapix.sources.tables import SCHEMAS
+from terrapix.session import checkpoint_root
+from terrapix.sources.tables import SCHEMAS, read_table
 from terrapix.streaming.predict import ALL_FILES
 
 READY_STATE = T.StructType([
@@ -61,25 +63,35 @@ def object_kinds(objects: DataFrame) -> DataFrame:
         F.col("folder").isNotNull() & F.col("kind").isNotNull())
 
 
-def start_incremental_publish(spark: SparkSession, listing_root: str, records: DataFrame, runs: DataFrame,
-                              tiles: DataFrame, model: LinearModel, out_root: str, checkpoint: str,
-                              available_now: bool = True):
-    """Start the stream over listing files below ``listing_root``; returns the StreamingQuery."""
+def start_incremental_publish(spark: SparkSession, listing_root: str, root: str, model: LinearModel, out_root: str,
+                              checkpoint: str, available_now: bool = True):
+    """Start the stream over listing files below ``listing_root``; returns the StreamingQuery.
+
+    ``root`` holds the tables of runs, records and tiles as they are when a micro-batch starts.
+    """
     objects = spark.readStream.schema(SCHEMAS["storage_objects"]).option("maxFileAge", ALL_FILES).parquet(listing_root)
     ready = object_kinds(objects).groupBy("folder").applyInPandasWithState(
         _track_ready, T.StructType([T.StructField("folder", T.StringType())]), READY_STATE, "append",
         GroupStateTimeout.NoTimeout)
     out_root = out_root.rstrip("/")
+    checkpoint_root(spark)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
+        records, runs, tiles = (read_table(s, root, t) for t in ("patch_records", "export_runs", "tiles"))
         batch.write.mode("overwrite").parquet(f"{out_root}/_state/ready/batch={batch_id}")
-        all_ready = s.read.parquet(f"{out_root}/_state/ready").select("folder").distinct()
-        new = s.read.parquet(f"{out_root}/_state/ready/batch={batch_id}").select("folder")
-        touched = runs.join(new, "folder").select("tile_id", "run_date").distinct()
-        candidates = runs.join(all_ready, "folder").join(touched, ["tile_id", "run_date"])
-        if candidates.limit(1).count() == 0:
-            return
+        all_ready = s.read.schema("folder string").parquet(f"{out_root}/_state/ready").distinct()
+        waiting = all_ready
+        if batch_id > 0:
+            published = s.read.schema("folder string, batch long").parquet(f"{out_root}/_state/published")
+            waiting = all_ready.join(published.where(F.col("batch") < batch_id), "folder", "left_anti")
+        new = runs.join(waiting, "folder").select("folder", "tile_id", "run_date").checkpoint(eager=True)
+        if not new.isEmpty():
+            touched = new.select("tile_id", "run_date").distinct()
+            publish_ready(s, batch_id, records, runs.join(all_ready, "folder").join(touched, ["tile_id", "run_date"]), tiles)
+        new.select("folder").write.mode("overwrite").parquet(f"{out_root}/_state/published/batch={batch_id}")
+
+    def publish_ready(s: SparkSession, batch_id: int, records: DataFrame, candidates: DataFrame, tiles: DataFrame) -> None:
         rec = records.withColumn("folder", keys.run_folder("file")).join(
             candidates.select("folder"), "folder", "left_semi").drop("folder")
         decoded = decode_once(records_with_run_length(rec, candidates), "n")
