@@ -1,7 +1,7 @@
 """Licence recognition by canonical digests.
 
-Texts that differ only in case, punctuation, spacing, copyright lines or
-accepted spelling variants have the same canonical form.  The digest of that
+Texts that differ only in case, punctuation, spacing, line breaks, copyright
+notices or accepted spelling variants have the same canonical form.  The digest of that
 form joins texts to a table of known licences.
 """
 
@@ -29,10 +29,26 @@ NOTICE = r"(?i)licen[cs]|copyright|permission|public domain|warrant"
 """Lines worth a digest of their own; every known text mentions one of these."""
 
 
+AFTER_NOTICE = (r"all rights reserved|permission (?:is|to)\b|redistribution and use|everyone is permitted|"
+                r"(?:licen[cs]ed|released|distributed) under|th(?:is|e) (?:program|library|software|work|file)\b|"
+                r"\w+ comes with absolutely no warranty")
+"""How the text after a copyright notice begins, should both stand on one line."""
+
+COPYRIGHT_NOTICE = (
+    # the word with a sign or a year, or a sign with a year, then the holder; "copyright holders" in a sentence is no notice
+    r"(?<![\p{L}\p{N}])(?:copyright[ \t:]*(?:\(c\)|©|[\[<{(]?(?:[12][0-9]{3}|yyyy|year)\b)|(?:\(c\)|©)[ \t]*[12][0-9]{3}\b)"
+    rf"[^\n]{{0,200}}?(?=\n|\z|(?<![\p{{L}}\p{{N}}])(?:{AFTER_NOTICE}))"
+    # or a short line that begins with the word and is a paragraph of its own
+    rf"|(?:\A|(?<=\n)[ \t]*\n)[^\p{{L}}\p{{N}}\n]*copyright [^\n]{{1,80}}(?=\s*\z|\n[ \t]*\n|\n[ \t]*(?:{AFTER_NOTICE}))")
+
+
 def canonical_text(text: Column) -> Column:
-    """Lower-case words joined by single spaces, without copyright lines and with one spelling."""
-    lines = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*$", " ")
+    """Lower-case words joined by single spaces, without copyright notices and with one spelling."""
+    lower = F.replace(F.lower(text), F.lit("\r"), F.lit(""))
+    noticed = F.contains(lower, F.lit("copyright")) | F.contains(lower, F.lit("(c)")) | F.contains(lower, F.lit("©"))
+    lines = F.when(noticed, F.regexp_replace(lower, COPYRIGHT_NOTICE, " ")).otherwise(lower)
     words = F.concat(F.lit(" "), F.btrim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+    words = F.replace(words, F.lit(" all rights reserved "), F.lit(" "))
     for variant, word in EQUIVALENT_WORDS.items():
         words = F.replace(words, F.lit(f" {variant} "), F.lit(f" {word} "))
     return F.btrim(words)

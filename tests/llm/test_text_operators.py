@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 import zlib
 
 import pytest
@@ -194,6 +195,23 @@ def test_licences_are_found_in_any_spelling(spark, nothing):
     assert licenses.scan_licenses(nothing, licenses.known_licenses(spark)).count() == 0
 
 
+def test_known_licences_match_however_their_lines_break(spark):
+    """The copyright holder is made up."""
+    known = licenses.known_licenses(spark)
+    notice, rows, expected = "Copyright (c) 2020 Somebody", [], []
+    for name, text in licenses.LICENSE_TEXTS:
+        paragraphs = [" ".join(p.split()) for p in text.strip().split("\n\n")]
+        wrapped = ["\n\n".join(textwrap.fill(p, width) for p in paragraphs) for width in (60, 72, 78, 79, 80, 100)]
+        for form in (*wrapped, "\n\n".join(paragraphs), " ".join(paragraphs)):
+            for whole in (form, f"{notice}\n\n{form}", f"Copyright Somebody\n\n{form}"):
+                rows.append((len(rows), whole))
+                expected.append(name)
+    rows.append((len(rows), f"MIT License {notice} " + " ".join(licenses.LICENSE_TEXTS[0][1].split())))
+    expected.append("MIT")
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()
+    assert [r["license_id"] for r in sorted(found, key=lambda r: r["doc_id"])] == expected
+
+
 def test_languages_of_held_out_texts(spark, nothing):
     """Three made-up languages with syllables of their own."""
     rnd, syllables = random.Random(1), {"aa": ["tho", "ing", "wer"], "bb": ["ñor", "illa", "ado"], "cc": ["sch", "ung", "äb"]}
