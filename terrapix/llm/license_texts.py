@@ -1,4 +1,11 @@
-"""Texts of common short licences and the notices that announce longer ones."""
+"""Texts of common licences and the notices that announce them.
+
+Longer licences are text files in ``license_files``, named by their identifier.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
 
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -38,3 +45,38 @@ LICENSE_TEXTS = (
     ("CC0-1.0", "This work has been dedicated to the public domain under CC0 1.0."),
 )
 """(license identifier, text) of every known text; one licence may have several."""
+
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The 2-Clause BSD License", "BSD License", "The BSD License",
+                     'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The 3-Clause BSD License", "BSD License", "The BSD License",
+                     'BSD 3-Clause "New" or "Revised" License'),
+    "Zlib": ("zlib License", "The zlib License", "The zlib/libpng License"),
+    "Unlicense": ("The Unlicense",),
+}
+"""Headings that licences without a title of their own are published under."""
+
+LAST_TERM = "END OF TERMS AND CONDITIONS"
+"""What follows this line explains how to apply the licence and is often left out."""
+
+
+def entire_licenses() -> list[tuple[str, str]]:
+    """(license identifier, text) of every entire licence in each form it is published in."""
+    texts = [("MIT", MIT), ("ISC", ISC)]
+    texts.append(("MIT", MIT.replace("permission notice shall", "permission notice (including the next paragraph) shall")))
+    texts.append(("ISC", ISC.replace("and/or distribute", "and distribute")))
+    for file in sorted(resources.files("terrapix.llm").joinpath("license_files").iterdir(), key=lambda f: f.name):
+        text = file.read_text("utf-8")
+        texts.append((file.name.removesuffix(".txt"), text))
+        terms, last, _ = text.partition(LAST_TERM)
+        if last:
+            texts += [(texts[-1][0], terms), (texts[-1][0], terms + last)]
+        if file.name.startswith("BSD-"):
+            # conditions are also listed with bullets, which are no words
+            bullets = text
+            for number in "123":
+                bullets = bullets.replace(f"\n{number}. ", "\n* ")
+            texts.append((texts[-1][0], bullets))
+    return texts + [(name, f"{title}\n\n{text}") for name, text in texts for title in TITLES.get(name, ())]

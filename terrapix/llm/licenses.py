@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrapix.llm.license_texts import LICENSE_TEXTS
+from terrapix.llm.license_texts import LICENSE_TEXTS, entire_licenses
 from terrapix.llm.tables import read_text_table
 
 EQUIVALENT_WORDS = {
@@ -18,7 +18,7 @@ EQUIVALENT_WORDS = {
     "acknowledgement": "acknowledgment", "analogue": "analog", "analyse": "analyze", "artefact": "artifact",
     "authorisation": "authorization", "authorised": "authorized", "calibre": "caliber", "cancelled": "canceled",
     "centre": "center", "copyright holder": "copyright owner", "emphasise": "emphasize", "favour": "favor",
-    "fulfil": "fulfill", "initialise": "initialize", "labelling": "labeling", "licence": "license",
+    "fulfil": "fulfill", "https": "http", "initialise": "initialize", "labelling": "labeling", "licence": "license",
     "licences": "licenses", "licenced": "licensed", "maximise": "maximize", "modelled": "modeled",
     "non commercial": "noncommercial", "optimise": "optimize", "organisation": "organization",
     "organise": "organize", "practise": "practice", "programme": "program", "realise": "realize",
@@ -28,6 +28,13 @@ EQUIVALENT_WORDS = {
 NOTICE = r"(?i)licen[cs]|copyright|permission|public domain|warrant"
 """Lines worth a digest of their own; every known text mentions one of these."""
 
+HOLDER_NAMES = (
+    # places where a licence names its holder: texts differ there in the name only
+    r"( neither the names? of| is provided by| in no event shall) (?:[^ ]+ ){1,20}?(?=nor the names of |as is |be liable )"
+    # addresses of the Free Software Foundation, which changed while its licences did not
+    r"| (?:59 temple place(?: suite 330)?|51 franklin st(?:reet)?(?: fifth floor)?|675 mass ave cambridge) "
+    r"(?:boston )?ma [0-9]{5}(?: [0-9]{4})?(?: usa)? ")
+"""Parts of the words of a licence that say nothing about its terms."""
 
 AFTER_NOTICE = (r"all rights reserved|permission (?:is|to)\b|redistribution and use|everyone is permitted|"
                 r"(?:licen[cs]ed|released|distributed) under|th(?:is|e) (?:program|library|software|work|file)\b|"
@@ -37,7 +44,7 @@ AFTER_NOTICE = (r"all rights reserved|permission (?:is|to)\b|redistribution and
 COPYRIGHT_NOTICE = (
     # the word with a sign or a year, or a sign with a year, then the holder; "copyright holders" in a sentence is no notice
     r"(?<![\p{L}\p{N}])(?:copyright[ \t:]*(?:\(c\)|©|[\[<{(]?(?:[12][0-9]{3}|yyyy|year)\b)|(?:\(c\)|©)[ \t]*[12][0-9]{3}\b)"
-    rf"[^\n]{{0,200}}?(?=\n|\z|(?<![\p{{L}}\p{{N}}])(?:{AFTER_NOTICE}))"
+    rf"[^\n]{{0,200}}?(?:\n[ \t]*<[^\n>]*>)?(?=\n|\z|(?<![\p{{L}}\p{{N}}])(?:{AFTER_NOTICE}))"
     # or a short line that begins with the word and is a paragraph of its own
     rf"|(?:\A|(?<=\n)[ \t]*\n)[^\p{{L}}\p{{N}}\n]*copyright [^\n]{{1,80}}(?=\s*\z|\n[ \t]*\n|\n[ \t]*(?:{AFTER_NOTICE}))")
 
@@ -45,10 +52,10 @@ COPYRIGHT_NOTICE = (
 def canonical_text(text: Column) -> Column:
     """Lower-case words joined by single spaces, without copyright notices and with one spelling."""
     lower = F.replace(F.lower(text), F.lit("\r"), F.lit(""))
-    noticed = F.contains(lower, F.lit("copyright")) | F.contains(lower, F.lit("(c)")) | F.contains(lower, F.lit("©"))
-    lines = F.when(noticed, F.regexp_replace(lower, COPYRIGHT_NOTICE, " ")).otherwise(lower)
+    lines = F.regexp_replace(lower, COPYRIGHT_NOTICE, " ")
     words = F.concat(F.lit(" "), F.btrim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     words = F.replace(words, F.lit(" all rights reserved "), F.lit(" "))
+    words = F.regexp_replace(words, HOLDER_NAMES, "$1 ")
     for variant, word in EQUIVALENT_WORDS.items():
         words = F.replace(words, F.lit(f" {variant} "), F.lit(f" {word} "))
     return F.btrim(words)
@@ -56,7 +63,7 @@ def canonical_text(text: Column) -> Column:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The licences that the library knows: ``license_id`` and ``text``."""
-    return spark.createDataFrame(list(LICENSE_TEXTS), "license_id string, text string")
+    return spark.createDataFrame([*LICENSE_TEXTS, *entire_licenses()], "license_id string, text string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -82,6 +89,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("known_id")))).alias("line_licenses")))
 
 
-def document_licenses(spark: SparkSession, root: str) -> DataFrame:
-    """Known licences found in every document."""
-    return scan_licenses(read_text_table(spark, root, "documents"), known_licenses(spark))
+def document_licenses(spark: SparkSession, root: str, further: str | None = None) -> DataFrame:
+    """Known licences found in every document.
+
+    ``further`` names a table below ``root`` with more licences to look for (license_id, text).
+    """
+    known = known_licenses(spark)
+    if further is not None:
+        known = known.unionByName(read_text_table(spark, root, further).select("license_id", "text"))
+    return scan_licenses(read_text_table(spark, root, "documents"), known)

@@ -212,6 +212,22 @@ def test_known_licences_match_however_their_lines_break(spark):
     assert [r["license_id"] for r in sorted(found, key=lambda r: r["doc_id"])] == expected
 
 
+def test_entire_licences_are_known(spark, tmp_path):
+    """Whole texts as published and on one line; the holder and the house licence are made up."""
+    texts = licenses.entire_licenses()
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MPL-2.0", "Unlicense"} <= {n for n, _ in texts}
+    expected = [name for name, _ in texts for _ in range(2)]
+    rows = [(i, form) for i, form in enumerate(f for _, text in texts for f in (text, " ".join(text.split())))]
+    bsd = dict(texts[::-1])["BSD-3-Clause"].replace("the copyright holder nor", "Somebody Inc. nor")
+    rows += [(len(rows), "Copyright 2020 Somebody Inc.\nAll rights reserved.\n\n" + bsd), (len(rows) + 1, "House licence: ask first.")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("House", "House License - ask first")], "license_id string, text string").write.parquet(
+        f"{tmp_path}/house.parquet")
+    for further, last in ((None, None), ("house", "House")):
+        found = licenses.document_licenses(spark, str(tmp_path), further).collect()
+        assert [r["license_id"] for r in sorted(found, key=lambda r: r["doc_id"])] == [*expected, "BSD-3-Clause", last]
+
+
 def test_languages_of_held_out_texts(spark, nothing):
     """Three made-up languages with syllables of their own."""
     rnd, syllables = random.Random(1), {"aa": ["tho", "ing", "wer"], "bb": ["ñor", "illa", "ado"], "cc": ["sch", "ung", "äb"]}
