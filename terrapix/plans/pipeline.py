@@ -19,7 +19,8 @@ from terrapix.functions.model import LinearModel, load_model
 from terrapix.functions.pixels import as_date
 from terrapix.operators import grid as G
 from terrapix.operators import patches as P
-from terrapix.operators.composite import median_composite
+from terrapix.operators.classify import classify
+from terrapix.operators.composite import median_composite, recurring_composite
 from terrapix.plans import grid as GP
 from terrapix.plans.bucket import ASSET_PREFIX
 from terrapix.plans.maps import DEFAULT_RUN_DATE
@@ -236,6 +237,28 @@ def publish(spark: SparkSession, records: DataFrame, runs: DataFrame, tiles: Dat
     return publish_table(rows, table)
 
 
+def republish_tile_dates(spark: SparkSession, root: str, tile_dates: DataFrame, table: str, version: int | None = None) -> None:
+    """Compute the maps of ``tile_dates`` (run_date, tile_id) again and replace just those partitions of ``table``.
+
+    Composites are taken from all deliveries at hand, and every pixel of a
+    tile gets its row, as in a first publication.
+    """
+    dates = [d["run_date"] for d in tile_dates.select("run_date").distinct().collect()]
+    if not dates:
+        return
+    tiles = read_table(spark, root, "tiles").join(tile_dates.select("tile_id").distinct(), "tile_id", "left_semi")
+    pixels = G.place_in_tiles(read_table(spark, root, "scene_pixels").drop("tile_id"), tiles)
+    classified = classify(recurring_composite(pixels, dates), load_model(spark, root, version), ["run_date", "y", "x"], float32=True)
+    cell, name = F.col("cell_deg"), F.concat_ws("/", "tile_id", F.col("run_date").cast("string"))
+    grid = G.tile_pixels(tiles).join(tile_dates.select("run_date", "tile_id"), "tile_id").join(
+        tiles.select("tile_id", "origin_lon", "origin_lat", "cell_deg"), "tile_id")
+    rows = grid.join(classified, ["run_date", "y", "x"], "left").select(
+        asset_name(F.col("tile_id"), name).alias("asset_id"), F.col("run_date").alias("time_start"), "tile_id", "y", "x",
+        (F.col("origin_lon") + (F.col("c") + 0.5) * cell).alias("lon"), (F.col("origin_lat") - (F.col("r") + 0.5) * cell).alias("lat"),
+        "prediction", *[F.col(p).cast("float").alias(p) for p in PROB_COLUMNS])
+    publish_table(rows, table)
+
+
 def skipped_runs(report: str, spark: SparkSession) -> DataFrame:
     """Runs a publication skipped, with the reason."""
     return spark.read.parquet(f"{report}/runs").where(~F.col("complete")).select("folder", "reason")

@@ -15,6 +15,7 @@ from terrapix.operators.deliveries import current_deliveries
 from terrapix.session import scratch_folder
 from terrapix.sources.tables import BANDS, read_table, verified_scan
 from terrapix.plans.maps import DEFAULT_RUN_DATE, YEARLY_RUN_DATES
+from terrapix.plans.pipeline import republish_tile_dates
 
 VALID_BAND_RANGE = (-2000, 16000)
 """Plausible stored band values; values outside it (other than fill) are quarantined."""
@@ -240,7 +241,7 @@ def ndvi_time_series(spark: SparkSession, root: str) -> DataFrame:
     return usable_ndvi_observations(read_table(spark, root, "scene_pixels"))
 
 
-def late_scene_backfill(spark: SparkSession, root: str, run_dates=YEARLY_RUN_DATES) -> DataFrame:
+def late_deliveries(spark: SparkSession, root: str, run_dates=YEARLY_RUN_DATES) -> DataFrame:
     """Per run date and tile: deliveries that arrived after the run although acquired in its window."""
     dates = sorted(as_date(d) for d in run_dates)
     px = read_table(spark, root, "scene_pixels").select("obs_id", "scene_no", "tile_id", "acquired_on", "ingested_at")
@@ -258,6 +259,21 @@ def late_scene_backfill(spark: SparkSession, root: str, run_dates=YEARLY_RUN_DAT
         F.count_distinct(F.when(whole_scene_late, F.col("scene_no"))).alias("late_scenes"))
 
 
+def late_scene_backfill(spark: SparkSession, root: str, run_dates=YEARLY_RUN_DATES, table: str | None = None,
+                        version: int | None = None) -> DataFrame:
+    """Publish the maps that late deliveries changed again; returns those tile-dates with their late deliveries.
+
+    ``table`` is the published table to bring up to date (default a new one);
+    its other tile-dates stay as they are.
+    """
+    found = late_deliveries(spark, root, run_dates)
+    path = scratch_folder(spark, "late-deliveries")
+    found.write.parquet(path)
+    late = spark.read.schema(found.schema).parquet(path)
+    republish_tile_dates(spark, root, late, table or f"{scratch_folder(spark, 'backfill')}/published", version)
+    return late
+
+
 # Plain-SQL statements of the jobs above with their default parameters.
 
 _CURRENT_SQL = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY scene_no, y, x
