@@ -6,7 +6,7 @@ discloses it as far as the term occurs nowhere else: the pointwise mutual
 information of term and entity, over the information content of the entity,
 is 1 for a term that only ever appears with it and near 0 for common words.
 Counts come from the whole corpus.  Terms above one threshold are generalised,
-above a second one removed.
+above a second one removed, wherever they stand in a text that holds the entity.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ CONTEXT_CHARACTERS = 48
 """Terms are taken from so many characters on either side of an entity."""
 
 MIN_CONTEXTS = 3
-"""Different passages that must show a term beside an entity before their tie counts."""
+"""Passages that must show a term beside an entity before their tie counts; one repeated in another text counts again."""
 
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
@@ -69,7 +69,7 @@ def _checked(spans: Column, kind: str) -> Column:
     return F.filter(spans, lambda s: _valid(kind, s["value"]))
 
 
-def _located(text: Column, pattern: str, matches: Column, kind: str) -> Column:
+def _located(text: Column, pattern: str | Column, matches: Column, kind: str) -> Column:
     """Spans of ``matches``: their places follow from the lengths of the pieces between them."""
     gaps = F.transform(F.split(text, pattern, -1), lambda x: F.char_length(x).cast("long"))
     lengths = F.transform(matches, lambda x: F.char_length(x).cast("long"))
@@ -115,28 +115,20 @@ def find_entities(docs: DataFrame) -> DataFrame:
 
 
 def _context_terms(entities: DataFrame) -> DataFrame:
-    """One row per term beside an entity: its place, the entity and a hash of the passage."""
+    """One row per term beside an entity: the entity, the term and hashes of the text and the passage."""
     one = entities.select("doc_id", "text_key", F.explode("entities").alias("e"))
     sides = one.select("doc_id", "text_key", F.concat_ws(":", "e.kind", "e.value").alias("entity"),
-                       F.xxhash64("e.left", "e.right").alias("passage"),
-                       F.explode(F.array(F.struct(F.col("e.left").alias("part"), F.col("e.left_start").alias("at")),
-                                         F.struct(F.col("e.right").alias("part"), F.col("e.end").alias("at")))).alias("side"))
+                       F.xxhash64("e.left", "e.right").alias("passage"), F.explode(F.array("e.left", "e.right")).alias("part"))
     # a word cut off by the edge of the passage stands at its very start or end and is left out
-    part = F.concat(F.regexp_extract("side.part", r"^[\p{L}\p{N}]*", 0), F.lit(""))
-    sides = sides.withColumn("skip", F.char_length(part)).withColumn(
-        "part", F.regexp_replace(F.expr("substring(side.part, skip + 1)"), r"[\p{L}\p{N}]+$", ""))
-    sides = sides.withColumn("terms", F.regexp_extract_all("part", F.lit(TERM), 0))
-    spans = _located(F.col("part"), TERM, F.col("terms"), "term")
-    return sides.select("doc_id", "text_key", "entity", "passage", (F.col("side.at") + F.col("skip")).alias("at"),
-                        F.explode(spans).alias("s")).select(
-        "doc_id", "text_key", "entity", "passage", F.lower("s.value").alias("term"),
-        (F.col("at") + F.col("s.start")).alias("start"), (F.col("at") + F.col("s.end")).alias("end"))
+    whole = F.regexp_replace("part", r"^[\p{L}\p{N}]+|[\p{L}\p{N}]+$", "")
+    return sides.select("doc_id", "text_key", "entity", "passage",
+                        F.explode(F.regexp_extract_all(whole, F.lit(TERM), 0)).alias("term")).withColumn("term", F.lower("term"))
 
 
 def disclosing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
     """``entity``, ``term`` and ``disclosure`` of terms tied to an entity in enough different passages."""
     together = _context_terms(entities).groupBy("entity", "term").agg(
-        F.countDistinct("passage").alias("passages"), F.countDistinct("doc_id").alias("both")).where(
+        F.countDistinct("text_key", "passage").alias("passages"), F.countDistinct("doc_id").alias("both")).where(
         F.col("passages") >= MIN_CONTEXTS)
     per_entity = entities.select("doc_id", F.explode("entities").alias("e")).groupBy(
         F.concat_ws(":", "e.kind", "e.value").alias("entity")).agg(F.countDistinct("doc_id").alias("with_entity"))
@@ -149,6 +141,30 @@ def disclosing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
     return counted.select("entity", "term", F.try_divide(information, content).alias("disclosure"))
 
 
+def _term_spans(docs: DataFrame, entities: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key`` and ``terms``: every place of a term in a text that holds an entity it discloses."""
+    spark = docs.sparkSession
+    risky = disclosing_terms(docs, entities).where(F.col("disclosure") >= GENERALISE_FROM)
+    held = entities.select("doc_id", "text_key", F.explode("entities").alias("e")).select(
+        "doc_id", "text_key", F.concat_ws(":", "e.kind", "e.value").alias("entity")).distinct()
+    kind = F.when(F.max("disclosure") >= REMOVE_FROM, "remove").otherwise("general")
+    wanted = held.join(risky, "entity").groupBy("doc_id", "text_key", "term").agg(kind.alias("kind")).groupBy(
+        "doc_id", "text_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("kinds"))
+    # once written its size is known, so a small table goes to the texts and not the texts to it
+    path = scratch_folder(spark, "terms")
+    wanted.write.parquet(path)
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").join(
+        spark.read.schema(wanted.schema).parquet(path), ["doc_id", "text_key"])
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), 0))
+    forms = texts.select("doc_id", "text_key", "text", "kinds", F.explode(F.filter(
+        words, lambda w: F.map_contains_key("kinds", F.lower(w)))).alias("form"))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])"), "form", F.lit(r"(?![\p{L}\p{N}])"))
+    places = forms.select("doc_id", "text_key", F.lower("form").alias("term"), F.element_at("kinds", F.lower("form")).alias("kind"),
+                          F.explode(_located(F.col("text"), pattern, F.regexp_extract_all("text", pattern, 0), "term")).alias("s"))
+    return places.groupBy("doc_id", "text_key").agg(
+        F.collect_set(F.struct("s.start", "s.end", "kind", F.col("term").alias("value"))).alias("terms"))
+
+
 def private_spans(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key`` and sorted ``spans`` (start, end, kind, value) of every row.
 
@@ -160,15 +176,13 @@ def private_spans(docs: DataFrame) -> DataFrame:
     found = find_entities(docs)
     found.write.parquet(path)
     entities = spark.read.schema(found.schema).parquet(path)
-    risky = disclosing_terms(docs, entities.where(F.size("entities") > 0)).where(F.col("disclosure") >= GENERALISE_FROM)
-    kind = F.when(F.col("disclosure") >= REMOVE_FROM, "remove").otherwise("general")
-    terms = _context_terms(entities).join(risky, ["entity", "term"]).groupBy("doc_id", "text_key").agg(
-        F.collect_set(F.struct("start", "end", kind.alias("kind"), F.col("term").alias("value"))).alias("terms"))
+    terms = _term_spans(docs, entities.where(F.size("entities") > 0))
     base = F.transform("entities", lambda e: F.struct(
         e["start"].alias("start"), e["end"].alias("end"), e["kind"].alias("kind"), e["value"].alias("value")))
     nothing = F.array().cast(f"array<{SPAN}>")
+    outside = F.filter("terms", lambda t: ~F.exists("entities", lambda e: (e["start"] <= t["start"]) & (t["end"] <= e["end"])))
     return entities.join(terms, ["doc_id", "text_key"], "left").select(
-        "doc_id", "text_key", F.concat(base, F.coalesce("terms", nothing)).alias("spans"))
+        "doc_id", "text_key", F.concat(base, F.coalesce(outside, nothing)).alias("spans"))
 
 
 def sanitise_documents(docs: DataFrame) -> DataFrame:

@@ -258,6 +258,18 @@ def test_personal_data_is_found_and_replaced(spark, nothing):
     assert sanitise.sanitise_documents(nothing).count() == 0
 
 
+def test_disclosing_names_are_masked_in_the_whole_text(spark):
+    """An invented contact block, word for word in different texts, with the name again far from it."""
+    block = "Please write to Zanzibari at zoe@mail.example for details"
+    far = "word " * 40
+    rows = [(i, f"{chr(97 + i) * 5} {far}{block} {far}Later ZANZIBARI agreed, and Zanzibari left") for i in range(4)]
+    rows += [(10 + i, f"Please write at length for details to {chr(97 + i) * 6}") for i in range(30)]
+    clean = {r["doc_id"]: r["text"] for r in sanitise.sanitise_documents(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all("zanzibari" not in clean[i].lower() and "[EMAIL]" in clean[i] and "agreed" in rows[i][1] for i in range(4))
+    assert all(clean[i] == text for i, text in rows[4:])
+
+
 def test_digest_of_no_spans_is_that_of_nothing(spark):
     df = spark.createDataFrame([(1, "plain")], "doc_id long, text string")
     row = sanitise.private_spans(df).select(sanitise.span_list("spans").alias("s")).first()
