@@ -19,8 +19,11 @@ from terrapix.session import scratch_folder
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language (no text or no letter)."""
     network = language.train_network(docs)
-    found = language.identify_languages(docs, network)
-    rejected = found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id")
+    if network is None:  # no labels to learn languages from, which says nothing about the texts
+        rejected = docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))).select("doc_id")
+    else:
+        found = language.identify_languages(docs, network)
+        rejected = found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -55,3 +55,9 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark):
     assert kept.where("text IS NULL").count() == 0
     packed = corpus_pipeline.STAGES[-1][1](spark, kept, root)
     assert packed.select("doc_id").distinct().count() == kept.count()
+
+
+def test_documents_without_language_labels_are_kept(spark):
+    rows = [(1, "Plain words", None), (2, "été", None), (3, None, None), (4, "12 !", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()) == [1, 2]
