@@ -8,6 +8,7 @@ goes on there, and reports the bytes between as a quarantined gap.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -24,6 +25,7 @@ MIN_REVISIT_BYTES = 100
 FILE_BYTES = 64 << 20
 MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
+DIGESTS = ("md5", "sha1", "sha224", "sha256", "sha384", "sha512")
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORDS = ("file string, offset bigint, length bigint, problem string, page_id bigint, url string, record_type string, "
@@ -45,6 +47,20 @@ def format_record(page_id: int, url: str | None, payload: bytes, digest: str, fi
     return "\r\n".join(lines).encode("utf-8", "replace") + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def digest_fits(labelled: str, data: bytes) -> bool:
+    """Whether ``data`` has the digest ``algorithm:value``; True if the algorithm or the encoding is unknown."""
+    name, _, value = labelled.partition(":")
+    name, value = name.strip().lower().replace("-", ""), value.strip().rstrip("=")
+    if name not in DIGESTS:
+        return True
+    found = hashlib.new(name, data, usedforsecurity=False).digest()
+    forms = {len(form): (form, change) for form, change in (
+        (found.hex(), str.lower), (base64.b32encode(found).decode().rstrip("="), str.upper),
+        (base64.b64encode(found).decode().rstrip("="), str))}
+    form, change = forms.get(len(value), (None, str))
+    return form is None or change(value) == form
+
+
 def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
     """The record at ``at`` and the position after it; ValueError if a check fails."""
     head = data.find(b"\r\n\r\n", at)
@@ -65,9 +81,11 @@ def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
     end = start + int(size)
     if data[end:end + 4] != b"\r\n\r\n":
         raise ValueError("content length does not fit")
-    http, _, payload = data[start:end].partition(b"\r\n\r\n")
-    kind, digest = headers.get("warc-type"), headers.get("warc-payload-digest", "").removeprefix("sha256:")
-    if kind == "response" and digest and hashlib.sha256(payload).hexdigest() != digest:
+    http, payload = b"", data[start:end]
+    if headers.get("content-type", "application/http" if payload.startswith(b"HTTP/") else "").lower().startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    kind, digest = headers.get("warc-type"), headers.get("warc-payload-digest", "")
+    if kind == "response" and not digest_fits(digest, payload):
         raise ValueError("payload digest does not fit")
     length = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", http)
 
@@ -76,7 +94,7 @@ def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
         return int(found[1]) if found else None
 
     return {"page_id": page("warc-record-id"), "url": headers.get("warc-target-uri"), "record_type": kind,
-            "refers_to": page("warc-refers-to"), "payload_digest": digest,
+            "refers_to": page("warc-refers-to"), "payload_digest": digest.removeprefix("sha256:"),
             "payload_bytes": int(length[1]) if kind == "revisit" and length else len(payload),
             "payload": payload if kind != "revisit" else None}, end + 4
 

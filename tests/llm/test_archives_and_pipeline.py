@@ -1,5 +1,6 @@
 """Web archives, damaged on purpose, and the corpus pipeline over a small table."""
 
+import base64
 import gzip
 import hashlib
 import os
@@ -42,6 +43,24 @@ def test_reader_goes_on_after_damage():
         assert sum(size for _, size, _, _ in warc.salvage_records(b"junk" + parts[0])) == 4 + len(parts[0])
 
 
+def test_archives_of_other_tools_are_read():
+    """Invented records with other digests, and with content that has no HTTP header."""
+    def record(kind, content_type, block, digest):
+        return (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:x:1>\r\nContent-Type: {content_type}\r\n"
+                f"WARC-Payload-Digest: {digest}\r\nContent-Length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+    page, http = b"<p>one</p>\r\n\r\ntwo", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    sha1 = hashlib.sha1(page).digest()
+    good = ["sha1:" + base64.b32encode(sha1).decode(), "sha1:" + sha1.hex().upper(), "md5:" + hashlib.md5(page).hexdigest(),
+            "sha256:" + base64.b32encode(hashlib.sha256(page).digest()).decode(), "blake9:abc", "sha256:" + hashlib.sha256(page).hexdigest()]
+    data = b"".join(record("response", "application/http; msgtype=response", http + page, d) for d in good)
+    data += record("conversion", "text/plain", page, good[0]) + record("resource", "text/html", b"no blank line", "sha1:x")
+    found = list(warc.salvage_records(data))
+    assert [(p, r and r["payload"]) for _, _, p, r in found] == [(None, page)] * 7 + [(None, b"no blank line")]
+    damaged = record("response", "application/http", http + page[::-1], good[0])
+    assert [p for _, _, p, _ in warc.salvage_records(damaged)] == ["payload digest does not fit"]
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark):
     root = data_dir("odd")
     docs = spark.read.parquet(os.path.join(root, "documents.parquet"))
