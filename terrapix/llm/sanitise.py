@@ -31,7 +31,10 @@ MARKERS = {"email": "@", "phone": "+"}
 
 TERM = r"(?<![\p{L}\p{N}])\p{L}{4,}+(?![\p{L}\p{N}])"
 CONTEXT_CHARACTERS = 48
-"""Terms are taken from so many characters on either side of an entity."""
+"""Terms are taken from so many characters on either side of an entity, up to the next one of its kind."""
+
+BLOCK = 256
+"""Values summed one by one before sums of whole blocks are used."""
 
 MIN_CONTEXTS = 3
 """Passages that must show a term beside an entity before their tie counts; one repeated in another text counts again."""
@@ -69,21 +72,46 @@ def _checked(spans: Column, kind: str) -> Column:
     return F.filter(spans, lambda s: _valid(kind, s["value"]))
 
 
-def _located(text: Column, pattern: str | Column, matches: Column, kind: str) -> Column:
-    """Spans of ``matches``: their places follow from the lengths of the pieces between them."""
-    gaps = F.transform(F.split(text, pattern, -1), lambda x: F.char_length(x).cast("long"))
-    lengths = F.transform(matches, lambda x: F.char_length(x).cast("long"))
-    zero = F.lit(0).cast("long")
+def _with_running(df: DataFrame, values: str, combine) -> tuple[DataFrame, Column]:
+    """``combine`` over the first ``n`` of an array column, as a function of ``n``, in bounded work for each use.
+
+    Columns that functions over arrays use several times are computed once per
+    row, so everything a use needs is laid out as a column before.
+    """
+    zero, first, blocks, before = F.lit(0).cast("long"), F.lit(1), f"{values}_blocks", f"{values}_before"
+
+    def over(array: str, start: Column, n: Column) -> Column:
+        return F.aggregate(F.slice(array, start, n), zero, combine)
+
+    last = F.floor(F.size(values) / BLOCK).cast("int")
+    df = df.withColumn(blocks, F.transform(F.sequence(F.lit(0), last), lambda b: over(values, b * BLOCK + 1, F.lit(BLOCK))))
+    df = df.withColumn(before, F.transform(F.sequence(F.lit(0), F.size(blocks) - 1), lambda b: over(blocks, first, b)))
+
+    def running(n: Column) -> Column:
+        block = F.floor(n / BLOCK).cast("int")
+        whole = F.when(F.size(before) > 0, F.get(before, block))
+        return combine(whole, F.when(F.size(values) > 0, over(values, block * BLOCK + 1, (n % BLOCK).cast("int"))).otherwise(zero))
+
+    return df, running
+
 
-    def total(values: Column, n: Column) -> Column:
-        return F.aggregate(F.slice(values, 1, n), zero, lambda a, b: a + b)
+def _with_spans(df: DataFrame, matches: str, pattern: str | Column, kind: str) -> DataFrame:
+    """Replace the matches of a pattern in ``text`` by spans: their places follow from the pieces between them."""
+    gaps, sizes = f"{matches}_gaps", f"{matches}_sizes"
+    size = F.char_length
+    df = df.withColumn(gaps, F.when(F.size(matches) > 0, F.split("text", pattern, -1)).otherwise(F.array().cast("array<string>")))
+    df = df.withColumn(sizes, F.flatten(F.zip_with(gaps, matches, lambda gap, match: F.array(
+        size(gap).cast("long"), F.coalesce(size(match), F.lit(0)).cast("long")))))
+    df, total = _with_running(df, sizes, lambda a, b: a + b)
 
     def span(value: Column, i: Column) -> Column:
-        start = total(gaps, i + 1) + total(lengths, i)
-        return F.struct(start.alias("start"), (start + F.char_length(value)).alias("end"),
-                        F.lit(kind).alias("kind"), value.alias("value"))
+        start = total(2 * i + 1)
+        return F.struct(start.alias("start"), (start + size(value)).alias("end"), F.lit(kind).alias("kind"), value.alias("value"),
+                        F.right(F.get(gaps, i), F.lit(CONTEXT_CHARACTERS)).alias("left"),
+                        F.left(F.get(gaps, i + 1), F.lit(CONTEXT_CHARACTERS)).alias("right"))
 
-    return F.when(F.size(matches) > 0, F.transform(matches, span)).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return df.withColumn(matches, F.transform(matches, span)).drop(
+        gaps, sizes, f"{sizes}_blocks", f"{sizes}_before")
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
@@ -98,20 +126,9 @@ def find_entities(docs: DataFrame) -> DataFrame:
         if kind in MARKERS:
             found = F.when(F.contains("text", F.lit(MARKERS[kind])), found).otherwise(F.array().cast("array<string>"))
         df = df.withColumn(f"_{kind}", found)
-    spans = [_checked(_located(F.col("text"), p, F.col(f"_{k}"), k), k) for k, p in PATTERNS.items()]
-    df = df.select("doc_id", "text_key", "text", F.concat(*spans).alias("_spans"))
-
-    def near(start: Column, length: Column) -> Column:
-        # one character more on each side shows whether the outermost word is whole
-        return F.substring(F.col("text"), start.cast("int"), length.cast("int"))
-
-    width = CONTEXT_CHARACTERS
-    context = F.transform("_spans", lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["value"].alias("value"),
-        F.greatest(s["start"] - width, F.lit(0)).alias("left_start"),
-        near(F.greatest(s["start"] - width, F.lit(0)) + 1, F.least(s["start"], F.lit(width))).alias("left"),
-        near(s["end"] + 1, F.lit(width)).alias("right")))
-    return df.select("doc_id", "text_key", context.alias("entities"))
+    for kind, pattern in PATTERNS.items():
+        df = _with_spans(df, f"_{kind}", F.lit(pattern), kind)
+    return df.select("doc_id", "text_key", F.concat(*[_checked(F.col(f"_{k}"), k) for k in PATTERNS]).alias("entities"))
 
 
 def _context_terms(entities: DataFrame) -> DataFrame:
@@ -159,8 +176,10 @@ def _term_spans(docs: DataFrame, entities: DataFrame) -> DataFrame:
     forms = texts.select("doc_id", "text_key", "text", "kinds", F.explode(F.filter(
         words, lambda w: F.map_contains_key("kinds", F.lower(w)))).alias("form"))
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])"), "form", F.lit(r"(?![\p{L}\p{N}])"))
-    places = forms.select("doc_id", "text_key", F.lower("form").alias("term"), F.element_at("kinds", F.lower("form")).alias("kind"),
-                          F.explode(_located(F.col("text"), pattern, F.regexp_extract_all("text", pattern, 0), "term")).alias("s"))
+    forms = forms.withColumn("pattern", pattern).withColumn("found", F.regexp_extract_all("text", F.col("pattern"), 0))
+    places = _with_spans(forms, "found", F.col("pattern"), "term").select(
+        "doc_id", "text_key", F.lower("form").alias("term"), F.element_at("kinds", F.lower("form")).alias("kind"),
+        F.explode("found").alias("s"))
     return places.groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("s.start", "s.end", "kind", F.col("term").alias("value"))).alias("terms"))
 
@@ -193,20 +212,24 @@ def sanitise_documents(docs: DataFrame) -> DataFrame:
     """
     spans = private_spans(docs).where(F.size("spans") > 0).select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.array_sort("spans").alias("_spans")).distinct()
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    joined = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row")).withColumn("text", F.col("row.text")).join(
+        spans, (F.col("row.doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
+    none = F.array().cast("array<bigint>")
+    joined = joined.withColumn("_ends", F.coalesce(F.transform("_spans", lambda s: s["end"]), none)).withColumn(
+        "_letters", F.when(F.size("_ends") > 0, F.split("text", "")))
+    joined, reached = _with_running(joined, "_ends", lambda a, b: F.greatest(a, b))
+
+    def letters(start: Column, end: Column) -> Column:
+        return F.array_join(F.slice("_letters", (start + 1).cast("int"), (end - start).cast("int")), "")
 
-    def cut(done: Column, span: Column) -> Column:
+    def replaced(span: Column, i: Column) -> Column:
         label = F.when(span["kind"] == "remove", "").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        between = F.substring(F.col("text"), (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        return F.when(span["start"] >= done["at"], F.struct(
-            span["end"].alias("at"), F.concat(done["out"], between, label).alias("out"))).otherwise(
-            F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["out"].alias("out")))
+        done = reached(i)
+        return F.when(span["start"] >= done, F.concat(letters(done, span["start"]), label)).otherwise("")
 
-    clean = F.aggregate("_spans", start, cut, lambda done: F.concat(
-        done["out"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.char_length("text"))))
-    joined = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row")).withColumn("text", F.col("row.text")).join(
-        spans, (F.col("row.doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
-    changed = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)
+    clean = F.concat(F.array_join(F.transform("_spans", replaced), ""),
+                     letters(F.array_max("_ends"), F.size("_letters").cast("long")))
+    changed = F.when(F.size("_ends") > 0, clean).otherwise(F.col("text"))
     return joined.select(F.col("row").withField("text", changed).alias("row")).select("row.*")
 
 

@@ -28,11 +28,13 @@ BLOCK_IDS = 1 << 19
 
 MAGIC = b"TOKENIDS"
 HEADER = "<8sQQIIIQ"  # magic, start, ids, documents, checkpoints, lanes, words
-STAGED = "part int, block int, offset bigint, doc_ids array<bigint>, lengths array<bigint>, ids binary"
+STAGED = "part int, block int, offset bigint, doc_ids array<bigint>, lengths array<bigint>, ids binary, counts array<bigint>"
+"""``counts`` stands in the last row of each part: how often every id occurs in it."""
 
 
 def _tokenise(vocabulary: bytes, end_id: int | None):
     def run(batches):
+        import numpy as np
         import pyarrow as pa
         from pyspark import TaskContext
 
@@ -40,13 +42,19 @@ def _tokenise(vocabulary: bytes, end_id: int | None):
         end = b"" if end_id is None else struct.pack("<I", end_id)
         block = offset = size = 0
         doc_ids, lengths, chunks = [], [], []
+        counts = np.zeros(0, np.int64)
 
-        def staged():
+        def staged(last=False):
+            nonlocal counts
+            ids = b"".join(chunks)
+            new = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(counts))
+            new[:len(counts)] += counts
+            counts = new
             return pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([block], pa.int32()), pa.array([offset], pa.int64()),
                  pa.array([doc_ids], pa.list_(pa.int64())), pa.array([lengths], pa.list_(pa.int64())),
-                 pa.array([b"".join(chunks)], pa.binary())],
-                names=["part", "block", "offset", "doc_ids", "lengths", "ids"])
+                 pa.array([ids], pa.binary()), pa.array([counts if last else None], pa.list_(pa.int64()))],
+                names=["part", "block", "offset", "doc_ids", "lengths", "ids", "counts"])
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -59,25 +67,11 @@ def _tokenise(vocabulary: bytes, end_id: int | None):
                     yield staged()
                     block, offset, size = block + 1, offset + size, 0
                     doc_ids, lengths, chunks = [], [], []
-        if doc_ids:
-            yield staged()
+        if doc_ids or block:
+            yield staged(last=True)
     return run
 
 
-def _count_ids(batches):
-    import numpy as np
-    import pyarrow as pa
-
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch.column(0):
-            new = np.bincount(np.frombuffer(ids.as_py(), "<u4"), minlength=len(counts))
-            new[:len(counts)] += counts
-            counts = new
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(counts[seen], pa.int64())], names=["id", "n"])
-
-
 def _write_blocks(folder: str, counts: bytes, starts: dict[int, int]):
     def run(batches):
         import numpy as np
@@ -125,7 +119,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     ordered.mapInArrow(_tokenise(read_vocabulary(vocabulary), end_id), STAGED).write.option(
         "compression", "zstd").parquet(staging)
     staged = spark.read.schema(STAGED).parquet(staging)
-    found = staged.select("ids").mapInArrow(_count_ids, "id bigint, n bigint").groupBy("id").agg(F.sum("n")).collect()
+    found = staged.select(F.posexplode("counts").alias("id", "n")).where("n > 0").groupBy("id").agg(F.sum("n")).collect()
     counts = np.zeros(max((r[0] for r in found), default=-1) + 1, "<u8")
     for token, n in found:
         counts[token] = n
@@ -136,7 +130,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     shared = AtomicFile(f"{folder}/frequencies")
     shared.write(counts.tobytes())
     shared.close()
-    return staged.mapInArrow(_write_blocks(folder, counts.tobytes(), starts), "bytes bigint").agg(
+    return staged.drop("counts").mapInArrow(_write_blocks(folder, counts.tobytes(), starts), "bytes bigint").agg(
         F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
 
 
@@ -163,7 +157,7 @@ def parse_blocks(content: bytes):
         at += 4
 
 
-def _read_blocks(folder: str):
+def _read_blocks(folder: str, checksums: bool):
     def run(batches):
         import numpy as np
         import pyarrow as pa
@@ -179,23 +173,28 @@ def _read_blocks(folder: str):
                 for start, doc_ids, lengths, block in parse_blocks(read_file(path)):
                     ids = decode_block(block, table, symbols).astype("<u4").tobytes()
                     ends = np.cumsum(lengths)
+                    texts = [ids[4 * (e - n):4 * e] for e, n in zip(ends.tolist(), lengths.tolist())]
+                    last = pa.array(map(zlib.crc32, texts), pa.int64()) if checksums else pa.array(texts, pa.binary())
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(doc_ids), pa.array(start + ends - lengths), pa.array(lengths),
-                         pa.array([ids[4 * (e - n):4 * e] for e, n in zip(ends.tolist(), lengths.tolist())], pa.binary())],
-                        names=["doc_id", "start", "n_tokens", "ids"])
+                        [pa.array(doc_ids), pa.array(start + ends - lengths), pa.array(lengths), last],
+                        names=["doc_id", "start", "n_tokens", "ids_crc32" if checksums else "ids"])
     return run
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, ``start``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit) of every document written."""
+def read_token_files(spark: SparkSession, folder: str, checksums: bool = False) -> DataFrame:
+    """``doc_id``, ``start``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit) of every document written.
+
+    With ``checksums`` the tasks that decode the ids return ``ids_crc32`` in their place.
+    """
     ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.ids").load(folder)
     return files.select("path").mapInArrow(
-        _read_blocks(folder), "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+        _read_blocks(folder, checksums),
+        "doc_id bigint, start bigint, n_tokens bigint, " + ("ids_crc32 bigint" if checksums else "ids binary"))
 
 
 def token_id_report(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """Write all documents as token-id files, read them back and describe each document's ids."""
     folder = scratch_folder(spark, "token-files")
     write_token_files(read_text_table(spark, root, "documents"), folder, vocabulary or default_vocabulary())
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, folder, checksums=True)

@@ -19,8 +19,8 @@ _BYTE_CHARACTERS = {b: chr(b) for b in _PRINTABLE} | {
     b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 """The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, others from U+0100."""
 
-MAX_CACHED_WORDS = 500_000
-"""Words remembered per Python worker (about 200 bytes each); the memory starts afresh beyond it."""
+MAX_CACHED_WORDS = 1_000_000
+"""Words remembered per Python worker (about 200 bytes each); beyond it, those not met lately are forgotten."""
 
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -41,15 +41,21 @@ class WordEncoder(dict):
         self._tokenizer = Tokenizer.from_buffer(vocabulary)
         self._tokenize = self._tokenizer.model.tokenize
         self._max_words = max_words
+        self._earlier: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_PUNCTUATION)
-        if not stem or stem == word:
-            ids = self._letters(word) or self._any(word)
-        elif stem in self or self._letters(stem):  # signs after the last letter form a piece of their own
-            ids = self[stem] + self[word[len(stem):]]
-        else:
-            ids = self._any(word)
+        ids = self._earlier.get(word)
+        if ids is None:
+            stem = word.rstrip(_PUNCTUATION)
+            if b"<|" in word:  # may hold a special token
+                ids = self._any(word)
+            elif not stem or stem == word:
+                ids = self._letters(word) or self._any(word)
+            elif stem[-1:].isalnum() or self._letters(stem):
+                # signs after a letter or digit form a piece of their own; after another sign they join it
+                ids = self[stem] + self[word[len(stem):]]
+            else:
+                ids = self._any(word)
         self[word] = ids
         return ids
 
@@ -62,8 +68,7 @@ class WordEncoder(dict):
             if max(text) >= "\u0250" or not is_normalized("NFC", text):
                 return None
             text = word.decode("latin-1").translate(_BYTE_CHARACTERS)
-        self[word] = ids = array("I", [t.id for t in self._tokenize(text)]).tobytes()
-        return ids
+        return array("I", [t.id for t in self._tokenize(text)]).tobytes()
 
     def _any(self, word: bytes) -> bytes:
         return array("I", self._tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
@@ -72,7 +77,8 @@ class WordEncoder(dict):
         """Ids of the whole text without special tokens; empty for NULL."""
         if not text:
             return b""
-        if len(self) > self._max_words:
+        if 2 * len(self) > self._max_words:
+            self._earlier = dict(self)
             self.clear()
         data = text.encode("utf-8", "replace")
         words = (data if b"<|" in data else data.lower()).split()  # special tokens are matched before lower-casing

@@ -51,6 +51,19 @@ def _tokenizer():
     return Tokenizer.from_file(default_vocabulary())
 
 
+def test_token_ids_do_not_depend_on_words_seen_before():
+    from tokenizers import Tokenizer
+
+    from terrapix.llm.tokens import WordEncoder, read_vocabulary
+
+    encoder, library = WordEncoder(read_vocabulary(default_vocabulary()), 2000), Tokenizer.from_file(default_vocabulary())
+    rnd = random.Random(1)
+    parts = ["yes", "no", "été", "x1", "3", "日本", "²", "I'm", "'s", "İ", "ﬁ", "e\u0301", "<|endoftext|>", "<|endoftext", *"“”…€–—.,;:!?'\"()%&|<>-_«»°\u00a0\u3000"]
+    for _ in range(5000):
+        text = " ".join("".join(rnd.choice(parts) for _ in range(rnd.randint(1, 5))) for _ in range(2))
+        assert list(memoryview(encoder.encode(text)).cast("I")) == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_files_hold_the_library_ids(spark, docs, texts, nothing):
     folder, tokenizer, start = scratch_folder(spark, "test-token-files"), _tokenizer(), 0
     write_token_files(docs, folder, default_vocabulary())
