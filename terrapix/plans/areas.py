@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrapix.functions.geometry import DEFAULT_GRID, point_in_ring, pixels_in_areas, pixels_near_areas, ring_bbox, ring_is_area
+from terrapix.functions.geometry import (
+    DEFAULT_GRID, SPAN_BITS, area_edges, area_spans, pixels_in_areas, pixels_near_areas, ring_bbox, ring_is_area, row_spans,
+)
+from terrapix.functions.model import load_model
+from terrapix.operators.classify import classify
+from terrapix.operators.composite import recurring_composite
 from terrapix.plans.maps import (
     DEFAULT_RUN_DATE, LAND_COVER_MAP_SQL as _MAP_2024, YEARLY_LAND_COVER_SQL as _YEARLY, YEARLY_RUN_DATES,
     land_cover_map, yearly_land_cover,
@@ -36,9 +41,8 @@ def _blocks(lo_lon, hi_lon, lo_lat, hi_lat):
 def area_tile_pixels(tiles: DataFrame, areas: DataFrame) -> DataFrame:
     """Every tile pixel whose centre lies in an area: area_id, tile_id, y, x, lon, lat.
 
-    Tiles and areas are paired through coarse degree blocks (an equi-join),
-    then only the pixels of a tile inside the area's bounding box are
-    generated and tested, so work follows the overlap, not tiles x areas.
+    Tiles and areas are paired through coarse degree blocks (an equi-join).
+    Each pair's pixels are generated from its spans, so none is tested.
     """
     t = tiles.select("tile_id", "tile_row", "tile_col", "origin_lon", "origin_lat", "cell_deg", "width", "height")
     t_lo_lon, t_hi_lon = F.col("origin_lon"), F.col("origin_lon") + F.col("width") * F.col("cell_deg")
@@ -52,25 +56,16 @@ def area_tile_pixels(tiles: DataFrame, areas: DataFrame) -> DataFrame:
     abx, aby = _blocks(F.col("a_lo_lon"), F.col("a_hi_lon"), F.col("a_lo_lat"), F.col("a_hi_lat"))
     area_blocks = a.select("area_id", abx.alias("gx")).join(a.select("area_id", aby.alias("gy")), "area_id")
     pairs = area_blocks.join(tile_blocks, ["gx", "gy"]).select("area_id", "tile_id").distinct()
-    cand = pairs.join(a, "area_id").join(t, "tile_id")
-    cell = F.col("cell_deg")
-    c0 = F.greatest(F.lit(0), F.floor((F.col("a_lo_lon") - F.col("origin_lon")) / cell).cast("int"))
-    c1 = F.least(F.col("width") - 1, F.floor((F.col("a_hi_lon") - F.col("origin_lon")) / cell).cast("int"))
-    r0 = F.greatest(F.lit(0), F.floor((F.col("origin_lat") - F.col("a_hi_lat")) / cell).cast("int"))
-    r1 = F.least(F.col("height") - 1, F.floor((F.col("origin_lat") - F.col("a_lo_lat")) / cell).cast("int"))
-    # pairs are few, so their rows are spread over all tasks before the pixels are generated
-    rows = cand.where((c0 <= c1) & (r0 <= r1)).withColumn("_r", F.explode(F.sequence(r0, r1)))
-    rows = rows.repartition("area_id", "tile_id", "_r")
-    cand = rows.withColumn("_c", F.explode(F.sequence(c0, c1)))
-    lon = F.col("origin_lon") + (F.col("_c") + 0.5) * cell
-    lat = F.col("origin_lat") - (F.col("_r") + 0.5) * cell
-    px = cand.select("area_id", "tile_id",
-                     (F.col("tile_row") * F.col("height") + F.col("_r")).alias("y"),
-                     (F.col("tile_col") * F.col("width") + F.col("_c")).alias("x"),
-                     lon.alias("lon"), lat.alias("lat"))
-    px = px.join(areas.select("area_id", "ring"), "area_id")
-    return px.where(point_in_ring(F.col("lon"), F.col("lat"), F.col("ring"))).drop("ring").select(
-        "area_id", "tile_id", "y", "x", "lon", "lat")
+    edges = area_edges(areas.select("area_id", F.array("ring").alias("rings")), ["area_id"])
+    spans = row_spans(edges.join(pairs, "area_id").join(t, "tile_id"), t.columns + ["area_id"], F.col("origin_lon"),
+                      F.col("origin_lat"), F.col("cell_deg"), rows=F.col("height"))
+    first, last = F.greatest("first", F.lit(0).cast("long")), F.least("last", F.col("width").cast("long") - 1)
+    cells = spans.where(first <= last).withColumn("_c", F.explode(F.sequence(first, last)))
+    return cells.select(
+        "area_id", "tile_id", (F.col("tile_row") * F.col("height") + F.col("row")).cast("int").alias("y"),
+        (F.col("tile_col") * F.col("width") + F.col("_c")).cast("int").alias("x"),
+        (F.col("origin_lon") + (F.col("_c") + 0.5) * F.col("cell_deg")).alias("lon"),
+        (F.col("origin_lat") - (F.col("row") + 0.5) * F.col("cell_deg")).alias("lat"))
 
 
 def area_membership(spark: SparkSession, root: str) -> DataFrame:
@@ -116,6 +111,17 @@ def area_class_area(spark: SparkSession, root: str, run_dates=YEARLY_RUN_DATES)
         F.count(F.lit(1)).alias("pixels"), F.sum(pixel_area_km2(F.col("lat"))).alias("area_km2"))
 
 
+def region_class_area(spark: SparkSession, root: str, regions: DataFrame, run_dates=YEARLY_RUN_DATES) -> DataFrame:
+    """As area_class_area for ``regions`` of several ``rings``: parts, holes and islands within the holes."""
+    spans = area_spans(regions)
+    pixels = read_table(spark, root, "scene_pixels")
+    near = (F.col("y") == F.col("row")) & (F.shiftright("x", SPAN_BITS) == F.col("part")) & F.col("x").between(F.col("first"), F.col("last"))
+    model = load_model(spark, root)
+    maps = classify(recurring_composite(pixels.join(spans, near, "left_semi"), run_dates), model, ["run_date", "y", "x"])
+    return pixels_in_areas(maps.select("run_date", "y", "x", "prediction"), regions).groupBy("area_id", "run_date", "prediction").agg(
+        F.count(F.lit(1)).alias("pixels"), F.sum(pixel_area_km2(F.col("lat"))).alias("area_km2"))
+
+
 def area_probability_summary(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Mean class probabilities and the most frequent class of each area in one map."""
     areas = _areas(spark, root)

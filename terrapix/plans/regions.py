@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapix.functions import keys
-from terrapix.functions.geometry import DEFAULT_GRID, pixels_near_areas, point_in_ring, ring_bbox, ring_is_area
+from terrapix.functions.geometry import (
+    DEFAULT_GRID, area_edges, pixels_near_areas, ring_bbox, ring_is_area, row_spans,
+)
 from terrapix.functions.pixels import as_date
 from terrapix.operators import patches as P
 from terrapix.operators.composite import median_composite
@@ -91,14 +93,14 @@ def export_regions(spark: SparkSession, root: str, out_root: str, run_date=DEFAU
                      grids.select(region_folder(F.col("area_id")).alias("tile_id"), "total_patches"), per_file)
     composite = median_composite(pixels_near_areas(read_table(spark, root, "scene_pixels"), areas), r).select("y", "x", *BANDS)
     patches = grids.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("total_patches") - 1)).alias("patch_index"))
-    row, col = _cell_position("patch_index", "i")
-    cells = (patches.repartition("area_id", "patch_index").join(areas, "area_id")
-             .withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(pw * ph - 1))))
-             .withColumn("_r", row).withColumn("_c", col))
-    lon, lat = _cell_centre("_r", "_c")
-    cells = cells.withColumn("lon", lon).withColumn("lat", lat).where(point_in_ring(F.col("lon"), F.col("lat"), F.col("ring")))
-    cells = cells.select("area_id", "patch_index", "i", DEFAULT_GRID.y_of(F.col("lat")).alias("y"),
-                         DEFAULT_GRID.x_of(F.col("lon")).alias("x"))
+    spans = row_spans(area_edges(areas.select("area_id", F.array("ring").alias("rings")), ["area_id"]).join(
+        grids.select("area_id", "affine", "patches_per_row"), "area_id"), ["area_id", "affine", "patches_per_row"],
+        F.col("affine")[2], F.col("affine")[5], F.col("affine")[0])
+    cells = spans.withColumn("column", F.explode(F.sequence("first", "last")))
+    lon, lat = _cell_centre("row", "column")
+    patch = F.floor(F.col("row") / ph) * F.col("patches_per_row") + F.floor(F.col("column") / pw)
+    cells = cells.select("area_id", patch.alias("patch_index"), ((F.col("row") % ph) * pw + F.col("column") % pw).cast("int").alias("i"),
+                         DEFAULT_GRID.y_of(lat).alias("y"), DEFAULT_GRID.x_of(lon).alias("x"))
     filled = cells.join(composite, ["y", "x"]).select("area_id", "patch_index", "i", *BANDS)
     markers = patches.select("area_id", "patch_index", F.lit(-1).alias("i"), *[F.lit(None).cast("double").alias(b) for b in BANDS])
     packed = P.export_patches(filled.unionByName(markers), ["area_id", "patch_index"], pw * ph)
@@ -159,8 +161,12 @@ def region_land_cover_workflow(spark: SparkSession, root: str, out_root: str | N
     px = written.select("area_id", "affine", "patch_width", "patch_height", "patches_per_row", "ordinal",
                         F.posexplode(values).alias("i", "v")).withColumn("grid_row", row).withColumn("grid_col", col)
     lon, lat = _cell_centre("grid_row", "grid_col")
-    px = px.withColumn("lon", lon).withColumn("lat", lat).join(exportable_areas(read_table(spark, root, "areas")), "area_id")
-    inside = px.where(point_in_ring(F.col("lon"), F.col("lat"), F.col("ring")))
+    px = px.withColumn("lon", lon).withColumn("lat", lat)
+    spans = row_spans(area_edges(exportable_areas(read_table(spark, root, "areas")).select(
+        "area_id", F.array("ring").alias("rings")), ["area_id"]).join(side.select("area_id", "affine"), "area_id"), ["area_id"],
+        F.col("affine")[2], F.col("affine")[5], F.col("affine")[0]).withColumnRenamed("area_id", "_area")
+    inside = px.join(spans, (F.col("area_id") == F.col("_area")) & (F.col("grid_row") == F.col("row"))
+                     & F.col("grid_col").between(F.col("first"), F.col("last")), "left_semi")
     rows = inside.select(
         F.concat(F.lit(ASSET_PREFIX), region_folder(F.col("area_id")), F.lit(f"_{r.isoformat()}")).alias("asset_id"),
         F.lit(r).alias("time_start"), "area_id", "grid_row", "grid_col", "lon", "lat", *stored_prediction())
