@@ -38,9 +38,12 @@ def median_composite(pixels: DataFrame, run_date: dt.date | str, exact: bool = T
     return composite_of(current_deliveries(window), ["y", "x"], exact=exact)
 
 
-def recurring_composite(pixels: DataFrame, run_dates: list[dt.date | str]) -> DataFrame:
+def recurring_composite(pixels: DataFrame, run_dates: list[dt.date | str], as_of_run: bool = False) -> DataFrame:
     """Composites for several run dates in one job.
 
+    With ``as_of_run`` each one is what its run saw at 00:00 UTC of its date:
+    deliveries that arrived later are left out.
+
     Each delivery is replicated once per window that holds its acquisition
     date (at most one per run date, a bounded fan-out), reduced to the
     current delivery per run date and scene pixel exactly as a single-date
@@ -56,5 +59,7 @@ def recurring_composite(pixels: DataFrame, run_dates: list[dt.date | str]) -> Da
         for s, r in windows
     ])
     per_run = span.withColumn("run_date", F.explode(F.filter(run, lambda d: d.isNotNull())))
+    if as_of_run:
+        per_run = per_run.where(F.unix_micros("ingested_at") < F.unix_date("run_date").cast("long") * F.lit(86_400_000_000))
     current = current_deliveries(per_run, extra_keys=("run_date",))
     return composite_of(current, ["run_date", "y", "x"])
