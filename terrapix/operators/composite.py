@@ -63,3 +63,29 @@ def recurring_composite(pixels: DataFrame, run_dates: list[dt.date | str], as_of
         per_run = per_run.where(F.unix_micros("ingested_at") < F.unix_date("run_date").cast("long") * F.lit(86_400_000_000))
     current = current_deliveries(per_run, extra_keys=("run_date",))
     return composite_of(current, ["run_date", "y", "x"])
+
+
+def composites_at(pixels: DataFrame, requests: DataFrame) -> DataFrame:
+    """The composite of every (y, x, run_date) in ``requests``, however many run dates there are.
+
+    Deliveries meet the requests of their own pixel, so the plan holds no dates.
+    """
+    wanted = requests.select("y", "x", "run_date").distinct()
+    seen = pixels.select(*_NEEDED).join(wanted, ["y", "x"]).where(
+        (F.col("acquired_on") >= F.add_months("run_date", -12)) & (F.col("acquired_on") < F.col("run_date")))
+    return composite_of(current_deliveries(seen, extra_keys=("run_date",)), ["run_date", "y", "x"])
+
+
+def scheduled_composites(pixels: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Composites of all pixels for every ``run_date`` of a table.
+
+    Deliveries and run dates meet through calendar months: a run date's year
+    touches thirteen at most.  A delivery is sent once per run whose year holds it.
+    """
+    month = F.trunc("acquired_on", "month")
+    since = F.add_months("run_date", -12)
+    runs = schedule.select("run_date").distinct().withColumn("_month", F.explode(F.sequence(
+        F.trunc(since, "month"), F.trunc("run_date", "month"), F.expr("INTERVAL 1 MONTH"))))
+    seen = pixels.select(*_NEEDED, month.alias("_month")).join(runs, "_month").where(
+        (F.col("acquired_on") >= since) & (F.col("acquired_on") < F.col("run_date"))).drop("_month")
+    return composite_of(current_deliveries(seen, extra_keys=("run_date",)), ["run_date", "y", "x"])

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from terrapix.functions.geometry import DEFAULT_GRID
 from terrapix.functions.model import load_model
-from terrapix.functions.pixels import as_date, usable_flag
+from terrapix.functions.pixels import as_date, ndvi_double, usable_flag
 from terrapix.operators.catalog import current_catalog
 from terrapix.operators.classify import classify
-from terrapix.operators.composite import recurring_composite
+from terrapix.operators.composite import composites_at, recurring_composite
 from terrapix.operators.deliveries import current_deliveries
 from terrapix.plans.maps import (
     DEFAULT_RUN_DATE, LAND_COVER_MAP_SQL as _MAP_2024, YEARLY_LAND_COVER_SQL as _YEARLY, YEARLY_RUN_DATES,
@@ -23,11 +23,6 @@ from terrapix.sources.tables import BANDS, CLASSES, PROB_COLUMNS, read_table
 LABEL_CODES = {"bare": 0, "bare soil": 0, "vegetation": 1, "veg": 1, "water": 2}
 """Ground-truth label spellings and the class index each one means."""
 
-ACCENTED = "àáâãäåèéêëìíîïòóôõöùúûüýÿñçÀÁÂÃÄÅÈÉÊËÌÍÎÏÒÓÔÕÖÙÚÛÜÝÑÇ"
-UNACCENTED = "aaaaaaeeeeiiiiooooouuuuyyncAAAAAAEEEEIIIIOOOOOUUUUYNC"
-"""Latin letters with diacritics and the base letters they reduce to."""
-
-
 def land_cover_change(spark: SparkSession, root: str, from_date="2023-01-01", to_date=DEFAULT_RUN_DATE,
                       version: int | None = None) -> DataFrame:
     """Pixels whose class differs between two maps, with each class's probability.
@@ -87,8 +82,8 @@ def majority_filter(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -
 
 
 def normalized_label(label) -> F.Column:
-    """Trimmed, lower-cased label without diacritics, mapped to a class index (NULL when unknown)."""
-    clean = F.lower(F.trim(F.regexp_replace(F.translate(label, ACCENTED, UNACCENTED), r"\p{M}", "")))
+    """The class index of a label, whatever its case, accents and surrounding spaces (NULL when unknown)."""
+    clean = F.collate(F.trim(label), "UNICODE_CI_AI")
     code = None
     for text, k in LABEL_CODES.items():
         code = (F.when(clean == text, F.lit(k)) if code is None else code.when(clean == text, F.lit(k)))
@@ -221,3 +216,28 @@ FROM seen a JOIN seen b ON a.y = b.y AND a.x = b.x AND a.sensor < b.sensor AND a
                        AND abs(a.acquired_on - b.acquired_on) <= 3
 WHERE a.o.v IS NOT NULL AND b.o.v IS NOT NULL GROUP BY ALL"""
 """Agreement of sensors within three days, stated in plain SQL."""
+
+
+def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each labelled ground point with the composite of its pixel for the year before its own observation date."""
+    points = read_table(spark, root, "label_points")
+    labelled = labelled_pixels(points).join(points.select("point_id", "observed_on"), "point_id")
+    composites = composites_at(read_table(spark, root, "scene_pixels"), labelled.withColumnRenamed("observed_on", "run_date"))
+    return labelled.join(composites.withColumnRenamed("run_date", "observed_on"), ["y", "x", "observed_on"]).select(
+        "point_id", "observed_on", "label_class", "y", "x", *BANDS, ndvi_double(F.col("B4"), F.col("B5")).alias("ndvi"), "clear_count")
+
+
+_LABEL_CASE = "CASE lower(trim(strip_accents(label))) WHEN 'bare' THEN 0 WHEN 'bare soil' THEN 0 WHEN 'vegetation' THEN 1 WHEN 'veg' THEN 1 WHEN 'water' THEN 2 END"
+
+POINT_IN_TIME_FEATURES_SQL = f"""
+WITH l AS (SELECT point_id, observed_on, CAST({_LABEL_CASE} AS BIGINT) AS label_class, CAST(floor((-17.5 - lat) * 4096) AS INT) AS y,
+                  CAST(floor((lon - 31.25) * 4096) AS INT) AS x FROM label_points),
+c AS (SELECT l.*, p.* EXCLUDE (y, x), row_number() OVER (PARTITION BY point_id, scene_no ORDER BY ingested_at DESC, obs_id DESC) AS rn
+      FROM l JOIN scene_pixels p ON p.y = l.y AND p.x = l.x AND acquired_on >= observed_on - INTERVAL 12 MONTH AND acquired_on < observed_on
+      WHERE label_class IS NOT NULL),
+m AS (SELECT point_id, observed_on, label_class, y, x,
+             {", ".join(f"median(CASE WHEN pixel_qa & 41 = 0 THEN CAST({b} AS DOUBLE) END) / 1e4 AS {b}" for b in BANDS)},
+             count(*) FILTER (WHERE pixel_qa & 41 = 0) AS clear_count FROM c WHERE rn = 1 GROUP BY ALL)
+SELECT point_id, observed_on, label_class, y, x, B2, B3, B4, B5, B6, B7,
+       CASE WHEN B5 + B4 <> 0 THEN (B5 - B4) / (B5 + B4) END AS ndvi, clear_count FROM m"""
+"""Ground points with the composite before their own date, stated in plain SQL."""

@@ -15,7 +15,10 @@ from terrapix.plans.maps import (
     DEFAULT_RUN_DATE, LAND_COVER_MAP_SQL as _MAP_2024, YEARLY_LAND_COVER_SQL as _YEARLY, YEARLY_RUN_DATES,
     land_cover_map, yearly_land_cover,
 )
+from terrapix.functions.pixels import usable_flag
 from terrapix.plans.scenes import usable_ndvi_observations
+from terrapix.session import scratch_folder
+from terrapix.sources.archive import read_near, write_archive
 from terrapix.sources.tables import PROB_COLUMNS, read_table
 
 KM_PER_DEGREE = 111.31949
@@ -136,6 +139,29 @@ def area_probability_summary(spark: SparkSession, root: str, run_date=DEFAULT_RU
     return agg.select("area_id", "pixels", "bare_mean", "veg_mean", "water_mean", dominant.alias("dominant"))
 
 
+def area_first_year(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
+    """What the year before each area's registration holds for it: observations, usable ones, scenes and their dates.
+
+    ``archive`` is the folder of an existing archive (see ``sources.archive``);
+    without one it is written first.  Only files near the areas are read.
+    """
+    if archive is None:
+        archive = scratch_folder(spark, "pixel-archive")
+        write_archive(read_table(spark, root, "scene_pixels"), archive)
+    day = F.to_date("created_at")
+    areas = read_table(spark, root, "areas").select("area_id", "ring", F.add_months(day, -12).alias("since"), day.alias("until"))
+    spans = area_spans(areas)
+    boxes = spans.groupBy("area_id").agg(F.min("row").alias("y0"), F.max("row").alias("y1"), F.min("first").alias("x0"),
+                                         F.max("last").alias("x1")).join(areas, "area_id")
+    near = read_near(spark, archive, boxes.select("y0", "y1", "x0", "x1", F.col("since").alias("first_on"), F.date_sub("until", 1).alias("last_on")))
+    seen = pixels_in_areas(near, areas).join(areas.select("area_id", "since", "until"), "area_id").where(
+        (F.col("acquired_on") >= F.col("since")) & (F.col("acquired_on") < F.col("until")))
+    counts = seen.groupBy("area_id").agg(
+        F.count(F.lit(1)).alias("observations"), F.count_if(usable_flag("pixel_qa")).alias("usable"),
+        F.count_distinct("scene_no").alias("scenes"), F.min("acquired_on").alias("first_on"), F.max("acquired_on").alias("last_on"))
+    return areas.select("area_id").join(counts, "area_id", "left").na.fill(0)
+
+
 # Plain-SQL statements of the membership jobs (even-odd rule as an edge-crossing count).
 
 REGION_CLIP_SQL = """
@@ -251,3 +277,16 @@ SELECT area_id, from_date, to_date, from_class, to_class, count(*) AS pixels,
 FROM {_inside_sql(_CHANGED_POINTS, "p.from_date, p.to_date, p.y, p.x, p.from_class, p.to_class, p.lat")}
 GROUP BY area_id, from_date, to_date, from_class, to_class"""
 """Changed pixels and area per area of interest and consecutive yearly maps, stated in plain SQL."""
+
+
+AREA_FIRST_YEAR_SQL = f"""
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY scene_no, y, x ORDER BY ingested_at DESC, obs_id DESC) AS rn
+                            FROM scene_pixels) WHERE rn = 1),
+p AS (SELECT scene_no, y, x, acquired_on, pixel_qa, 31.25 + (x + 0.5) / 4096 AS lon, -17.5 - (y + 0.5) / 4096 AS lat FROM cur),
+a AS (SELECT area_id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS until FROM areas),
+i AS (SELECT * FROM {_inside_sql("p", "p.scene_no, p.y, p.x, p.acquired_on, p.pixel_qa")} JOIN a USING (area_id)
+      WHERE acquired_on >= until - INTERVAL 12 MONTH AND acquired_on < until)
+SELECT a.area_id, count(i.scene_no) AS observations, count(*) FILTER (WHERE i.pixel_qa & 41 = 0) AS usable,
+       count(DISTINCT i.scene_no) AS scenes, min(i.acquired_on) AS first_on, max(i.acquired_on) AS last_on
+FROM a LEFT JOIN i USING (area_id) GROUP BY a.area_id"""
+"""Observations of each area in the year before its registration, stated in plain SQL."""

@@ -194,9 +194,10 @@ def stored_prediction(v: str = "v") -> list[Column]:
 
 
 def chosen_runs(runs: DataFrame) -> DataFrame:
-    """The latest complete export of each tile-date: tile_id, run_date and folder."""
+    """The latest complete export of each tile-date (ties: the larger run_id): tile_id, run_date and folder."""
+    order = ["run_id"] if "run_id" in runs.columns else []
     return runs.where("complete").groupBy("tile_id", "run_date").agg(
-        F.max(F.struct("exported_at", "folder")).alias("_w")).select("tile_id", "run_date", F.col("_w.folder").alias("folder"))
+        F.max(F.struct("exported_at", *order, "folder")).alias("_w")).select("tile_id", "run_date", F.col("_w.folder").alias("folder"))
 
 
 def publishable_pixels(predictions: DataFrame, runs: DataFrame, tiles: DataFrame) -> DataFrame:

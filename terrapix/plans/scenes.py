@@ -12,6 +12,7 @@ from terrapix.functions.pixels import (
 )
 from terrapix.operators.catalog import current_catalog
 from terrapix.operators.deliveries import current_deliveries
+from terrapix.operators.histograms import matched_values
 from terrapix.session import scratch_folder
 from terrapix.sources.tables import BANDS, read_table, verified_scan
 from terrapix.plans.maps import DEFAULT_RUN_DATE, YEARLY_RUN_DATES
@@ -274,6 +275,22 @@ def late_scene_backfill(spark: SparkSession, root: str, run_dates=YEARLY_RUN_DAT
     return late
 
 
+def matched_scene_pixels(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable scene pixel with its bands brought to its tile's usual brightness by histogram matching.
+
+    The first pass only counts values per scene; the pixels then look up what
+    their values become, so no scene is gathered in one place.
+    """
+    current = current_deliveries(read_table(spark, root, "scene_pixels"), by_pixel=False).where(usable_flag("pixel_qa"))
+    keys = ["scene_no", "tile_id", "y", "x"]
+    bands = F.explode(F.array(*[F.struct(F.lit(b).alias("band"), F.col(b).alias("value")) for b in BANDS])).alias("v")
+    values = current.select(*keys, bands).select(*keys, "v.*")
+    counts = values.where("value IS NOT NULL").groupBy("tile_id", "band", "scene_no", "value").agg(F.count(F.lit(1)).alias("n"))
+    matched = matched_values(counts, ["tile_id", "band"], ["scene_no"])
+    found = values.join(matched, ["tile_id", "band", "scene_no", "value"], "left")
+    return found.groupBy(*keys).agg(*[F.max(F.when(F.col("band") == b, F.col("matched"))).alias(b) for b in BANDS])
+
+
 # Plain-SQL statements of the jobs above with their default parameters.
 
 _CURRENT_SQL = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY scene_no, y, x
@@ -374,3 +391,18 @@ FROM runs r JOIN d ON d.acquired_on >= r.run_date - INTERVAL 12 MONTH AND d.acqu
              AND d.ingested_at >= CAST(r.run_date AS TIMESTAMPTZ)
 JOIN f USING (scene_no)
 GROUP BY r.run_date, d.tile_id"""
+
+
+def _matched_sql(band: str) -> str:
+    return f"""(SELECT min(r.v) FROM r_{band} r JOIN s_{band} s ON s.tile_id = r.tile_id
+     WHERE s.tile_id = u.tile_id AND s.scene_no = u.scene_no AND s.v = u.{band} AND r.below * s.size >= s.below * r.size) AS {band}"""
+
+
+MATCHED_SCENE_PIXELS_SQL = f"""
+WITH u AS (SELECT * FROM {_CURRENT_SQL.format(where="")} WHERE pixel_qa & 41 = 0),
+{", ".join(f"""r_{b} AS (SELECT DISTINCT tile_id, {b} AS v, CAST(count(*) OVER (PARTITION BY tile_id ORDER BY {b}) AS BIGINT) AS below,
+                  count(*) OVER (PARTITION BY tile_id) AS size FROM u WHERE {b} IS NOT NULL),
+s_{b} AS (SELECT DISTINCT tile_id, scene_no, {b} AS v, count(*) OVER (PARTITION BY tile_id, scene_no ORDER BY {b}) AS below,
+                  count(*) OVER (PARTITION BY tile_id, scene_no) AS size FROM u WHERE {b} IS NOT NULL)""" for b in BANDS)}
+SELECT scene_no, tile_id, y, x, {", ".join(_matched_sql(b) for b in BANDS)} FROM u"""
+"""Histogram matching of every scene to its tile, stated in plain SQL."""
