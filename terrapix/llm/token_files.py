@@ -72,6 +72,22 @@ def _tokenise(vocabulary: bytes, end_id: int | None):
     return run
 
 
+def _add_counts(batches):
+    """The counts of all parts of a task together, one row per id that occurs."""
+    import numpy as np
+    import pyarrow as pa
+
+    total = np.zeros(0, np.int64)
+    for batch in batches:
+        for counts in batch.column(0):
+            new = counts.values.to_numpy()
+            longer, shorter = (new, total) if len(new) > len(total) else (total, new)
+            total = longer.copy()
+            total[:len(shorter)] += shorter
+    seen = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], names=["id", "n"])
+
+
 def _write_blocks(folder: str, counts: bytes, starts: dict[int, int]):
     def run(batches):
         import numpy as np
@@ -119,7 +135,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     ordered.mapInArrow(_tokenise(read_vocabulary(vocabulary), end_id), STAGED).write.option(
         "compression", "zstd").parquet(staging)
     staged = spark.read.schema(STAGED).parquet(staging)
-    found = staged.select(F.posexplode("counts").alias("id", "n")).where("n > 0").groupBy("id").agg(F.sum("n")).collect()
+    found = staged.where("counts IS NOT NULL").select("counts").mapInArrow(_add_counts, "id bigint, n bigint").groupBy("id").agg(
+        F.sum("n")).collect()
     counts = np.zeros(max((r[0] for r in found), default=-1) + 1, "<u8")
     for token, n in found:
         counts[token] = n
