@@ -40,6 +40,9 @@ WINDOWS_AT_ONCE = 1 << 17
 SORTED_AT_ONCE = 1 << 20
 """Windows compared together in one task, unless one piece alone has more."""
 
+COUNT_BITS = 32
+"""A piece's shard and its count there share one number, so both uses of the counts read the same exchange."""
+
 SEGMENTS = "piece bigint, content binary, doc_id bigint, at bigint, size bigint"
 REPEATS = "doc_id bigint, at bigint, size bigint"
 """Bytes to remove, in a shard's documents laid end to end."""
@@ -112,7 +115,7 @@ def _count_pieces(key, documents):
 
     _, ends, data = _shard(documents)
     pieces, n = np.unique(_segments(ends, data)[2], return_counts=True)
-    return pa.table({"shard": pa.array(np.full(len(pieces), key[0].as_py(), np.int64)), "piece": pieces, "n": n})
+    return pa.table({"piece": pieces, "held": n + (key[0].as_py() << COUNT_BITS)})
 
 
 def _send_segments(many: int):
@@ -289,9 +292,9 @@ def remove_repeated_strings(docs: DataFrame, shard_bytes: int = SHARD_BYTES, fre
         return F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard")
 
     dealt = docs.where("doc_id IS NOT NULL").select(shard(), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    pieces = dealt.groupBy("shard").applyInArrow(_count_pieces, "shard bigint, piece bigint, n bigint").repartition("piece")
-    counted = pieces.groupBy("piece").agg(F.sum("n").alias("n")).where("n > 1")
-    repeated = pieces.select("shard", "piece").join(counted, "piece").select("shard", "piece", "n")
+    pieces = dealt.groupBy("shard").applyInArrow(_count_pieces, "piece bigint, held bigint").repartition("piece")
+    counted = pieces.groupBy("piece").agg(F.sum(F.col("held").bitwiseAND((1 << COUNT_BITS) - 1)).alias("n")).where("n > 1")
+    repeated = pieces.join(counted, "piece").select(F.shiftright("held", COUNT_BITS).alias("shard"), "piece", "n")
     segments = dealt.groupBy("shard").cogroup(repeated.groupBy("shard")).applyInArrow(
         _send_segments(frequent), SEGMENTS)
     repeats = segments.repartition("piece").sortWithinPartitions("piece", "content", "doc_id", "at").mapInArrow(
