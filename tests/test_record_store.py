@@ -11,7 +11,12 @@ from terrapix.sources.tables import read_table
 from .conftest import data_dir, rows_of
 
 
+def _local(root):
+    return root.removeprefix("file:")
+
+
 def _files(root):
+    root = _local(root)
     return {os.path.relpath(os.path.join(base, f), root): open(os.path.join(base, f), "rb").read()
             for base, _, files in os.walk(root) for f in files}
 
@@ -35,6 +40,7 @@ def test_a_write_shows_all_files_or_none(spark, records):
     assert rows_of(stored) == rows_of(records)
     assert rows_of(read_record_files(spark, root)) == rows_of(records)
     before = _files(root)
+    assert len(before) == records.select("file").distinct().count() + 1  # and the log
     save_record_files(records, root)
     assert _files(root) == before
 
@@ -43,8 +49,9 @@ def test_files_of_a_write_that_never_finished_stay_unseen(spark, records):
     root = scratch_folder(spark, "test-store")
     files = [r[0] for r in records.select("file").distinct().orderBy("file").collect()]
     save_record_files(records.where(F.col("file") == files[0]), root)
-    os.makedirs(os.path.dirname(f"{root}/{files[1]}"), exist_ok=True)
-    with open(f"{root}/{files[1]}", "wb") as f:
+    unfinished = f"{_local(root)}/{files[1]}"
+    os.makedirs(os.path.dirname(unfinished), exist_ok=True)
+    with open(unfinished, "wb") as f:
         f.write(b"cut off")  # as if the driver had been lost between two moves; made up for the test
     assert {r["file"] for r in spark.read.format(FORMAT).load(root).select("file").collect()} == {files[0]}
     save_record_files(records, root)
