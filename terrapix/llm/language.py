@@ -8,22 +8,24 @@ labelled texts; scoring runs over all texts in Spark tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrapix.functions.shipping import ship_package
 from terrapix.llm.tables import read_text_table
 
 HIDDEN = 5
+"""Units of each direction; with more languages than four, one more than there are languages."""
+
 SEGMENT_BYTES = 128
 """Texts are read in segments of this many bytes, many at a time."""
 
 SEGMENTS_AT_ONCE = 2048
 SAMPLE_TEXTS = 2000
-"""Labelled texts that the network is fitted on, spread evenly over the table by a hash of their ids."""
+"""Labelled texts that the network is fitted on: equally many of each language, chosen by a hash of their ids."""
 
 PASSAGE_CHARACTERS = 2048
-"""What the network is fitted on of each of them; texts are scored whole."""
+"""Length of the passage, from anywhere in the text, that the network is fitted on; texts are scored whole."""
 
 TRAIN_BYTES = 48
 TRAIN_STEPS = 160
@@ -175,19 +177,32 @@ class ByteNetwork:
         return total / np.maximum(1, [len(t) for t in texts])[:, None]
 
 
-def train_network(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ByteNetwork | None:
-    """Fit a network on at most ``sample_texts`` rows of (doc_id, text, lang); None without labelled texts."""
-    labelled = labelled.where("lang IS NOT NULL")
-    share = 2 * sample_texts / max(1, labelled.count())
+def sample_passages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
+    """A passage and the language of at most ``sample_texts`` rows of (doc_id, text, lang), or one row per language if that is more.
+
+    Every language gets an equal share, so a rare one is learnt from a table of
+    any size.  Rows without text or language are never chosen; an empty table gives no row.
+    """
+    usable = labelled.where("lang IS NOT NULL AND text <> ''")
     spread = F.xxhash64("doc_id")
-    chosen = labelled if share >= 1 else labelled.where(spread < int((share - 0.5) * 2 ** 64))
-    rows = chosen.where("text <> ''").select(
-        spread.alias("h"), F.substring("text", 1, PASSAGE_CHARACTERS).alias("text"), "lang").orderBy(
-        "h", "lang", "text").limit(sample_texts).collect()
+    # a share of the hashes that holds about twice the rows wanted, so that few are ordered
+    counts = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    quota = F.greatest(F.lit(1), F.floor(F.lit(sample_texts) / F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))))
+    shares = counts.select("lang", quota.alias("quota"), ((2 * quota + 50) / F.col("n")).alias("share"))
+    start = 1 + F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.lit(1), F.length("text") - PASSAGE_CHARACTERS + 1))
+    near = usable.join(shares, "lang").where(F.shiftrightunsigned(spread, 11) / F.lit(2.0 ** 53) < F.col("share"))
+    order = Window.partitionBy("lang").orderBy("h", "text")
+    return near.select("lang", "quota", spread.alias("h"), F.substring("text", start, F.lit(PASSAGE_CHARACTERS)).alias("text")).withColumn(
+        "i", F.row_number().over(order)).where("i <= quota").select("lang", "text", "h")
+
+
+def train_network(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ByteNetwork | None:
+    """Fit a network on ``sample_passages`` of (doc_id, text, lang); None without labelled texts."""
+    rows = sample_passages(labelled, sample_texts).orderBy("h", "lang", "text").collect()
     languages = sorted({r.lang for r in rows})
     if not languages:
         return None
-    network = ByteNetwork(languages)
+    network = ByteNetwork(languages, hidden=max(HIDDEN, len(languages) + 1))
     network.fit([r.text.encode("utf-8", "replace") for r in rows], [languages.index(r.lang) for r in rows])
     return network
 

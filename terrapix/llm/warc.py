@@ -1,6 +1,7 @@
 """Web archives: a writer that stores repeated payloads once, and a reader that salvages damaged files.
 
-Every record is a gzip member of its own.  The reader checks each record
+Every record is written as a gzip member of its own; the reader also takes
+members that hold many records.  It checks each record
 (compression checksum, headers, length, payload digest).  After a failure it
 searches for the next member or version line that yields a valid record,
 goes on there, and reports the bytes between as a quarantined gap.
@@ -99,9 +100,11 @@ def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
             "payload": payload if kind != "revisit" else None}, end + 4
 
 
-def _record_at(data: bytes, at: int) -> tuple[dict, int]:
-    if not data.startswith(MEMBER, at):
-        return parse_record(data, at)
+def _records_at(data: bytes, at: int, packed: bool) -> tuple[list[tuple[str | None, dict | None]], int]:
+    """The (problem, record) pairs of the member or record at ``at`` and the position after it; ValueError if none is valid."""
+    if not packed or not data.startswith(MEMBER, at):
+        record, end = parse_record(data, at)
+        return [(None, record)], end
     member = zlib.decompressobj(31)
     try:
         content = member.decompress(memoryview(data)[at:])
@@ -109,28 +112,36 @@ def _record_at(data: bytes, at: int) -> tuple[dict, int]:
         raise ValueError(str(e)) from e
     if not member.eof:
         raise ValueError("cut-off member")
-    return parse_record(content)[0], len(data) - len(member.unused_data)
+    found = [(problem, record) for _, _, problem, record in salvage_records(content, packed=False)]
+    if not any(record for _, record in found):
+        raise ValueError(found[0][0] if found else "empty member")
+    return found, len(data) - len(member.unused_data)
 
 
-def salvage_records(data: bytes):
-    """(offset, length, problem, record) for every record and every gap of an archive's bytes, in order."""
+def salvage_records(data: bytes, packed: bool = True):
+    """(offset, length, problem, record) for every record and every gap of an archive's bytes, in order.
+
+    What shares a gzip member has the member's offset, and only the first its
+    length.  With ``packed=False`` gzip members are not looked for.
+    """
     at = 0
     while at < len(data):
         try:
-            record, end = _record_at(data, at)
+            found, end = _records_at(data, at, packed)
         except ValueError as e:
             problem, end = str(e), at
             while end < len(data):
-                following = [p for p in (data.find(MEMBER, end + 1), data.find(VERSION, end + 1)) if p >= 0]
-                end = min(following, default=len(data))
+                marks = (MEMBER, VERSION) if packed else (VERSION,)
+                end = min((p for p in (data.find(mark, end + 1) for mark in marks) if p >= 0), default=len(data))
                 try:
-                    _record_at(data, end)
+                    _records_at(data, end, packed)
                     break
                 except ValueError:
                     continue
             yield at, end - at, problem, None
         else:
-            yield at, end - at, None, record
+            for i, (problem, record) in enumerate(found):
+                yield at, 0 if i else end - at, problem, record
         at = end
 
 
@@ -163,7 +174,8 @@ def write_archives(pages: DataFrame, folder: str) -> int:
 
     Of rows with equal payloads of at least 100 bytes, the one with the
     smallest ``page_id`` keeps its payload and the others refer to it.  NULL
-    html is an empty payload.
+    html is an empty payload.  Repeated rows are written as often as they
+    occur; an empty table gives no record.
     """
     ship_package(pages.sparkSession)
     html = F.coalesce("html", F.lit(""))
@@ -206,15 +218,23 @@ def _read(with_payload: bool):
 
 
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
-    """Records and gaps of all archives (``*.warc`` and ``*.warc.gz``) below ``folder``."""
+    """Records and gaps of all archives (``*.warc`` and ``*.warc.gz``) below ``folder``.
+
+    Records are returned as often as they are stored.  Empty files and an empty folder give no row.
+    """
     ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
     return files.select("path").mapInArrow(_read(with_payload), RECORDS)
 
 
 def page_archive_report(spark: SparkSession, root: str) -> DataFrame:
-    """Archive all pages, read the archives back and describe each page's record."""
-    folder = scratch_folder(spark, "archives")
+    """Archive all pages, read the archives back and describe each page's record.
+
+    What was read is stored in the work folder, with the gaps that the reader quarantined.
+    """
+    folder, report = scratch_folder(spark, "archives"), scratch_folder(spark, "archive-report")
     write_archives(read_text_table(spark, root, "pages"), folder)
-    return read_archives(spark, folder, with_payload=False).where("problem IS NULL").select(
+    found = read_archives(spark, folder, with_payload=False).drop("payload")
+    found.write.parquet(report)
+    return spark.read.schema(found.schema).parquet(report).where("problem IS NULL").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -43,6 +43,17 @@ def test_reader_goes_on_after_damage():
         assert sum(size for _, size, _, _ in warc.salvage_records(b"junk" + parts[0])) == 4 + len(parts[0])
 
 
+def test_members_with_several_records_are_read_to_their_end():
+    """Made-up records in one gzip member; in the second member the middle one is damaged on purpose."""
+    records = [warc.format_record(i, None, b"page %d" % i * 50, hashlib.sha256(b"page %d" % i * 50).hexdigest(), None)
+               for i in range(6)]
+    whole, holed = gzip.compress(b"".join(records[:3])), gzip.compress(records[3] + records[4].replace(b"page 4p", b"page 5p") + records[5])
+    found = list(warc.salvage_records(whole + holed + gzip.compress(b"no record")))
+    assert [r and r["page_id"] for _, _, _, r in found] == [0, 1, 2, 3, None, 5, None]
+    assert [at for at, _, _, _ in found] == [0] * 3 + [len(whole)] * 3 + [len(whole + holed)]
+    assert found[4][2] == "payload digest does not fit" and sum(size for _, size, _, _ in found) == len(whole + holed) + len(gzip.compress(b"no record"))
+
+
 def test_archives_of_other_tools_are_read():
     """Invented records with other digests, and with content that has no HTTP header."""
     def record(kind, content_type, block, digest):

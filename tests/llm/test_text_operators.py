@@ -255,6 +255,16 @@ def test_languages_of_held_out_texts(spark, nothing):
     assert language.train_network(nothing) is None and language.identify_languages(nothing, None).count() == 0
 
 
+def test_rare_languages_are_learnt_from_whole_texts(spark):
+    """Made-up texts: one language has 3 of 6,000, and words differ between the beginnings and the ends of texts."""
+    rows = [(i, "start " * 600 + "end " * 1200, "aa" if i % 2000 else "bb") for i in range(6000)] + [(-1, "", "cc"), (-2, None, "cc")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.sample_passages(df, 200).collect()
+    assert sum(r["lang"] == "aa" for r in found) == 100 and sum(r["lang"] == "bb" for r in found) == 3 and len(found) == 103
+    assert all(len(r["text"]) == language.PASSAGE_CHARACTERS for r in found)
+    assert any("start" in r["text"] for r in found) and any("start" not in r["text"] for r in found)
+
+
 def test_personal_data_is_found_and_replaced(spark, nothing):
     """Addresses, numbers and names are invented."""
     near = [(i, f"note {chr(97 + i) * 5} contact Zanzibari office zoe@mail.example today {chr(98 + i) * 6}") for i in range(4)]
