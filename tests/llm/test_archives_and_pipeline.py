@@ -91,3 +91,16 @@ def test_documents_without_language_labels_are_kept(spark):
     rows = [(1, "Plain words", None), (2, "été", None), (3, None, None), (4, "12 !", None), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(r["doc_id"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()) == [1, 2]
+
+
+def test_rows_with_one_id_are_judged_by_themselves(spark):
+    """Made-up rows: a repeated row, good and bad texts under one id, and missing ids."""
+    text = " ".join(f"word{i}" for i in range(60))
+    other = " ".join(f"thing{i * 7}" for i in range(60))
+    rows = [(1, text, "en", 0), (1, text, "en", 0), (2, other, "en", 1), (2, None, "en", 2), (None, "quite another text", None, 3), (None, "5", None, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, _doc_id int")
+    spoken = corpus_pipeline.identify_language(spark, docs, "")
+    assert spoken.columns == docs.columns
+    assert sorted(r["_doc_id"] for r in spoken.collect()) == [0, 0, 1, 3]
+    single = corpus_pipeline.remove_near_duplicates(spark, spoken, "").collect()
+    assert sorted((r["_doc_id"], r["doc_id"]) for r in single) == [(0, 1), (1, 2), (3, None)]
