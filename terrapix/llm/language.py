@@ -190,7 +190,8 @@ def sample_passages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Da
     quota = F.greatest(F.lit(1), F.floor(F.lit(sample_texts) / F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))))
     shares = counts.select("lang", quota.alias("quota"), ((2 * quota + 50) / F.col("n")).alias("share"))
     start = 1 + F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.lit(1), F.length("text") - PASSAGE_CHARACTERS + 1))
-    near = usable.join(shares, "lang").where(F.shiftrightunsigned(spread, 11) / F.lit(2.0 ** 53) < F.col("share"))
+    # one row per language, and the network holds an output for each of them in any case
+    near = usable.join(F.broadcast(shares), "lang").where(F.shiftrightunsigned(spread, 11) / F.lit(2.0 ** 53) < F.col("share"))
     order = Window.partitionBy("lang").orderBy("h", "text")
     return near.select("lang", "quota", spread.alias("h"), F.substring("text", start, F.lit(PASSAGE_CHARACTERS)).alias("text")).withColumn(
         "i", F.row_number().over(order)).where("i <= quota").select("lang", "text", "h")
