@@ -114,7 +114,8 @@ def composite_revisions(spark: SparkSession, root: str, out_root: str | None = N
     """Bring the composites below ``out_root`` up to date with the delivered pixels; return what changed since each run."""
     out_root = out_root or scratch_folder(spark, "composites")
     folder, name = table_path(root, "scene_pixels").rsplit("/", 1)
-    query = start_composites(spark, folder, f"{out_root}/tables", f"{out_root}/checkpoint", files=name)
+    # written as a pattern, the path may be one file or a folder of files
+    query = start_composites(spark, f"{folder}/{{{name}}}", f"{out_root}/tables", f"{out_root}/checkpoint")
     query.awaitTermination()
     return changed_values(spark, f"{out_root}/tables")
 

@@ -15,6 +15,12 @@ def test_changes_since_each_run(spark):
     assert_same(composite_revisions(spark, data_dir("odd")), duck(data_dir("odd")), COMPOSITE_REVISIONS_SQL)
 
 
+def test_deliveries_in_several_files(spark, tmp_path):
+    """The table may be a folder of files as well as one file."""
+    read_table(spark, data_dir("odd"), "scene_pixels").repartition(3).write.parquet(f"{tmp_path}/scene_pixels.parquet")
+    assert_same(composite_revisions(spark, str(tmp_path)), duck(data_dir("odd")), COMPOSITE_REVISIONS_SQL)
+
+
 def test_updates_in_any_order_equal_a_full_run(spark):
     """Deliveries arrive newest first, over restarts and with a file that comes twice."""
     pixels = read_table(spark, data_dir("sf0.001"), "scene_pixels")
