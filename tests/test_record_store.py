@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from terrapix.session import scratch_folder
 from terrapix.sources.recordfiles import read_record_files
-from terrapix.sources.recordstore import FORMAT, register_record_store, save_record_files
+from terrapix.sources.recordstore import FORMAT, RUNS_FAILED, register_record_store, save_record_files, save_runs
 from terrapix.sources.tables import read_table
 
 from .conftest import data_dir, rows_of
@@ -65,3 +65,22 @@ def test_records_of_one_file_in_several_tasks_are_refused(spark, records):
     with pytest.raises(Exception, match="several tasks"):
         one.union(one).write.format(FORMAT).mode("append").save(root)
     assert _files(root) == {}
+
+
+def test_runs_written_at_once_fail_one_by_one(spark, records):
+    """A run whose last record is missing shows none of its files; the others are whole, and repeating adds it."""
+    root = scratch_folder(spark, "test-store")
+    runs = records.where(F.col("file").contains("/download/"))
+    last = runs.agg(F.max(F.struct("file", "end_offset"))).first()[0]
+    folder = last.file.split("/download/")[0]
+    missing = (F.col("file") == last.file) & (F.col("end_offset") == last.end_offset)
+    with pytest.raises(Exception, match=f"1 {RUNS_FAILED}, such as {folder}"):
+        save_runs(runs.withColumn("payload", F.when(~missing, F.col("payload"))), root)
+    others = runs.where(~F.col("file").startswith(f"{folder}/download/"))
+    assert rows_of(spark.read.format(FORMAT).load(root)) == rows_of(others)
+    assert not any(f.startswith((folder + "/", "_unfinished")) for f in _files(root))
+    jobs = spark.sparkContext.statusTracker()
+    before = len(jobs.getJobIdsForGroup())
+    save_runs(runs, root)
+    assert len(jobs.getJobIdsForGroup()) - before < 5  # however many runs there are
+    assert rows_of(spark.read.format(FORMAT).load(root)) == rows_of(runs)
