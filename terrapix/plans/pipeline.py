@@ -219,8 +219,11 @@ def publishable_pixels(predictions: DataFrame, runs: DataFrame, tiles: DataFrame
 
 
 def publish_table(rows: DataFrame, table: str, unit: str = "tile_id") -> DataFrame:
-    """Write published rows partitioned by time_start and ``unit``, replacing only partitions written."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write published rows partitioned by time_start and ``unit``, replacing only partitions written.
+
+    The rows of a partition meet before they are written, so that an image has few files, however many tasks there are.
+    """
+    (rows.hint("rebalance", "time_start", unit).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("time_start", unit).parquet(table))
     return rows.sparkSession.read.schema(rows.schema).parquet(table).select(*rows.columns)
 

@@ -129,3 +129,18 @@ def test_export_arrays_equal_tiled_composite(spark):
         for b in ["B2", "B5", "B7"]:
             want = np.array([0.0 if v is None else v for v in t[b]], dtype=np.float32)
             np.testing.assert_array_equal(np.array(exported[k][b], dtype=np.float32), want)
+
+
+def test_a_published_image_gets_one_file_from_many_tasks(spark):
+    """The number of files follows the images, not the tasks that hold their pixels."""
+    rows = spark.range(300).select(F.lit("2024-01-01").cast("date").alias("time_start"), F.concat(F.lit("T"), F.col("id") % 3).alias("tile_id"),
+                                   F.col("id").alias("y")).repartition(7)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    usual = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # small tables would otherwise end in one task
+    try:
+        published = pipeline.publish_table(rows, f"{scratch_folder(spark, 'test-publish')}/published")
+    finally:
+        spark.conf.set(merging, usual)
+    assert published.count() == 300
+    assert len(published.inputFiles()) == 3
