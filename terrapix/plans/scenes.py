@@ -12,7 +12,7 @@ from terrapix.functions.pixels import (
 )
 from terrapix.operators.catalog import current_catalog
 from terrapix.operators.deliveries import current_deliveries
-from terrapix.operators.histograms import matched_values
+from terrapix.operators.histograms import match_histograms
 from terrapix.session import scratch_folder
 from terrapix.sources.tables import BANDS, read_table, verified_scan
 from terrapix.plans.maps import DEFAULT_RUN_DATE, YEARLY_RUN_DATES
@@ -29,6 +29,9 @@ def _midnight_utc_micros(d: dt.date) -> int:
     return (d - dt.date(1970, 1, 1)).days * MICROS_PER_DAY
 
 
+BLOCK_BITS = 5
+"""Blocks of 32 x 32 pixels: they hold enough of a tile to share values, and are many enough to spread over all tasks."""
+
 LATE_LAG_HOURS = 720.0
 """A scene whose first pixels arrive more than thirty days after acquisition is late."""
 
@@ -278,17 +281,15 @@ def late_scene_backfill(spark: SparkSession, root: str, run_dates=YEARLY_RUN_DAT
 def matched_scene_pixels(spark: SparkSession, root: str) -> DataFrame:
     """Every usable scene pixel with its bands brought to its tile's usual brightness by histogram matching.
 
-    The first pass only counts values per scene; the pixels then look up what
-    their values become, so no scene is gathered in one place.
+    Deliveries are first gathered by small blocks of the grid, so that a tile's
+    equal values are counted where they lie before the counts are exchanged.
     """
-    current = current_deliveries(read_table(spark, root, "scene_pixels"), by_pixel=False).where(usable_flag("pixel_qa"))
-    keys = ["scene_no", "tile_id", "y", "x"]
-    bands = F.explode(F.array(*[F.struct(F.lit(b).alias("band"), F.col(b).alias("value")) for b in BANDS])).alias("v")
-    values = current.select(*keys, bands).select(*keys, "v.*")
-    counts = values.where("value IS NOT NULL").groupBy("tile_id", "band", "scene_no", "value").agg(F.count(F.lit(1)).alias("n"))
-    matched = matched_values(counts, ["tile_id", "band"], ["scene_no"])
-    found = values.join(matched, ["tile_id", "band", "scene_no", "value"], "left")
-    return found.groupBy(*keys).agg(*[F.max(F.when(F.col("band") == b, F.col("matched"))).alias(b) for b in BANDS])
+    pixels = read_table(spark, root, "scene_pixels").select(
+        "obs_id", "scene_no", "tile_id", "y", "x", "ingested_at", "pixel_qa", *BANDS,
+        F.shiftright("y", BLOCK_BITS).alias("_row"), F.shiftright("x", BLOCK_BITS).alias("_column"))
+    current = current_deliveries(pixels.repartition("_row", "_column"), by_pixel=False, extra_keys=("_row", "_column"))
+    usable = current.where(usable_flag("pixel_qa")).select("scene_no", "tile_id", "y", "x", *BANDS)
+    return match_histograms(usable, ["tile_id"], ["scene_no"], BANDS)
 
 
 # Plain-SQL statements of the jobs above with their default parameters.
