@@ -163,7 +163,7 @@ class RecordStoreReader(DataSourceReader):
         filesystem, root = _locate(self.root)
         for file in partition.value:
             with filesystem.open_input_stream(f"{root}/{file}", compression=None) as f:
-                yield from record_batches(f.read(), file)
+                yield from record_batches(f, file)
 
 
 class RecordStore(DataSource):
