@@ -6,11 +6,12 @@ import io
 import numpy as np
 import pyarrow as pa
 
-from terrapix.functions.records import frame_records, split_records
+from terrapix.functions.records import encode_example, frame_records, split_records
 from terrapix.functions.shipping import small_batches
 from terrapix.operators.inference import score_patches_with_loader
-from terrapix.sources.recordfiles import record_batches, write_record_files
+from terrapix.operators.patches import _decode_batches
 from terrapix.session import scratch_folder
+from terrapix.sources.recordfiles import record_batches, write_record_files
 from terrapix.sources.tables import BANDS
 
 
@@ -43,6 +44,14 @@ def test_batches_are_cut_by_size():
     assert max(p.num_rows for p in pieces) < 11 and pa.Table.from_batches(pieces).equals(pa.Table.from_batches([batch]))
 
 
+def test_patches_of_a_large_batch_are_decoded_in_pieces():
+    payload = encode_example([(b, "float", np.ones(65_536, np.float32)) for b in BANDS])
+    batch = pa.record_batch({"file": ["f"] * 20, "end_offset": list(range(20)), "payload": [payload] * 20, "n": [65_536] * 20})
+    pieces = list(_decode_batches([batch]))
+    assert max(p.nbytes for p in pieces) < 10_000_000
+    assert [r for p in pieces for r in p["end_offset"].to_pylist()] == list(range(20))
+
+
 def test_patches_keep_their_scores_in_a_large_batch(spark):
     size, count = 65_536, 20
     patches = spark.range(0, count, 1, 1).selectExpr(
