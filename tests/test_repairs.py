@@ -13,7 +13,7 @@ from terrapix.plans.scenes import merge_catalog
 from terrapix.session import scratch_folder
 from terrapix.sources.tables import SCHEMAS, read_table, schema_mismatches
 from terrapix.streaming.ingest import upsert_pixels
-from terrapix.streaming.predict import _check_earlier_files
+from terrapix.streaming.predict import _check_earlier_files, _earlier_files, _list_files
 
 from .conftest import assert_same, data_dir, duck
 from .test_ingest import _row
@@ -97,3 +97,14 @@ def test_overview_levels_keep_all_pixels(spark):
 def test_sensor_agreement_matches_sql(spark):
     root = data_dir("odd")
     assert_same(analysis.sensor_agreement(spark, root), duck(root), analysis.SENSOR_AGREEMENT_SQL, rel=1e-6)
+
+
+def test_prediction_stream_reads_few_lists_of_earlier_files(spark):
+    table = scratch_folder(spark, "test-file-lists")
+    for batch in range(12):
+        _list_files(spark.createDataFrame([(f"b/t/d/download/a_{batch}.tfrecord",)], "file string"), table, batch)
+    earlier = _earlier_files(spark, table, 12)
+    assert sorted({name.split("/")[-2] for name in earlier.inputFiles()}) == ["batch=10", "batch=11"]
+    assert earlier.distinct().count() == earlier.count() == 12
+    with pytest.raises(ValueError, match="a_0.*b_0"):
+        _check_earlier_files(spark.createDataFrame([("b/t/d/download/b_0.tfrecord",)], "file string"), table, 12)
