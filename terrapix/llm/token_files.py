@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from terrapix.functions.shipping import ship_package
 from terrapix.llm.files import AtomicFile, read_file
 from terrapix.llm.tables import read_text_table
-from terrapix.llm.tokens import default_vocabulary, read_vocabulary, worker_encoder
+from terrapix.llm.tokens import default_vocabulary, read_vocabulary, text_groups, worker_encoder
 from terrapix.session import scratch_folder
 
 END_OF_DOCUMENT = 2
@@ -56,9 +56,9 @@ def _tokenise(vocabulary: bytes, end_id: int | None):
                  pa.array([ids], pa.binary()), pa.array([counts if last else None], pa.list_(pa.int64()))],
                 names=["part", "block", "offset", "doc_ids", "lengths", "ids", "counts"])
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py()) + end
+        for batch in text_groups(batches):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
+                ids += end
                 doc_ids.append(doc_id)
                 lengths.append(len(ids) // 4)
                 chunks.append(ids)

@@ -64,6 +64,49 @@ def test_token_ids_do_not_depend_on_words_seen_before():
         assert list(memoryview(encoder.encode(text)).cast("I")) == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_texts_encoded_together_have_the_library_ids():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from terrapix.llm.tokens import WordEncoder, read_vocabulary, text_groups
+
+    encoder, library = WordEncoder(read_vocabulary(default_vocabulary()), 2000), Tokenizer.from_file(default_vocabulary())
+    rnd = random.Random(2)
+    parts = ["Yes", "no", "É", "été", "ß", "÷", "x1", "3", "日本", "²", "I'm", "'s", "İ", "\u212a", "e\u0301", "\u0338", "<|endoftext|>",
+             "<|", " ", "\n", "\x1c", "\x85", *"“”…€.,;:!?'\"()%&|<>-_«°\u00a0"]
+    texts = [None, "", " \t ", *("".join(rnd.choice(parts) for _ in range(rnd.randint(1, 12))) for _ in range(5000)), "long " * 400, None]
+    rows = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    groups = list(text_groups([rows.slice(0, 0), rows.slice(0, 7), rows.slice(7)], 1000))
+    assert [i for g in groups for i in g.column(0).to_pylist()] == list(range(len(texts)))
+    assert all(sum(len((t or "").encode()) for t in g.column(1).to_pylist()[:-1]) < 1000 for g in groups)
+    found = [ids for g in groups for ids in encoder.encode_all(g.column(1))]
+    for text, ids in zip(texts, found):
+        assert list(memoryview(ids).cast("I")) == library.encode(text or "", add_special_tokens=False).ids, text
+
+
+def test_token_files_look_up_a_word_once_for_many_texts(monkeypatch):
+    """Tokenising costs per distinct word: not per occurrence, nor per sign that follows the word."""
+    import pyarrow as pa
+    from pyspark import TaskContext
+
+    from terrapix.llm import token_files, tokens
+
+    looked_up = []
+
+    class Counting(tokens.WordEncoder):
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    vocabulary = tokens.read_vocabulary(default_vocabulary())
+    monkeypatch.setattr(token_files, "worker_encoder", Counting)
+    monkeypatch.setattr(TaskContext, "get", lambda: type("Task", (), {"partitionId": lambda self: 0})())
+    rows = pa.record_batch([pa.array(range(500)), pa.array(["Alpha beta, beta. gamma"] * 500)], names=["doc_id", "text"])
+    staged = list(token_files._tokenise(vocabulary, 2)([rows.slice(0, 250), rows.slice(250)]))
+    assert sum(len(b.column("doc_ids")[0]) for b in staged) == 500
+    assert len(looked_up) < 20
+
+
 def test_token_files_hold_the_library_ids(spark, docs, texts, nothing):
     folder, tokenizer, start = scratch_folder(spark, "test-token-files"), _tokenizer(), 0
     write_token_files(docs, folder, default_vocabulary())
